@@ -23,6 +23,9 @@ from pyspark.sql import types as T
 
 BATCH_COLUMN = "load_batch"
 
+# The batch of a table's history load; incremental batches are ISO dates.
+INITIAL_BATCH = "initial"
+
 # Options of the delimited text format of warehouse tables: \x01 between
 # fields, \N for NULL, microsecond timestamps, blanks kept as they are.
 TEXT_TABLE_OPTIONS = {
@@ -120,12 +123,27 @@ class Warehouse:
         schema = self.spark.table(self.qualified(table)).schema
         return T.StructType([f for f in schema.fields if f.name != BATCH_COLUMN])
 
+    def describe(self, table: str) -> DataFrame:
+        """The target's data columns: ``position, column_name, data_type`` (Spark SQL names)."""
+        rows = [
+            (i + 1, f.name, f.dataType.simpleString().upper())
+            for i, f in enumerate(self.columns(table).fields)
+        ]
+        return self.spark.createDataFrame(rows, "position int, column_name string, data_type string")
+
     def batches(self, table: str) -> list[str]:
         """Names of the batches the table holds (catalog metadata, no data scan)."""
         rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
         prefix = BATCH_COLUMN + "="
         return [r[0][len(prefix):] if r[0].startswith(prefix) else r[0] for r in rows]
 
+    def has_rows(self, table: str, batches: list[str] | None = None) -> bool:
+        """Whether the table (or the given batches) holds at least one row."""
+        df = self.spark.table(self.qualified(table))
+        if batches is not None:
+            df = df.where(F.col(BATCH_COLUMN).isin(*batches))
+        return bool(df.limit(1).count())
+
     def write_batch(self, table: str, df: DataFrame, batch: str) -> int:
         """Replace batch ``batch`` of ``table`` with ``df``'s rows; returns the row count.
 

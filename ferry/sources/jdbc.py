@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.sources.base import SourceReadError, SourceUnavailable
+from ferry.sources.base import SourceReadError, SourceUnavailable, clean_error
 
 # Table listings per database product: (query, name column, type column).
 _LISTINGS = {
@@ -58,7 +58,7 @@ class JdbcSource:
         try:
             df = self._reader().option("query", query).load()
         except Exception as exc:
-            raise SourceUnavailable(_clean(exc)) from exc
+            raise SourceUnavailable(clean_error(exc)) from exc
         cols = {c.lower(): c for c in df.columns}
         return df.select(
             F.col(cols["source_table"]).cast("string").alias("source_table"),
@@ -69,7 +69,7 @@ class JdbcSource:
         try:
             return self._reader().option("dbtable", _quote(name, self.product)).load()
         except Exception as exc:
-            raise SourceReadError(_clean(exc)) from exc
+            raise SourceReadError(clean_error(exc)) from exc
 
     def scan(
         self,
@@ -113,20 +113,3 @@ def _quote(name: str, product: str) -> str:
     if product == "mysql":
         return "`" + name.replace("`", "``") + "`"
     return '"' + name.replace('"', '""') + '"'
-
-
-def _clean(exc: BaseException) -> str:
-    """First line of an error with any password property value removed."""
-    text = (str(exc).strip().splitlines() or [type(exc).__name__])[0]
-    lowered = text.lower()
-    for key in ("password=", "pwd="):
-        pos = lowered.find(key)
-        if pos >= 0:
-            end = len(text)
-            for sep in (";", "&", " ", ","):
-                nxt = text.find(sep, pos)
-                if nxt >= 0:
-                    end = min(end, nxt)
-            text = text[: pos + len(key)] + "***" + text[end:]
-            lowered = text.lower()
-    return text[:300]
