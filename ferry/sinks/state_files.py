@@ -30,9 +30,9 @@ def write_state_files(files: DataFrame, folder: str) -> int:
 
 
 def read_state_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of ``folder`` as ``file_name, content`` (whole file text)."""
-    df = spark.read.option("wholetext", "true").text(folder)
+    """The files of ``folder`` as ``file_name, content``, byte for byte (UTF-8 text)."""
+    df = spark.read.format("binaryFile").load(folder)
     return df.select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
-        F.col("value").alias("content"),
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
+        F.col("content").cast("string").alias("content"),
     )
