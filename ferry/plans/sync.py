@@ -206,9 +206,12 @@ class Sync:
                     error=f"target {plan.target_table} already holds loaded batches but the ledger has no load",
                 )
         elif not self.warehouse.exists(plan.target_table):
-            return _row(
-                run_id, run_date, plan, STATUS_LOAD_FAILED, error=f"target {plan.target_table} does not exist"
-            )
+            # State came from another warehouse (a ledger carried over): start the
+            # target here; its earlier batches stay where they were loaded.
+            try:
+                self.warehouse.create(plan.target_table, probe.schema, opts.fmt)
+            except Exception as exc:
+                return _row(run_id, run_date, plan, STATUS_CREATE_FAILED, error=clean_error(exc))
         try:
             if opts.fmt == "text":
                 rows, diverted = split_text_safe(rows)

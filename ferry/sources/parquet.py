@@ -41,7 +41,7 @@ class ParquetSource:
             try:
                 cat = self.spark.read.parquet(self._path(self.catalog_table))
             except AnalysisException as exc:
-                raise SourceUnavailable(f"cannot list tables: {_first_line(exc)}") from exc
+                raise SourceUnavailable(f"the source cannot list its tables ({_error_class(exc)})") from exc
         if "source_table" not in cat.columns:
             cat = cat.withColumnRenamed("table_name", "source_table")
         if "table_type" not in cat.columns:
@@ -55,7 +55,7 @@ class ParquetSource:
         try:
             return self.spark.read.parquet(path)
         except AnalysisException as exc:
-            raise SourceReadError(f"rows of {name} cannot be read: {_first_line(exc)}") from exc
+            raise SourceReadError(f"rows of {name} cannot be read ({_error_class(exc)})") from exc
 
     def scan(
         self,
@@ -85,6 +85,16 @@ class ParquetSource:
         return out
 
 
+def _error_class(exc: BaseException) -> str:
+    """The error's class name (e.g. ``PATH_NOT_FOUND``), without paths or values."""
+    cond = getattr(exc, "getCondition", None) or getattr(exc, "getErrorClass", None)
+    try:
+        value = cond() if cond else None
+    except Exception:
+        value = None
+    return value or type(exc).__name__
+
+
 def _first_line(exc: BaseException) -> str:
     text = str(exc).strip().splitlines()
     return text[0][:300] if text else type(exc).__name__
