@@ -1,5 +1,5 @@
 -- Alert text: "<table>: <status> of <mode> load (<window>)".
 format('{}: {} of {} load ({})', source_table, status, coalesce(mode, 'no'),
-       CASE WHEN mode = 'initial' THEN 'all history through ' || CAST(last_day AS VARCHAR)
+       coalesce(CASE WHEN mode = 'initial' THEN 'all history through ' || CAST(last_day AS VARCHAR)
             WHEN mode = 'incremental' THEN CAST(first_day AS VARCHAR) || ' to ' || CAST(last_day AS VARCHAR)
-            ELSE 'no window' END)
+            END, 'no window'))

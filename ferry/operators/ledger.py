@@ -92,8 +92,8 @@ def failure_message(
             c(mode) == MODE_INCREMENTAL,
             F.concat(c(first_day).cast("string"), F.lit(" to "), c(last_day).cast("string")),
         )
-        .otherwise(F.lit("no window"))
     )
+    window = F.coalesce(window, F.lit("no window"))
     return F.format_string(
         "%s: %s of %s load (%s)",
         c(table),
@@ -105,13 +105,14 @@ def failure_message(
 
 def failed_load_report(ledger: DataFrame) -> DataFrame:
     """One alert record per failed ``(run_id, source_table)``."""
+    # One record per pair; if the ledger holds differing rows for a pair, the
+    # latest by run date (then status, mode and window) is reported.
     failed = ledger.where(_is_failure()).groupBy("run_id", "source_table").agg(
-        F.min("run_date").alias("run_date"),
-        F.max_by(F.struct("mode", "status", "first_day", "last_day"), "status").alias("r"),
+        F.max(F.struct("run_date", "status", "mode", "first_day", "last_day")).alias("r"),
     )
     return failed.select(
         "run_id",
-        "run_date",
+        "r.run_date",
         "source_table",
         "r.mode",
         "r.status",
@@ -297,17 +298,20 @@ def check_reported_counts(ledger: DataFrame, daily_counts: DataFrame) -> DataFra
         "from_day",
         F.when(F.col("mode") == MODE_INCREMENTAL, F.col("first_day")).otherwise(F.col("first_data_day")),
     )
+    # Each distinct loaded row is its own load, even when a run has two rows
+    # for one table with different windows.
+    windows = windows.withColumn("load_key", F.monotonically_increasing_id())
     days = windows.where(F.col("from_day") <= F.col("last_day")).select(
-        "run_id",
+        "load_key",
         "source_table",
         F.explode(F.sequence("from_day", "last_day", F.expr("INTERVAL 1 DAY"))).alias("day"),
     )
     counted = (
         days.join(daily_counts, ["source_table", "day"])
-        .groupBy("run_id", "source_table")
+        .groupBy("load_key")
         .agg(F.sum("rows").alias("source_rows"))
     )
-    out = loads.join(counted, ["run_id", "source_table"], "left")
+    out = windows.join(counted, "load_key", "left")
     source_rows = F.coalesce(F.col("source_rows"), F.lit(0)).cast("bigint")
     return out.select(
         "run_id",

@@ -238,18 +238,26 @@ class Sync:
         ordered = list(dict.fromkeys(names))
         _reject_colliding(ordered, self.options)
         plans = self.plan(ordered, run_date)
+        # Outcomes known without touching data are recorded together, up front;
+        # every load is recorded as soon as it finishes.
+        decided = {p.source_table: self.execute(p, run_id, run_date) for p in plans if not _does_work(p)}
+        if decided:
+            self.record(decided.values())
+        work = [p for p in plans if _does_work(p)]
 
         def one(plan: LoadPlan) -> dict:
             row = self.execute(plan, run_id, run_date)
             self.record([row])
             return row
 
-        workers = max(1, min(self.options.parallel_tables, len(plans)))
+        workers = max(1, min(self.options.parallel_tables, len(work)))
         if workers == 1:
-            rows = [one(p) for p in plans]
+            done = [one(p) for p in work]
         else:
             with ThreadPoolExecutor(max_workers=workers) as pool:
-                rows = list(pool.map(one, plans))
+                done = list(pool.map(one, work))
+        by_name = {**decided, **{r["source_table"]: r for r in done}}
+        rows = [by_name[p.source_table] for p in plans]
         return self.spark.createDataFrame(
             [tuple(r[c] for c in LEDGER_COLUMNS) for r in rows], LEDGER_SCHEMA
         )
@@ -259,6 +267,11 @@ class Sync:
         return self.sync_tables([name], run_date, run_id)
 
 
+def _does_work(plan: LoadPlan) -> bool:
+    """Whether carrying out the plan reads or writes table data."""
+    return plan.source_error is None and plan.exists and plan.mode in (MODE_INITIAL, MODE_INCREMENTAL)
+
+
 def window_condition(df: DataFrame, plan: LoadPlan, options: SyncOptions):
     """The predicate selecting the rows ``plan`` loads from ``df``.
 

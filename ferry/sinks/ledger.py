@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from ferry.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
 
@@ -22,11 +23,13 @@ class Ledger:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        # An empty write leaves a schema-bearing folder, so reads never fail.
-        spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
+        """All rows so far; a ledger nothing was appended to yet is empty."""
+        try:
+            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
     def append_rows(self, rows: Iterable[Mapping]) -> DataFrame:
         """Append ledger rows given as mappings; returns them as a DataFrame."""
