@@ -259,34 +259,51 @@ def _step(state: int, seps: int) -> tuple[int, bool]:
     return (_CLOSED if acc >= _NEED else acc), starts
 
 
-_TRANSITION_SCHEMA = "path string, chunk long, start_state int, end_state int"
+_TRANSITION_SCHEMA = "path string, chunk long, start_state int, end_state int, open_start long"
 
 
 def _chunk_transitions(pdf: pd.DataFrame) -> pd.DataFrame:
+    """For every start state: the end state, and the first line of a record left open.
+
+    ``open_start`` is NULL when the chunk ends closed or when the open record
+    started before the chunk (its first line is then inherited).
+    """
     pdf = pdf.sort_values("line_no")
     seps = pdf["seps"].to_numpy()
+    line_nos = pdf["line_no"].to_numpy()
     out = []
     for s0 in range(_CLOSED + 1):
-        s = s0
-        for e in seps:
-            s, _ = _step(s, int(e))
-        out.append((pdf["path"].iat[0], int(pdf["chunk"].iat[0]), s0, s))
-    return pd.DataFrame(out, columns=["path", "chunk", "start_state", "end_state"])
+        s, opened = s0, None
+        for n, e in zip(line_nos, seps):
+            s, starts = _step(s, int(e))
+            if starts:
+                opened = int(n)
+            if s == _CLOSED:
+                opened = None
+        out.append((pdf["path"].iat[0], int(pdf["chunk"].iat[0]), s0, s, opened))
+    return pd.DataFrame(out, columns=["path", "chunk", "start_state", "end_state", "open_start"])
 
 
-_START_SCHEMA = "path string, chunk long, entry_state int"
+_START_SCHEMA = "path string, chunk long, entry_state int, entry_start long"
 
 
 def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Entry state of every chunk of one file from the chunks' transition maps."""
-    maps: dict[int, dict[int, int]] = {}
+    """Entry state, and first line of the record open on entry, for every chunk of one file."""
+    maps: dict[int, dict[int, tuple[int, object]]] = {}
     for r in pdf.itertuples(index=False):
-        maps.setdefault(int(r.chunk), {})[int(r.start_state)] = int(r.end_state)
-    state, out = _CLOSED, []
+        maps.setdefault(int(r.chunk), {})[int(r.start_state)] = (int(r.end_state), r.open_start)
+    state, start, out = _CLOSED, None, []
     for chunk in sorted(maps):
-        out.append((pdf["path"].iat[0], chunk, state))
-        state = maps[chunk][state]
-    return pd.DataFrame(out, columns=["path", "chunk", "entry_state"])
+        out.append((pdf["path"].iat[0], chunk, state, start))
+        end, opened = maps[chunk][state]
+        if end == _CLOSED:
+            start = None
+        elif opened is not None and opened == opened:
+            start = int(opened)
+        state = end
+    return pd.DataFrame(out, columns=["path", "chunk", "entry_state", "entry_start"]).astype(
+        {"entry_start": "Int64"}
+    )
 
 
 _LABEL_SCHEMA = "path string, line_no long, record_start long, closed_here boolean"
@@ -295,13 +312,14 @@ _LABEL_SCHEMA = "path string, line_no long, record_start long, closed_here boole
 def _label(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("line_no")
     s = int(pdf["entry_state"].iat[0])
+    entry = pdf["entry_start"].iat[0]
+    current = None if s == _CLOSED or pd.isna(entry) else int(entry)
     starts, closes = [], []
-    current = None
     for line_no, e in zip(pdf["line_no"].to_numpy(), pdf["seps"].to_numpy()):
         s, opens = _step(s, int(e))
         if opens:
             current = int(line_no)
-        starts.append(current if current is not None else -1)
+        starts.append(current)
         closes.append(s == _CLOSED)
     return pd.DataFrame(
         {"path": pdf["path"].to_numpy(), "line_no": pdf["line_no"].to_numpy(), "record_start": starts, "closed_here": closes}

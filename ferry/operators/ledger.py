@@ -154,7 +154,9 @@ def table_freshness(ledger: DataFrame, as_of: DateLike) -> DataFrame:
     return agg.select(
         "source_table",
         "watermark",
-        F.greatest(F.datediff(yesterday, F.col("watermark")), F.lit(0)).cast("int").alias("lag_days"),
+        F.when(
+            F.col("watermark").isNotNull(), F.greatest(F.datediff(yesterday, F.col("watermark")), F.lit(0))
+        ).cast("int").alias("lag_days"),
         F.col("last.run_id").alias("last_run"),
         F.col("last.status").alias("last_status"),
     )

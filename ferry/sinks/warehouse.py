@@ -87,7 +87,7 @@ class Warehouse:
         return f"{_q(self.database)}.{_q(table)}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{_q(self.database)}.{_q(table)}")
 
     def location(self, table: str) -> str:
         return f"{self.root}/{table}"
