@@ -18,8 +18,8 @@ def mysql_to_spark_type(column_type: Column | str) -> Column:
     base = F.regexp_extract(t, r"^([a-z]+)", 1)
     unsigned = t.contains("unsigned")
     width = F.regexp_extract(t, r"^[a-z]+\s*\(\s*(\d+)\s*\)", 1)
-    precision = F.regexp_extract(t, r"^decimal\s*\(\s*(\d+)", 1)
-    scale = F.regexp_extract(t, r"^decimal\s*\(\s*\d+\s*,\s*(\d+)\s*\)", 1)
+    precision = F.regexp_extract(t, r"^(?:decimal|numeric)\s*\(\s*(\d+)", 1)
+    scale = F.regexp_extract(t, r"^(?:decimal|numeric)\s*\(\s*\d+\s*,\s*(\d+)\s*\)", 1)
     decimal = F.concat(
         F.lit("DECIMAL("),
         F.when(precision == "", F.lit("10")).otherwise(precision),

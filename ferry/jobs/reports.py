@@ -124,7 +124,9 @@ def source_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_reported_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every successful load's reported row count against the source as it is now."""
-    return L.check_reported_counts(table(spark, folder, "load_ledger"), source_daily_counts(spark, folder))
+    return L.check_reported_counts(
+        table(spark, folder, "load_ledger"), source_daily_counts(spark, folder), READABLE_TABLES
+    )
 
 
 def import_marker_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,10 +8,13 @@ runs times tables, never with the data copied.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferry.functions.time import DateLike, as_date
+from ferry.session import shared_dir
 from ferry.schemas import (
     FAILURE_STATUSES,
     MODE_INCREMENTAL,
@@ -278,52 +281,52 @@ def retry_plan(ledger: DataFrame, run_date: DateLike) -> DataFrame:
     )
 
 
-def check_reported_counts(ledger: DataFrame, daily_counts: DataFrame) -> DataFrame:
-    """Recount every successful load against the source as it is now.
+def check_reported_counts(ledger: DataFrame, daily_counts: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """Recount every successful load of ``tables`` against the source as it is now.
 
     ``daily_counts`` has ``source_table, day, rows``: the source rows per time
-    column date (NULL times excluded), one small row per table and day, built
-    with a partial aggregation over each source.  Each ledger window is
-    expanded into its days and joined to those counts on ``(source_table,
-    day)``, so the source is scanned once however many loads are checked.
-    Initial windows start at the table's first day with rows.
+    column date (NULL times excluded), built with one partial aggregation per
+    source.  It is tiny (tables times days) and is checkpointed once, so the
+    sources are scanned a single time however many loads are checked.  Each
+    distinct loaded row is expanded into its days and joined to the counts on
+    ``(source_table, day)``; initial windows start at the table's first day
+    with rows.  A run holding two different rows for one table gets one
+    recount per row.
     """
-    tables = daily_counts.select("source_table").distinct()
+    shared_dir(daily_counts.sparkSession)
+    counts = daily_counts.checkpoint()
+    load_cols = ["run_id", "source_table", "mode", "first_day", "last_day", "rows_loaded"]
     loads = (
-        ledger.where((F.col("status") == STATUS_LOADED) & F.col("last_day").isNotNull())
-        .select("run_id", "source_table", "mode", "first_day", "last_day", "rows_loaded")
+        ledger.where(
+            (F.col("status") == STATUS_LOADED)
+            & F.col("last_day").isNotNull()
+            & F.col("source_table").isin(*tables)
+        )
+        .select(*load_cols)
         .distinct()
-        .join(tables, "source_table")
-    )
-    start = daily_counts.groupBy("source_table").agg(F.min("day").alias("first_data_day"))
-    windows = loads.join(start, "source_table", "left").withColumn(
-        "from_day",
-        F.when(F.col("mode") == MODE_INCREMENTAL, F.col("first_day")).otherwise(F.col("first_data_day")),
     )
-    # Each distinct loaded row is its own load, even when a run has two rows
-    # for one table with different windows.
-    windows = windows.withColumn("load_key", F.monotonically_increasing_id())
-    days = windows.where(F.col("from_day") <= F.col("last_day")).select(
-        "load_key",
-        "source_table",
-        F.explode(F.sequence("from_day", "last_day", F.expr("INTERVAL 1 DAY"))).alias("day"),
+    start = counts.groupBy("source_table").agg(F.min("day").alias("first_data_day"))
+    from_day = F.when(F.col("mode") == MODE_INCREMENTAL, F.col("first_day")).otherwise(F.col("first_data_day"))
+    days = loads.join(start, "source_table", "left").select(
+        *load_cols,
+        F.explode_outer(
+            F.when(from_day <= F.col("last_day"), F.sequence(from_day, F.col("last_day"), F.expr("INTERVAL 1 DAY")))
+        ).alias("day"),
     )
     counted = (
-        days.join(daily_counts, ["source_table", "day"])
-        .groupBy("load_key")
-        .agg(F.sum("rows").alias("source_rows"))
+        days.join(counts, ["source_table", "day"], "left")
+        .groupBy(*load_cols)
+        .agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("source_rows"))
     )
-    out = windows.join(counted, "load_key", "left")
-    source_rows = F.coalesce(F.col("source_rows"), F.lit(0)).cast("bigint")
-    return out.select(
+    return counted.select(
         "run_id",
         "source_table",
         "mode",
         "first_day",
         "last_day",
         F.col("rows_loaded").alias("reported"),
-        source_rows.alias("source_rows"),
-        (source_rows - F.col("rows_loaded")).alias("difference"),
+        "source_rows",
+        (F.col("source_rows") - F.col("rows_loaded")).alias("difference"),
     )
 
 
