@@ -6,8 +6,8 @@ from ferry.functions.time import (
     day_start,
     half_open_window,
     history_window,
-    reference_day_window,
-    reference_history_window,
+    legacy_day_window,
+    legacy_history_window,
 )
 from ferry.functions.types import mysql_to_spark_type
 
@@ -17,7 +17,7 @@ __all__ = [
     "half_open_window",
     "history_window",
     "mysql_to_spark_type",
-    "reference_day_window",
-    "reference_history_window",
+    "legacy_day_window",
+    "legacy_history_window",
     "target_name",
 ]

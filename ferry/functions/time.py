@@ -60,7 +60,7 @@ def half_open_window(
     return (col >= day_start(first_day, dtype)) & (col < day_start(run_date, dtype))
 
 
-def reference_history_window(
+def legacy_history_window(
     time_col: str, last_day: DateLike, dtype: T.DataType | None = None
 ) -> Column:
     """The old loader's history window: ``time <= last_day 23:59:59`` (inclusive).
@@ -70,7 +70,7 @@ def reference_history_window(
     return F.col(time_col) <= _end_of_day_second(last_day, dtype)
 
 
-def reference_day_window(time_col: str, day: DateLike, dtype: T.DataType | None = None) -> Column:
+def legacy_day_window(time_col: str, day: DateLike, dtype: T.DataType | None = None) -> Column:
     """The old loader's one-day window: ``day 00:00:00 <= time <= day 23:59:59``."""
     col = F.col(time_col)
     return (col >= day_start(day, dtype)) & (col <= _end_of_day_second(day, dtype))

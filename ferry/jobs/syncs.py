@@ -51,9 +51,9 @@ def catch_up_missed_days(spark: SparkSession, folder: str) -> DataFrame:
     return ws.warehouse.read("ods_op_log")
 
 
-def reference_window_sync(spark: SparkSession, folder: str) -> DataFrame:
+def legacy_window_sync(spark: SparkSession, folder: str) -> DataFrame:
     """``t_op_log`` synced on 2024-01-16 and 2024-01-20 with the old loader's windows."""
-    ws = workspace(spark, folder, "reference-windows", SyncOptions(reference_windows=True))
+    ws = workspace(spark, folder, "legacy-windows", SyncOptions(legacy_windows=True))
     for day in ("2024-01-16", "2024-01-20"):
         ws.sync.sync_table("t_op_log", day, run_id(day))
     return ws.warehouse.read("ods_op_log")

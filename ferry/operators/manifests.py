@@ -15,6 +15,21 @@ from pyspark.sql import functions as F
 from ferry.functions.names import SOURCE_PREFIX, TARGET_PREFIX, target_name
 
 
+def read_manifest_files(spark, paths) -> DataFrame:
+    """Manifest files as ``manifest, path, content``; the manifest is the file name without extension.
+
+    Each file is read whole (``wholetext``), so line endings, blanks and a
+    missing final newline reach ``manifest_lines`` exactly as written.
+    """
+    df = spark.read.text(paths, wholetext=True)
+    path = F.input_file_name()
+    return df.select(
+        F.regexp_extract(path, r"([^/]+?)(\.[^./]*)?$", 1).alias("manifest"),
+        path.alias("path"),
+        F.col("value").alias("content"),
+    )
+
+
 def manifest_lines(manifests: DataFrame) -> DataFrame:
     """Every line of every manifest: ``manifest, line_no, name, kept, reason``.
 

@@ -34,8 +34,8 @@ from ferry.functions.time import (
     as_date,
     half_open_window,
     history_window,
-    reference_day_window,
-    reference_history_window,
+    legacy_day_window,
+    legacy_history_window,
 )
 from ferry.operators.ledger import due_loads, load_watermarks
 from ferry.operators.text_safety import split_text_safe
@@ -61,7 +61,7 @@ from ferry.sources.base import Source, SourceReadError, SourceUnavailable, clean
 class SyncOptions:
     """How tables are loaded.
 
-    ``reference_windows`` reproduces the old loader: history through
+    ``legacy_windows`` reproduces the old loader: history through
     ``23:59:59`` of yesterday, then yesterday alone (``00:00:00`` to
     ``23:59:59``, both inclusive), even after missed runs.  The default is
     half-open windows from the day after the watermark, which lose no row.
@@ -69,7 +69,7 @@ class SyncOptions:
 
     time_col: str = "ctime"
     catch_up: bool = True
-    reference_windows: bool = False
+    legacy_windows: bool = False
     split_column: str | None = None
     num_splits: int = 1
     fmt: str = "parquet"
@@ -81,7 +81,7 @@ class SyncOptions:
 
     @property
     def effective_catch_up(self) -> bool:
-        return self.catch_up and not self.reference_windows
+        return self.catch_up and not self.legacy_windows
 
 
 @dataclass
@@ -280,13 +280,13 @@ def window_condition(df: DataFrame, plan: LoadPlan, options: SyncOptions):
     """
     dtype = df.schema[options.time_col].dataType
     col = options.time_col
-    if options.reference_windows:
+    if options.legacy_windows:
         if plan.mode == MODE_INITIAL:
-            return reference_history_window(col, plan.last_day, dtype)
+            return legacy_history_window(col, plan.last_day, dtype)
         if plan.first_day == plan.last_day:
-            return reference_day_window(col, plan.last_day, dtype)
+            return legacy_day_window(col, plan.last_day, dtype)
         return (F.col(col) >= F.lit(plan.first_day.isoformat()).cast("date").cast(dtype)) & (
-            reference_history_window(col, plan.last_day, dtype)
+            legacy_history_window(col, plan.last_day, dtype)
         )
     run_day = plan.last_day + dt.timedelta(days=1)
     if plan.mode == MODE_INITIAL:

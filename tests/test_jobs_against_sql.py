@@ -15,6 +15,7 @@ for module in (reports, syncs, landed, streams):
         if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):
             JOBS[name] = fn
 JOBS["write_delimited"] = syncs.write_delimited_orders
+JOBS["reference_window_sync"] = syncs.legacy_window_sync
 
 STATEMENTS = reference_sql()
 

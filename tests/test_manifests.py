@@ -49,3 +49,11 @@ def test_unmanaged(spark):
     )
     got = [tuple(r) for r in M.unmanaged_tables(catalog, manifests(spark)).collect()]
     assert got == [("t_z", "ods_z")]
+
+
+def test_manifest_files_read_whole(spark, tmp_folder):
+    with open(f"{tmp_folder}/nightly.table", "w", newline="") as fh:
+        fh.write("t_a\r\n\r\nt_b")
+    files = M.read_manifest_files(spark, f"{tmp_folder}/nightly.table")
+    got = [tuple(r)[:3] for r in M.manifest_lines(files).orderBy("line_no").collect()]
+    assert got == [("nightly", 1, "t_a"), ("nightly", 2, ""), ("nightly", 3, "t_b")]

@@ -62,9 +62,9 @@ def test_crash_before_record_is_repaired(spark, shop):
     assert sorted(tuple(r) for r in sync.warehouse.read("ods_a").collect()) == before(rows, 9)
 
 
-def test_reference_windows_skip_missed_days(spark, shop):
+def test_legacy_windows_skip_missed_days(spark, shop):
     rows, src, root = shop
-    sync = make_sync(spark, src, root, reference_windows=True)
+    sync = make_sync(spark, src, root, legacy_windows=True)
     sync.sync_table("t_a", "2024-01-05")
     out = sync.sync_table("t_a", "2024-01-09").first()
     assert (out["first_day"], out["last_day"]) == (dt.date(2024, 1, 8), dt.date(2024, 1, 8))

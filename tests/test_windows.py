@@ -41,9 +41,9 @@ def test_catch_up_window_spans_missed_days(spark):
     assert ids(W.daily_increment(df, "2024-01-17", first_day="2024-01-15")) == [1, 2, 3, 4, 5]
 
 
-def test_reference_windows_drop_fractional_last_second(spark):
+def test_legacy_windows_drop_fractional_last_second(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
-    opts = SyncOptions(reference_windows=True)
+    opts = SyncOptions(legacy_windows=True)
     initial = LoadPlan("t", "ods", True, "initial", None, dt.date(2024, 1, 15))
     day = LoadPlan("t", "ods", True, "incremental", dt.date(2024, 1, 16), dt.date(2024, 1, 16))
     assert ids(df.where(window_condition(df, initial, opts))) == [1, 9]
