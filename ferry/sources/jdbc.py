@@ -7,10 +7,12 @@ DataFrame are pushed into each split's ``WHERE`` clause by Spark's JDBC reader.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ferry.sources.base import SourceReadError, SourceUnavailable, clean_error
 
@@ -82,28 +84,54 @@ class JdbcSource:
 
         The split column's bounds are computed inside the window (one small
         aggregate the database answers), so a day's rows are spread over all
-        splits instead of landing in the last one.  Rows with a NULL split value
-        go to the first split, and rows outside the bounds to the end splits.
+        splits instead of landing in the last one.  Numeric columns use
+        Spark's own strides; time and date columns get equal time strides as
+        explicit predicates.  Either way the first split also takes NULLs and
+        the end splits are open, so every row is read exactly once.
         """
         base = self.table(name)
-        if not split_column or num_splits <= 1:
-            return base.where(where) if where is not None else base
         window = base.where(where) if where is not None else base
+        if not split_column or num_splits <= 1:
+            return window
         bounds = window.agg(F.min(split_column).alias("lo"), F.max(split_column).alias("hi")).first()
         if bounds is None or bounds["lo"] is None or bounds["lo"] == bounds["hi"]:
             return window
-        reader = (
-            self._reader()
-            .option("dbtable", _quote(name, self.product))
-            .option("partitionColumn", split_column)
-            .option("lowerBound", str(bounds["lo"]))
-            .option("upperBound", str(bounds["hi"]))
-            .option("numPartitions", str(num_splits))
-        )
-        df = reader.load()
+        lo, hi = bounds["lo"], bounds["hi"]
+        dtype = base.schema[split_column].dataType
+        if isinstance(dtype, T.NumericType):
+            df = (
+                self._reader()
+                .option("dbtable", _quote(name, self.product))
+                .option("partitionColumn", split_column)
+                .option("lowerBound", str(lo))
+                .option("upperBound", str(hi))
+                .option("numPartitions", str(num_splits))
+                .load()
+            )
+        elif isinstance(lo, (dt.date, dt.datetime)):
+            column = _quote(split_column, self.product)
+            cuts = [lo + (hi - lo) * i / num_splits for i in range(1, num_splits)]
+            cuts = sorted(set(cuts))
+            preds = [f"{column} < {_literal(cuts[0])} OR {column} IS NULL"]
+            preds += [f"{column} >= {_literal(a)} AND {column} < {_literal(b)}" for a, b in zip(cuts, cuts[1:])]
+            preds.append(f"{column} >= {_literal(cuts[-1])}")
+            props = dict(self.properties)
+            df = self.spark.read.jdbc(self.url, _quote(name, self.product), predicates=preds, properties=props)
+        else:
+            # No stride exists for other types (text keys): one connection.
+            return window
         return df.where(where) if where is not None else df
 
 
+def _literal(value) -> str:
+    """A JDBC escape literal, understood by every JDBC driver."""
+    if isinstance(value, dt.datetime):
+        return "{ts '" + value.isoformat(sep=" ", timespec="microseconds") + "'}"
+    if isinstance(value, dt.date):
+        return "{d '" + value.isoformat() + "'}"
+    return str(value)
+
+
 def _product_of(url: str) -> str:
     parts = url.split(":")
     return parts[1].lower() if len(parts) > 1 else "unknown"

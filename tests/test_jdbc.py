@@ -72,3 +72,23 @@ def test_sync_from_jdbc(spark, derby, tmp_folder):
     assert out["rows_loaded"] == sum(1 for r in rows if r[2] is not None and r[2] < dt.datetime(2024, 1, 5))
     missing = sync.sync_table("t_orders", "2024-01-05").first()
     assert missing["status"] == "missing_source"
+
+
+def test_keyless_split_on_time_keeps_repeats_and_nulls(spark, tmp_folder):
+    url = f"jdbc:derby:{tmp_folder}/keyless;create=true"
+    schema = T.StructType([T.StructField("ACTION", T.StringType()), T.StructField("CTIME", T.TimestampNTZType())])
+    # Made-up action log rows: identical repeats and a row without a time.
+    rows = [("view", dt.datetime(2024, 1, 1 + i % 5, i % 24, 30, 0, 250000)) for i in range(60)]
+    rows += rows[:9] + [("login", None)]
+    (
+        spark.createDataFrame(rows, schema)
+        .write.format("jdbc")
+        .option("url", url)
+        .option("dbtable", "T_LOG")
+        .option("createTableColumnTypes", "ACTION VARCHAR(20)")
+        .save()
+    )
+    src = JdbcSource(spark, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "preferTimestampNTZ": "true"})
+    df = src.scan("T_LOG", split_column="CTIME", num_splits=4)
+    assert df.rdd.getNumPartitions() == 4
+    assert sorted(map(tuple, df.collect()), key=repr) == sorted(rows, key=repr)
