@@ -63,3 +63,21 @@ def split_text_safe(df: DataFrame, columns: Sequence[str] | None = None) -> tupl
         ).alias("divert_reason"),
     )
     return safe, diverted
+
+
+def observe_unsafe(df: DataFrame, columns: Sequence[str] | None = None):
+    """``(safe rows, observation)``: the observation counts diverted rows as the safe rows are written.
+
+    One pass over the data serves both; ``observation.get["diverted"]`` is
+    available once the safe rows have been written.
+    """
+    import uuid
+
+    from pyspark.sql import Observation
+
+    cols = list(columns) if columns is not None else string_columns(df)
+    obs = Observation(f"unsafe_{uuid.uuid4().hex[:12]}")
+    flagged = df.withColumn("_unsafe", F.size(_problems(cols)) > 0).observe(
+        obs, F.count(F.when(F.col("_unsafe"), F.lit(1))).alias("diverted")
+    )
+    return flagged.where(~F.col("_unsafe")).drop("_unsafe"), obs

@@ -38,7 +38,7 @@ from ferry.functions.time import (
     legacy_history_window,
 )
 from ferry.operators.ledger import due_loads, load_watermarks
-from ferry.operators.text_safety import split_text_safe
+from ferry.operators.text_safety import observe_unsafe, split_text_safe
 from ferry.schemas import (
     LEDGER_COLUMNS,
     LEDGER_SCHEMA,
@@ -214,12 +214,16 @@ class Sync:
                 return _row(run_id, run_date, plan, STATUS_CREATE_FAILED, error=clean_error(exc))
         try:
             if opts.fmt == "text":
-                rows, diverted = split_text_safe(rows)
-                if opts.divert_folder:
-                    diverted.write.mode("append").parquet(
-                        f"{opts.divert_folder.rstrip('/')}/{plan.target_table}/{batch_name(plan)}"
-                    )
+                source_rows = rows
+                rows, unsafe = observe_unsafe(source_rows)
             count = self.warehouse.write_batch(plan.target_table, rows, batch_name(plan))
+            if opts.fmt == "text" and unsafe.get.get("diverted", 0):
+                # Only a load that met unsafe values reads its window a second time.
+                folder = opts.divert_folder or f"{self.warehouse.root}/_diverted"
+                _, diverted = split_text_safe(source_rows)
+                diverted.write.mode("errorifexists").parquet(
+                    f"{folder.rstrip('/')}/{plan.target_table}/{batch_name(plan)}/{run_id}"
+                )
         except SchemaMismatch as exc:
             return _row(run_id, run_date, plan, STATUS_LOAD_FAILED, error=str(exc))
         except Exception as exc:  # a failed job is this table's outcome, not the run's
