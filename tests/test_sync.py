@@ -98,3 +98,21 @@ def test_unreachable_source_is_a_failure(spark, shop):
     out = make_sync(spark, down, root).sync_tables(["t_a", "t_x"], "2024-01-05").collect()
     assert {r["status"] for r in out} == {"source_error"}
     assert all(r["mode"] is None for r in out)
+
+
+def test_text_target_diverts_unsafe_rows_with_reason(spark, tmp_folder):
+    schema = T.StructType(
+        [T.StructField("id", T.LongType()), T.StructField("note", T.StringType()), T.StructField("ctime", T.TimestampNTZType())]
+    )
+    # Made-up notes: two that a delimited text table cannot hold.
+    rows = [(1, "fine", day(2)), (2, "line\nbreak", day(2)), (3, "\\N", day(3)), (4, None, day(3)), (5, "", day(4))]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_folder}/src/t_n.parquet")
+    spark.createDataFrame([("t_n", "BASE TABLE")], "table_name string, table_type string").write.parquet(
+        f"{tmp_folder}/src/src_catalog.parquet"
+    )
+    sync = make_sync(spark, ParquetSource(spark, f"{tmp_folder}/src"), tmp_folder, fmt="text", divert_folder=f"{tmp_folder}/div")
+    out = sync.sync_table("t_n", "2024-01-10", run_id="r1").first()
+    assert out["rows_loaded"] == 3
+    assert sorted(tuple(r) for r in sync.warehouse.read("ods_n").collect()) == sorted([rows[0], rows[3], rows[4]])
+    diverted = spark.read.parquet(f"{tmp_folder}/div/ods_n/initial/r1").collect()
+    assert {(r["id"], r["divert_reason"]) for r in diverted} == {(2, "note:line_break"), (3, "note:null_marker")}
