@@ -160,6 +160,11 @@ def unloadable_rows(spark: SparkSession, folder: str) -> DataFrame:
     return W.unloadable_rows(table(spark, folder, "t_trade_order"), "2024-02-05", "order_id")
 
 
+def find_backdated_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders inserted after a later day had begun, which their day's load missed."""
+    return W.backdated_rows(table(spark, folder, "t_trade_order"), "order_id", "2024-02-05")
+
+
 def stale_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     """Orders changed after the daily load of their day."""
     return W.stale_rows(table(spark, folder, "t_trade_order"), "2024-02-05", "order_id")

@@ -7,7 +7,7 @@ Parquet row-group filter) and never wraps the column in a function.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferry.functions.time import (
@@ -105,3 +105,31 @@ def daily_counts(df: DataFrame, table_name: str, time_col: str = TIME_COLUMN) ->
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(table_name).alias("source_table"), "day", "rows")
     )
+
+
+def backdated_rows(
+    df: DataFrame, key: str, before: DateLike, time_col: str = TIME_COLUMN, accuracy: int = 10000
+) -> DataFrame:
+    """Rows inserted after the next day had largely begun: ``key, day, next_day, next_day_median``.
+
+    Keys grow with insert time, so a row dated on day ``d`` whose key is above
+    the median key of the next day with rows was inserted late: the daily load
+    of ``d`` had already run.  Medians are approximate quantiles, one
+    bounded-memory partial aggregate per day (a day holding a third of the
+    rows costs no more), so a few late or future-dated rows cannot move them.
+    Only days before ``before`` count, which keeps far-future dates out.
+    """
+    due = day_start(before, _dtype(df, time_col))
+    dated = df.where(F.col(time_col).isNotNull() & F.col(key).isNotNull() & (F.col(time_col) < due)).select(
+        key, F.to_date(time_col).alias("day")
+    )
+    per_day = dated.groupBy("day").agg(F.percentile_approx(key, 0.5, accuracy).alias("median"))
+    nxt = Window.orderBy("day")
+    following = per_day.select(
+        "day",
+        F.lead("day").over(nxt).alias("next_day"),
+        F.lead("median").over(nxt).alias("next_day_median"),
+    ).where(F.col("next_day").isNotNull())
+    return dated.join(following, "day").where(F.col(key) > F.col("next_day_median")).select(
+        key, "day", "next_day", "next_day_median"
+    )

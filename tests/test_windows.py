@@ -78,3 +78,13 @@ def test_unloadable_and_stale_rows(spark):
     assert stale == {(2, 0), (3, 3)}
     unload = {(r["id"], r["reason"]) for r in W.unloadable_rows(df, "2024-02-05", "id").collect()}
     assert unload == {(4, "no_time"), (5, "not_due")}
+
+
+def test_backdated_rows(spark):
+    # Made-up orders: ids grow with insert time, 20 per day; id 95 (dated day 2) and id 61 (day 1) arrived late.
+    rows = [(d * 20 + i, dt.datetime(2024, 1, 1 + d, 1 + i % 20)) for d in range(5) for i in range(20)]
+    rows = [(i, dt.datetime(2024, 1, 2, 9) if i == 95 else dt.datetime(2024, 1, 1, 9) if i == 61 else t) for i, t in rows]
+    rows.append((3, dt.datetime(2099, 12, 31)))  # a future date with a small id changes nothing
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {(r["id"], r["day"]) for r in W.backdated_rows(df, "id", "2024-02-05").collect()}
+    assert got == {(95, dt.date(2024, 1, 2)), (61, dt.date(2024, 1, 1))}
