@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ferry.jobs.common import table, workspace
 from ferry.operators import landed as T
-from ferry.schemas import ORDER_COLUMNS, ORDER_SCHEMA, STATUS_LOADED
+from ferry.schemas import ORDER_COLUMNS, ORDER_SCHEMA
 
 # The staged copy covers these days of orders.
 STAGED_FIRST_DAY = "2024-01-01"
@@ -109,7 +109,3 @@ def migrate_legacy_target(spark: SparkSession, folder: str) -> DataFrame:
     ws = _seeded_target(spark, folder, "migrate")
     ws.sync.sync_table("t_trade_order", "2024-01-16", run_id="r20240116_0100")
     return ws.warehouse.read("ods_trade_order")
-
-
-def loaded_rows_ledger(ws) -> DataFrame:
-    return ws.ledger.read().where(F.col("status") == STATUS_LOADED)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ferry.jobs.common import days, manifest, run_id, source, table, workspace
 from ferry.operators import windows as W
 from ferry.plans.sync import SyncOptions
-from ferry.schemas import LEDGER_COLUMNS
 from ferry.sinks.delimited import read_delimited, run_stamp, write_delimited
 
 REPORT_COLUMNS = ["run_date", "source_table", "target_table", "mode", "status", "first_day", "last_day", "rows_loaded"]
@@ -183,8 +182,3 @@ def write_delimited_orders(spark: SparkSession, folder: str) -> DataFrame:
     orders = table(spark, folder, "t_trade_order")
     path = write_delimited(orders, f"{ws.root}/stage", run_stamp(), "t_trade_order")
     return read_delimited(spark, path, orders.schema)
-
-
-def ledger_of(ws) -> DataFrame:
-    return ws.ledger.read().select(*LEDGER_COLUMNS)
-
