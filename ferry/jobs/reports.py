@@ -57,8 +57,22 @@ def manifest_line_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_target_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Manifest names that would share a warehouse table."""
-    return M.target_collisions(table(spark, folder, "manifest_files"))
+    """Manifest names that would share a warehouse table; syncing such a manifest writes nothing."""
+    from ferry.jobs.common import manifest, workspace
+    from ferry.plans.sync import TargetCollision
+
+    collisions = M.target_collisions(table(spark, folder, "manifest_files"))
+    for row in collisions.select("manifest").distinct().collect():
+        ws = workspace(spark, folder, "collisions")
+        try:
+            ws.sync.sync_tables(manifest(spark, folder, row["manifest"]), "2024-01-16")
+        except TargetCollision:
+            pass
+        else:
+            raise RuntimeError(f"manifest {row['manifest']} was synced despite colliding targets")
+        if ws.ledger.read().limit(1).count() or spark.catalog.listTables(ws.warehouse.database):
+            raise RuntimeError(f"the refused manifest {row['manifest']} left state behind")
+    return collisions
 
 
 def unmanaged_source_tables(spark: SparkSession, folder: str) -> DataFrame:
