@@ -301,7 +301,7 @@ def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-_LABEL_SCHEMA = "path string, line_no long, record_start long, closed_here boolean"
+_LABEL_SCHEMA = "path string, line_no long, line string, record_start long, closed_here boolean"
 
 
 def _label(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -317,7 +317,13 @@ def _label(pdf: pd.DataFrame) -> pd.DataFrame:
         starts.append(current)
         closes.append(s == _CLOSED)
     return pd.DataFrame(
-        {"path": pdf["path"].to_numpy(), "line_no": pdf["line_no"].to_numpy(), "record_start": starts, "closed_here": closes}
+        {
+            "path": pdf["path"].to_numpy(),
+            "line_no": pdf["line_no"].to_numpy(),
+            "line": pdf["line"].to_numpy(),
+            "record_start": starts,
+            "closed_here": closes,
+        }
     )
 
 
@@ -339,12 +345,12 @@ def recover_split_records(landed: DataFrame, chunk_lines: int = CHUNK_LINES) ->
     slim = lines.select("path", "chunk", "line_no", "seps")
     transitions = slim.groupBy("path", "chunk").applyInPandas(_chunk_transitions, _TRANSITION_SCHEMA)
     entries = transitions.groupBy("path").applyInPandas(_compose, _START_SCHEMA)
-    labelled = (
-        slim.join(entries, ["path", "chunk"])
+    # The labelling pass carries each line's text, so no join back to the lines is needed.
+    tagged = (
+        lines.join(entries, ["path", "chunk"])
         .groupBy("path", "chunk")
         .applyInPandas(_label, _LABEL_SCHEMA)
     )
-    tagged = lines.join(labelled, ["path", "line_no"])
     records = tagged.groupBy("path", "record_start").agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]),
