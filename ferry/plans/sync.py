@@ -9,9 +9,10 @@ target name, reads the table's state from the ledger and then does one of:
   named after the first day, so a retry replaces it);
 * ``skip``: nothing, the day is already loaded.
 
-Every table's outcome is appended to the ledger as soon as it is known, so a
+Every successful load is appended to the ledger as soon as it finishes, so a
 crash loses at most the table in flight, and that table's retry rewrites the
-same batch.  A failing table never stops the others.  Table rows move from the
+same batch; outcomes that wrote nothing are recorded together.  A failing
+table never stops the others.  Table rows move from the
 source scan to the target files inside one Spark stage each; only the list of
 tables and their outcomes pass through the driver.
 """
@@ -249,9 +250,13 @@ class Sync:
             self.record(decided.values())
         work = [p for p in plans if _does_work(p)]
 
+        # A successful load is recorded the moment it finishes, so later tables'
+        # failures cannot lose it; a failed one wrote nothing a retry would not
+        # rewrite, so failures are recorded together once every load is done.
         def one(plan: LoadPlan) -> dict:
             row = self.execute(plan, run_id, run_date)
-            self.record([row])
+            if row["status"] == STATUS_LOADED:
+                self.record([row])
             return row
 
         workers = max(1, min(self.options.parallel_tables, len(work)))
@@ -260,6 +265,9 @@ class Sync:
         else:
             with ThreadPoolExecutor(max_workers=workers) as pool:
                 done = list(pool.map(one, work))
+        failed = [r for r in done if r["status"] != STATUS_LOADED]
+        if failed:
+            self.record(failed)
         by_name = {**decided, **{r["source_table"]: r for r in done}}
         rows = [by_name[p.source_table] for p in plans]
         return self.spark.createDataFrame(
