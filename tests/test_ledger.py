@@ -98,3 +98,29 @@ def test_reports(spark):
 def test_marker_files_from_ledger(spark):
     files = {r["file_name"]: r["content"] for r in L.marker_files_from_ledger(sample(spark)).collect()}
     assert files == {"t_a.hive": "1\n", "t_a.date": "2024-01-04\n", "t_b.hive": "1\n", "t_b.date": "2024-01-03\n"}
+
+
+def test_recount_per_distinct_load_row(spark):
+    counts = spark.createDataFrame(
+        [("t_a", D(2024, 1, 1), 4), ("t_a", D(2024, 1, 2), 5), ("t_a", D(2024, 1, 4), 7)],
+        "source_table string, day date, rows bigint",
+    )
+    rows = [
+        row("r1", D(2024, 1, 3), "t_a", "initial", "loaded", None, D(2024, 1, 2), 9),
+        row("r2", D(2024, 1, 4), "t_a", "incremental", "loaded", D(2024, 1, 3), D(2024, 1, 3), 1),
+        # The same run recorded twice with different windows: each is recounted.
+        row("r3", D(2024, 1, 5), "t_a", "incremental", "loaded", D(2024, 1, 4), D(2024, 1, 4), 7),
+        row("r3", D(2024, 1, 5), "t_a", "incremental", "loaded", D(2024, 1, 3), D(2024, 1, 4), 7),
+        row("r3", D(2024, 1, 5), "t_a", "incremental", "loaded", D(2024, 1, 3), D(2024, 1, 4), 7),
+        row("r4", D(2024, 1, 5), "t_x", "initial", "loaded", None, D(2024, 1, 4), 3),
+    ]
+    got = sorted(
+        (r["run_id"], r["first_day"], r["source_rows"], r["difference"])
+        for r in L.check_reported_counts(spark.createDataFrame(rows, LEDGER_SCHEMA), counts, ["t_a"]).collect()
+    )
+    assert got == [
+        ("r1", None, 9, 0),
+        ("r2", D(2024, 1, 3), 0, -1),
+        ("r3", D(2024, 1, 3), 7, 0),
+        ("r3", D(2024, 1, 4), 7, 0),
+    ]
