@@ -144,28 +144,27 @@ class Sync:
     # -- planning ---------------------------------------------------------------------
 
     def plan(self, names: Sequence[str], run_date: DateLike) -> list[LoadPlan]:
-        """Decide every named table's load; one catalog read and one ledger aggregate."""
+        """Decide every named table's load in one query: catalog check and ledger state together."""
         opts = self.options
         targets = {n: target_name_py(n, opts.source_prefix, opts.target_prefix) for n in names}
+        if not names:
+            return []
         try:
-            listed = self.source.list_tables()
-            names_df = self.spark.createDataFrame([(n,) for n in names], "source_table string")
-            present = {
-                r["source_table"]
-                for r in names_df.join(listed.select("source_table"), "source_table", "left_semi").collect()
-            }
+            listed = self.source.list_tables().select("source_table").distinct().withColumn("_listed", F.lit(True))
+            tables = self.spark.createDataFrame([(n,) for n in names], "source_table string")
+            checked = tables.join(listed, "source_table", "left")
+            due = due_loads(checked, load_watermarks(self.ledger.read()), run_date, opts.effective_catch_up)
+            decided = {r["source_table"]: r for r in due.collect()}
         except SourceUnavailable as exc:
-            reason = clean_error(exc)
-            return [LoadPlan(n, targets[n], False, source_error=reason) for n in names]
-        plans = {n: LoadPlan(n, targets[n], n in present) for n in names}
-        existing = [n for n in names if n in present]
-        if existing:
-            tables = self.spark.createDataFrame([(n,) for n in existing], "source_table string")
-            due = due_loads(tables, load_watermarks(self.ledger.read()), run_date, opts.effective_catch_up)
-            for r in due.collect():
-                p = plans[r["source_table"]]
+            return [LoadPlan(n, targets[n], False, source_error=clean_error(exc)) for n in names]
+        plans = []
+        for n in names:
+            r = decided[n]
+            p = LoadPlan(n, targets[n], bool(r["_listed"]))
+            if p.exists:
                 p.mode, p.first_day, p.last_day = r["mode"], r["first_day"], r["last_day"]
-        return [plans[n] for n in names]
+            plans.append(p)
+        return plans
 
     # -- one table --------------------------------------------------------------------
 
