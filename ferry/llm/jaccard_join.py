@@ -8,9 +8,10 @@ a large group of copies costs rows in proportion to its size.
 * Texts with equal sets are one set from the start.
 * Each set orders its shingles by how common they are and indexes only as many
   of the rarest as it takes for any two similar sets to share one.  An index
-  list comes in two blocks, by the position of the shingle in its set: two
-  entries of the late block can't belong to similar sets, so lists without an
-  early entry are skipped, and so are pairs of late entries.
+  list comes in two blocks, by the position of the shingle in its set: similar
+  sets meet in the early block of one of them, so pairs that only meet in late
+  blocks are skipped.  So are pairs that meet in too few lists: what the two
+  sets could still share beyond their indexed shingles would not be enough.
 * Each set is first compared with one leader, a set that shares most of its
   index lists.  Sets that link to a common leader need no comparison among
   themselves.  Pairs that remain lie in different components; their answers
@@ -38,6 +39,8 @@ PERCENT = 75
 COUNTERS = 1 << 17
 # Index entries that one group of lists holds on average.
 GROUP_ENTRIES = 1 << 20
+# Bits of the filter on texts to read again.
+FILTER_BITS = 1 << 22
 # Shingles that may be in this many more sets than most have their lists spread over groups.
 LONG_LIST = 1 << 20
 
@@ -110,7 +113,7 @@ def _index_reader(counts: np.ndarray, percent: int, groups: int, long_list: int)
 
 
 def _shared_entries(rows: pd.DataFrame) -> pd.DataFrame:
-    """Entries of the lists that hold two sets and an early entry, each with the list's leader."""
+    """Entries of the lists that hold at least two sets, each with the list's leader."""
     shingles = np.concatenate(rows["shingles"].to_list())
     sets = np.concatenate(rows["sets"].to_list())
     early = np.repeat(rows["early"].to_numpy(bool), rows["sets"].map(len))
@@ -121,17 +124,34 @@ def _shared_entries(rows: pd.DataFrame) -> pd.DataFrame:
     shingles, sets, early = shingles[once], sets[once], early[once]
     starts = np.flatnonzero(np.diff(shingles, prepend=~shingles[:1]))
     size = np.diff(starts, append=len(shingles))
-    kept = (size > 1) & np.logical_or.reduceat(early, starts) | bool(rows["spread"].iloc[0])
-    kept = np.repeat(kept, size)
+    kept = np.repeat((size > 1) | bool(rows["spread"].iloc[0]), size)
     leader = np.repeat(sets[starts], size)
     return pd.DataFrame({"shingle": shingles[kept], "set_id": sets[kept], "early": early[kept], "leader": leader[kept]})
 
 
-def _read_sets(batches):
-    for batch in batches:
-        sets = [shingle_set(words) for words in word_hashes(batch["text"])]
-        same = np.array([_set_id(found) for found in sets], np.int64) == batch["set_id"].to_numpy()
-        yield pd.DataFrame({"set_id": batch["set_id"], "shingles": [found.astype(np.int64) for found in sets]})[same]
+def _fetched(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(set_id, shingles)`` of the sets in ``wanted(set_id, doc_id)``.
+
+    Most texts are left out while they are read, by a bitmap of fixed size.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    words = wanted.select(place.alias("bit")).groupBy(F.shiftright("bit", 5).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit % 32 as int))")).alias("bits")
+    )
+    found = words.toPandas()
+    bitmap = np.zeros(FILTER_BITS // 32, np.int64)
+    bitmap[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+
+    def read(batches):
+        for batch in batches:
+            batch = batch[(bitmap[batch["bit"].to_numpy() >> 5] >> (batch["bit"].to_numpy() & 31)) & 1 == 1]
+            sets = [shingle_set(words) for words in word_hashes(batch["text"])]
+            if sets:
+                own = [_set_id(found) for found in sets]
+                yield pd.DataFrame({"doc_id": batch["doc_id"], "set_id": own, "shingles": [found.astype(np.int64) for found in sets]})
+
+    sets = texts.withColumn("bit", place).mapInPandas(read, "doc_id long, set_id long, shingles array<long>")
+    return saved(sets.join(wanted, ["doc_id", "set_id"], "left_semi").select("set_id", "shingles"), "sets")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -177,37 +197,56 @@ def jaccard_components(
     firsts = profiles.where("doc_id is not null and n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size")
     )
-    chosen = entries.where("set_id != leader").groupBy("set_id", "leader").count()
-    chosen = saved(chosen.groupBy("set_id").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")), "leaders")
     firsts = saved(firsts.join(entries.select("set_id").distinct(), "set_id", "left_semi"), "firsts")
-    sets = saved(named.join(firsts, "doc_id").select("set_id", "text").mapInPandas(_read_sets, "set_id long, shingles array<long>"), "sets")
 
-    led = _compared(chosen.select(F.col("set_id").alias("a"), F.col("leader").alias("b")), sets).where(linked)
+    def enough(lists: str, one: str, two: str) -> str:
+        """Whether sets of these sizes that meet in so many lists can be similar."""
+        return (
+            f"least({one}, {two}) * 100 >= greatest({one}, {two}) * {percent} and "
+            f"{lists} > ceil({percent} * ({one} + {two}) / {100 + percent}) - ceil({percent} * greatest({one}, {two}) / 100)"
+        )
+
+    sizes = firsts.select("set_id", "size")
+    chosen = entries.where("set_id != leader").groupBy("set_id", "leader").count()
+    chosen = chosen.groupBy("set_id").agg(F.max_by(F.struct("leader", "count"), F.struct("count", "leader")).alias("best"))
+    chosen = chosen.select("set_id", "best.*").join(sizes, "set_id")
+    chosen = chosen.join(sizes.toDF("leader", "leader_size"), "leader").where(enough("count", "size", "leader_size"))
+    chosen = saved(chosen.select(F.col("set_id").alias("a"), F.col("leader").alias("b")), "leaders")
+    wanted = chosen.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = _fetched(named, firsts.join(wanted, "set_id", "left_semi"))
+    led = _compared(chosen, sets).where(linked)
     led = saved(led.select("a", "b", (1 - F.col("common") / F.col("either")).alias("far")), "led")
     groups_of = saved(connected_components(led), "components")
 
-    # What is left to compare: pairs from one list whose components differ.
+    # What is left to compare: pairs whose components differ.
     member = (
         firsts.join(groups_of.withColumnRenamed("node", "set_id"), "set_id", "left")
         .join(led.select(F.col("a").alias("set_id"), F.col("b").alias("leader"), "far"), "set_id", "left")
         .select("set_id", "size", F.coalesce("component", "set_id").alias("component"), F.coalesce("leader", "set_id").alias("leader"), F.coalesce("far", F.lit(0.0)).alias("far"))
     )
-    placed = saved(entries.drop("leader").join(member, "set_id"), "placed")
+    placed = entries.drop("leader").join(member.select("set_id", "size", "component"), "set_id")
+    placed = saved(placed, "placed")
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = placed.join(mixed.select("shingle"), "shingle", "left_semi")
-    one, two = placed.alias("x"), placed.alias("y")
     pairs = (
-        one.join(two, F.expr("x.shingle = y.shingle and x.component < y.component and (x.early or y.early)"))
-        .where(f"least(x.size, y.size) * 100 >= greatest(x.size, y.size) * {percent}")
-        .selectExpr("x.set_id as set_a", "y.set_id as set_b", "x.leader as a", "y.leader as b", "x.far + y.far as slack")
-        .distinct()
+        placed.alias("x")
+        .join(placed.alias("y"), F.expr(f"x.shingle = y.shingle and x.component < y.component and least(x.size, y.size) * 100 >= greatest(x.size, y.size) * {percent}"))
+        .groupBy(F.col("x.set_id").alias("set_a"), F.col("y.set_id").alias("set_b"))
+        .agg(F.count("*").alias("lists"), F.max(F.expr("x.early or y.early")).alias("early"), F.first("x.size").alias("size_a"), F.first("y.size").alias("size_b"))
+        .where("early and " + enough("lists", "size_a", "size_b"))
     )
-    pairs = saved(pairs, "pairs")
-    leaders = saved(_compared(pairs.select("a", "b").distinct(), sets), "leader-pairs")
-    open_pairs = pairs.join(leaders.where(~linked), ["a", "b"]).where((F.col("slack") > 0) & (1 - F.col("common") / F.col("either") - F.col("slack") <= 1 - percent / 100 + 1e-9))
-    rest = _compared(open_pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b")), sets).where(linked)
-    late = saved(leaders.where(linked).select("a", "b").union(rest.select("a", "b")), "late-links")
-    if not late.isEmpty():
+    pairs = saved(pairs.select("set_a", "set_b"), "pairs")
+    if not pairs.isEmpty():
+        side = member.select("set_id", "leader", "far")
+        pairs = pairs.join(side.toDF("set_a", "a", "far_a"), "set_a").join(side.toDF("set_b", "b", "far_b"), "set_b")
+        pairs = saved(pairs.withColumn("slack", F.col("far_a") + F.col("far_b")), "pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b", "set_a", "set_b")).alias("set_id")).distinct()
+        sets = _fetched(named, firsts.join(wanted, "set_id", "left_semi"))
+        leaders = saved(_compared(pairs.select("a", "b").distinct(), sets), "leader-pairs")
+        apart = 1 - F.col("common") / F.col("either")
+        unsettled = pairs.join(leaders.where(~linked), ["a", "b"]).where((F.col("slack") > 0) & (apart - F.col("slack") <= 1 - percent / 100 + 1e-9))
+        rest = _compared(unsettled.select(F.col("set_a").alias("a"), F.col("set_b").alias("b")), sets).where(linked)
+        late = leaders.where(linked).select("a", "b").union(rest.select("a", "b"))
         groups_of = saved(connected_components(led.select("a", "b").union(late)), "components")
 
     placed = firsts.join(groups_of.withColumnRenamed("node", "set_id"), "set_id").select("set_id", "doc_id", "component")
