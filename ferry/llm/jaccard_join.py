@@ -7,14 +7,15 @@ a large group of copies costs rows in proportion to its size.
 
 * Texts with equal sets are one set from the start.
 * Each set orders its shingles by how common they are and indexes only as many
-  of the rarest as it takes for any two similar sets to share one.  An index
-  list comes in two blocks, by the position of the shingle in its set: similar
-  sets meet in the early block of one of them, so pairs that only meet in late
-  blocks are skipped.  So are pairs that meet in too few lists: what the two
-  sets could still share beyond their indexed shingles would not be enough.
-* Each set is first compared with one leader, a set that shares most of its
-  index lists.  Sets that link to a common leader need no comparison among
-  themselves.  Pairs that remain lie in different components; their answers
+  of the rarest as it takes for any two similar sets to share one.  Index lists
+  keep each shingle's place in its set.  A set whose first place in any list is
+  too late for a partner of some size skips all such partners.  So do pairs that
+  meet in too few lists: what the two sets could still share beyond their
+  indexed shingles would not be enough.  Long lists are kept in blocks of sets
+  of one component, and a block that can't hold a partner is skipped whole.
+* Each set is first compared with one leader, a set of common shingles that
+  shares most of its index lists.  Sets that link to a common leader need no
+  comparison among themselves.  Pairs that remain lie in different components; their answers
   follow from the leaders' similarity where the triangle inequality settles
   them, and only the others are compared.
 
@@ -24,11 +25,11 @@ only steer the order, which may be any as long as all sets agree.
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferry.llm.components import connected_components
@@ -39,6 +40,8 @@ PERCENT = 75
 COUNTERS = 1 << 17
 # Index entries that one group of lists holds on average.
 GROUP_ENTRIES = 1 << 20
+# Sets in a block of an index list, on average.
+BLOCK_SETS = 512
 # Bits of the filter on texts to read again.
 FILTER_BITS = 1 << 22
 # Shingles that may be in this many more sets than most have their lists spread over groups.
@@ -68,13 +71,9 @@ def _read_profiles(batches):
     yield pd.DataFrame({"doc_id": None, "n_shingles": None, "set_id": None, "counter": used, "n": counts[used]})
 
 
-def index_lengths(n: int, percent: int) -> tuple[int, int]:
-    """How many of its rarest shingles a set of ``n`` indexes, early and in all.
-
-    Similar sets share one among those of the larger set and the early ones of
-    the smaller set.
-    """
-    return n - -(-2 * percent * n // (100 + percent)) + 1, n - -(-percent * n // 100) + 1
+def index_length(n: int, percent: int) -> int:
+    """How many of its rarest shingles a set of ``n`` indexes; similar sets share one of them."""
+    return n - -(-percent * n // 100) + 1
 
 
 def _index_reader(counts: np.ndarray, percent: int, groups: int, long_list: int):
@@ -88,24 +87,26 @@ def _index_reader(counts: np.ndarray, percent: int, groups: int, long_list: int)
                 if not len(found) or (own := _set_id(found)) in seen:
                     continue
                 seen.add(own)
-                early, both = index_lengths(len(found), percent)
+                n = index_length(len(found), percent)
                 counter = counts[_counters(found)]
-                rare = np.argsort(counter, kind="stable")[:both]
-                parts.append((found[rare], np.full(both, own), np.arange(both) < early, often[_counters(found[rare])]))
+                rare = np.argsort(counter, kind="stable")[:n]
+                common = np.full(n, counter.mean(), np.float32)
+                parts.append((found[rare], np.full(n, own), np.arange(n, dtype=np.int32), common, often[_counters(found[rare])]))
             if not parts:
                 continue
-            shingles, sets, early, spread = map(np.concatenate, zip(*parts))
+            shingles, sets, places, common, spread = map(np.concatenate, zip(*parts))
             dealt = np.where(spread, mix(shingles ^ sets.astype(np.uint64)), mix(shingles)) % np.uint64(groups)
-            dealt = (dealt.astype(np.int64) * 2 + spread) * 2 + early
+            dealt = dealt.astype(np.int64) * 2 + spread
             order = np.argsort(dealt, kind="stable")
             keys, at = np.unique(dealt[order], return_index=True)
             yield pd.DataFrame(
                 {
-                    "lists": keys // 4,
-                    "spread": keys // 2 % 2 == 1,
-                    "early": keys % 2 == 1,
+                    "lists": keys // 2,
+                    "spread": keys % 2 == 1,
                     "shingles": np.split(shingles[order].astype(np.int64), at[1:]),
                     "sets": np.split(sets[order], at[1:]),
+                    "places": np.split(places[order], at[1:]),
+                    "common": np.split(common[order], at[1:]),
                 }
             )
 
@@ -116,17 +117,18 @@ def _shared_entries(rows: pd.DataFrame) -> pd.DataFrame:
     """Entries of the lists that hold at least two sets, each with the list's leader."""
     shingles = np.concatenate(rows["shingles"].to_list())
     sets = np.concatenate(rows["sets"].to_list())
-    early = np.repeat(rows["early"].to_numpy(bool), rows["sets"].map(len))
-    order = np.lexsort((sets, shingles))
-    shingles, sets, early = shingles[order], sets[order], early[order]
+    places = np.concatenate(rows["places"].to_list())
+    common = np.concatenate(rows["common"].to_list())
+    order = np.lexsort((sets, -common, shingles))
+    shingles, sets, places = shingles[order], sets[order], places[order]
     once = np.ones(len(sets), bool)  # a set comes once from each batch that has a copy of it
     once[1:] = (shingles[1:] != shingles[:-1]) | (sets[1:] != sets[:-1])
-    shingles, sets, early = shingles[once], sets[once], early[once]
+    shingles, sets, places = shingles[once], sets[once], places[once]
     starts = np.flatnonzero(np.diff(shingles, prepend=~shingles[:1]))
     size = np.diff(starts, append=len(shingles))
     kept = np.repeat((size > 1) | bool(rows["spread"].iloc[0]), size)
     leader = np.repeat(sets[starts], size)
-    return pd.DataFrame({"shingle": shingles[kept], "set_id": sets[kept], "early": early[kept], "leader": leader[kept]})
+    return pd.DataFrame({"shingle": shingles[kept], "set_id": sets[kept], "place": places[kept], "leader": leader[kept]})
 
 
 def _fetched(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -154,6 +156,26 @@ def _fetched(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return saved(sets.join(wanted, ["doc_id", "set_id"], "left_semi").select("set_id", "shingles"), "sets")
 
 
+def _meets_enough(lists, one, two, percent: int):
+    """Whether sets of these sizes that meet in so many lists can be similar."""
+    size = np.minimum(one, two) * 100 >= np.maximum(one, two) * percent
+    return size & (lists > -(-percent * (one + two) // (100 + percent)) - -(-percent * np.maximum(one, two) // 100))
+
+
+def _pair_counter(percent: int):
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        """Pairs of a set and the members of blocks, if they meet in enough lists."""
+        each = rows["sets"].map(len)
+        two, size_two, reach = (np.concatenate(rows[name].to_list()).astype(np.int64) for name in ("sets", "sizes", "reaches"))
+        one, size_one = np.repeat(rows["set_id"].to_numpy(), each), np.repeat(rows["size"].to_numpy(np.int64), each)
+        near = np.minimum(reach, np.repeat(rows["reach"].to_numpy(np.int64), each)) * (100 + percent) >= (size_one + size_two) * percent
+        pairs = pd.DataFrame({"set_a": one, "set_b": two, "one": size_one, "two": size_two})[near]
+        pairs = pairs.groupby(["set_a", "set_b", "one", "two"], as_index=False, sort=False).size()
+        return pairs[_meets_enough(pairs["size"], pairs["one"], pairs["two"], percent)][["set_a", "set_b"]]
+
+    return count
+
+
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs(a, b, ...)`` with the similarity of the two sets, exact as ``common`` and ``either``."""
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("_a"))
@@ -188,10 +210,10 @@ def jaccard_components(
     named = texts.where("doc_id is not null")
     groups = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(counts.sum()) * (100 - percent) // 100 // group_entries)
     index = named.mapInPandas(
-        _index_reader(counts, percent, groups, long_list), "lists long, spread boolean, early boolean, shingles array<long>, sets array<long>"
+        _index_reader(counts, percent, groups, long_list), "lists long, spread boolean, shingles array<long>, sets array<long>, places array<int>, common array<float>"
     )
     entries = saved(
-        index.groupBy("lists", "spread").applyInPandas(_shared_entries, "shingle long, set_id long, early boolean, leader long"), "entries"
+        index.groupBy("lists", "spread").applyInPandas(_shared_entries, "shingle long, set_id long, place int, leader long"), "entries"
     )
 
     firsts = profiles.where("doc_id is not null and n_shingles > 0").groupBy("set_id").agg(
@@ -225,22 +247,31 @@ def jaccard_components(
         .select("set_id", "size", F.coalesce("component", "set_id").alias("component"), F.coalesce("leader", "set_id").alias("leader"), F.coalesce("far", F.lit(0.0)).alias("far"))
     )
     placed = entries.drop("leader").join(member.select("set_id", "size", "component"), "set_id")
-    placed = saved(placed, "placed")
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = placed.join(mixed.select("shingle"), "shingle", "left_semi")
-    pairs = (
-        placed.alias("x")
-        .join(placed.alias("y"), F.expr(f"x.shingle = y.shingle and x.component < y.component and least(x.size, y.size) * 100 >= greatest(x.size, y.size) * {percent}"))
-        .groupBy(F.col("x.set_id").alias("set_a"), F.col("y.set_id").alias("set_b"))
-        .agg(F.count("*").alias("lists"), F.max(F.expr("x.early or y.early")).alias("early"), F.first("x.size").alias("size_a"), F.first("y.size").alias("size_b"))
-        .where("early and " + enough("lists", "size_a", "size_b"))
+    own_lists = Window.partitionBy("set_id")
+    placed = placed.join(mixed.select("shingle"), "shingle", "left_semi").withColumn("reach", F.col("size") - F.min("place").over(own_lists))
+    members = member.groupBy("component").agg(F.count("*").alias("members"))
+    placed = saved(placed.join(members, "component").drop("place"), "placed")
+    blocks = (
+        placed.groupBy("shingle", "component", "members", F.expr(f"pmod(xxhash64(set_id), ceil(members / {BLOCK_SETS}))").alias("block"))
+        .agg(F.collect_list(F.struct("set_id", "size", "reach")).alias("held"), F.min("size").alias("low"), F.max("size").alias("high"), F.max("reach").alias("reach"))
+    )
+    meets = (
+        f"x.shingle = y.shingle and struct(x.members, x.component) < struct(y.members, y.component) and x.size * 100 >= y.low * {percent} "
+        f"and y.high * 100 >= x.size * {percent} and least(x.reach, y.reach) * {100 + percent} >= (x.size + y.low) * {percent}"
+    )
+    met = placed.alias("x").join(blocks.alias("y"), F.expr(meets))
+    met = met.select(
+        F.pmod(F.xxhash64("x.set_id", "y.component", "y.block"), F.lit(groups)).alias("part"), "x.set_id", "x.size", "x.reach",
+        F.col("held.set_id").alias("sets"), F.col("held.size").alias("sizes"), F.col("held.reach").alias("reaches"),
     )
+    pairs = met.groupBy("part").applyInPandas(_pair_counter(percent), "set_a long, set_b long")
     pairs = saved(pairs.select("set_a", "set_b"), "pairs")
     if not pairs.isEmpty():
         side = member.select("set_id", "leader", "far")
         pairs = pairs.join(side.toDF("set_a", "a", "far_a"), "set_a").join(side.toDF("set_b", "b", "far_b"), "set_b")
         pairs = saved(pairs.withColumn("slack", F.col("far_a") + F.col("far_b")), "pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b", "set_a", "set_b")).alias("set_id")).distinct()
+        wanted = reduce(DataFrame.union, [pairs.select(F.col(side).alias("set_id")) for side in ("a", "b", "set_a", "set_b")]).distinct()
         sets = _fetched(named, firsts.join(wanted, "set_id", "left_semi"))
         leaders = saved(_compared(pairs.select("a", "b").distinct(), sets), "leader-pairs")
         apart = 1 - F.col("common") / F.col("either")
