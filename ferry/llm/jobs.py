@@ -3,14 +3,56 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ferry.llm.jaccard_join import jaccard_components
+from ferry.llm.mixing import mix_sources
+from ferry.llm.packing import pack
+from ferry.llm.personal_data import BASE_KINDS, find_personal_data
+from ferry.llm.quality import fit_classifier, score_quality
 
+# Documents below this probability of being good are rejected.
+GOOD = 0.5
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's component under links of at least 75% shared 5-word shingles."""
-    return jaccard_components(_table(spark, folder, "documents"))
+    return jaccard_components(table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and positions of personal data in every document; ``base_sha256`` covers the base kinds."""
+    found = table(spark, folder, "documents").select("doc_id", find_personal_data("text").alias("found"))
+    base = F.filter("found", lambda span: span["kind"].isin(*BASE_KINDS))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    counts = {f"n_{kind}": F.size(F.filter("found", lambda span, kind=kind: span["kind"] == kind)).cast("long") for kind in BASE_KINDS}
+    return found.select("doc_id", *(column.alias(name) for name, column in counts.items()), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def quality_of(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """``documents`` with their quality, learned from labels: good is of quality and not toxic."""
+    labels = table(spark, folder, "labels").select("doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
+    return score_quality(documents, fit_classifier(table(spark, folder, "documents"), labels))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's own and final quality, and whether it is kept."""
+    scored = quality_of(spark, table(spark, folder, "documents"), folder)
+    return scored.select("doc_id", "own_score", "quality", (F.col("quality") >= GOOD).alias("keep"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents tokenised and packed into sequences of 2048 tokens, one row per piece."""
+    return pack(table(spark, folder, "documents"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The reading list of a mixture whose smallest source is read one and a half times."""
+    return mix_sources(table(spark, folder, "documents")).select("doc_id", "source", "mix_pass", "mix_order")

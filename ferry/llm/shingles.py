@@ -63,10 +63,10 @@ def _hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(texts) -> Iterator[np.ndarray]:
-    """For each text the hashes of its words in order; null counts as empty."""
+    """For each text, or its UTF-8 bytes, the hashes of its words in order; null counts as empty."""
     group, size = [], 0
     for text in texts:
-        raw = text.encode("utf-8", "surrogatepass") if isinstance(text, str) else b""
+        raw = text if isinstance(text, bytes) else text.encode("utf-8", "surrogatepass") if isinstance(text, str) else b""
         if group and size + len(raw) > CHUNK_BYTES:
             yield from _hash_group(group)
             group, size = [], 0
