@@ -98,5 +98,5 @@ def mix_sources(
     whole = placed.where(~border).withColumn("again", F.when(F.col("before") < F.col("budget"), 1).otherwise(0))
     times = F.floor("passes").cast("int") + F.col("again")
     mixed = whole.unionByName(cut).withColumn("mix_pass", F.explode(F.sequence(F.lit(1), times)))
-    within = (F.col("block") + F.pmod(F.xxhash64("chance", "mix_pass"), F.lit(1 << 30)) / (1 << 30)) / F.col("blocks")
+    within = (F.col("block") + F.col("chance") / 2.0**64 + 0.5) / F.col("blocks")
     return mixed.select("row.*", "mix_pass", ((F.col("mix_pass") - 1 + within) / F.col("passes")).alias("mix_order"))
