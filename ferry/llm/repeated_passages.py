@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferry.llm.shingles import mix, window_hashes, word_hashes
-from ferry.llm.storage import saved
 
 WORDS = 50
 SPAN = 24
@@ -41,12 +40,11 @@ def kept_suffixes(words: np.ndarray, span: int = SPAN) -> np.ndarray:
     return np.unique(least)
 
 
-def _grouped(hashes: np.ndarray, groups: int, **columns) -> pd.DataFrame:
-    """One row per group with the hashes dealt to it and what belongs to them."""
-    dealt = (mix(hashes) % np.uint64(groups)).astype(np.int64)
+def _grouped(by: np.ndarray, groups: int, **columns) -> pd.DataFrame:
+    """One row per group with what is dealt to it by the hash of ``by``."""
+    dealt = (mix(by.astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
     order = np.argsort(dealt, kind="stable")
     keys, at = np.unique(dealt[order], return_index=True)
-    columns = {"hashes": hashes.astype(np.int64), **columns}
     return pd.DataFrame({"part": keys} | {name: np.split(values[order], at[1:]) for name, values in columns.items()})
 
 
@@ -85,7 +83,8 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
                 at = kept_suffixes(own)
                 found.append(starts[at[at < len(starts)]])
             if hashes := [part for part in found if len(part)]:
-                yield _grouped(np.concatenate(hashes), groups)
+                hashes = np.concatenate(hashes)
+                yield _grouped(hashes, groups, hashes=hashes.astype(np.int64))
 
     def neighbours(rows: pd.DataFrame) -> pd.DataFrame:
         hashes = np.concatenate(rows["hashes"].to_list())
@@ -120,29 +119,26 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
                     starts.append(near.astype(np.int32))
                     hashes.append(window_hashes(own, words)[near])
             if ids:
-                yield _grouped(np.concatenate(hashes), groups, ids=np.concatenate(ids), starts=np.concatenate(starts))
+                hashes = np.concatenate(hashes)
+                yield _grouped(hashes, groups, hashes=hashes.astype(np.int64), ids=np.concatenate(ids), starts=np.concatenate(starts))
 
     def matches(rows: pd.DataFrame) -> pd.DataFrame:
         hashes, ids, starts = (np.concatenate(rows[name].to_list()) for name in ("hashes", "ids", "starts"))
         found = _repeated(hashes)
-        ids, starts = ids[found], starts[found]
-        order = np.lexsort((starts, ids))
-        own, at = np.unique(ids[order], return_index=True)
-        return pd.DataFrame({"doc_id": own, "starts": pd.Series(np.split(starts[order], at[1:]) if len(own) else [], dtype=object)})
+        if not found.any():
+            return pd.DataFrame({"part": [], "ids": [], "starts": []})
+        return _grouped(ids[found], groups, ids=ids[found], starts=starts[found])
 
-    def merged(batches):
-        for batch in batches:
-            found = []
-            for doc_id, parts in zip(batch["doc_id"], batch["parts"]):
-                starts = np.unique(np.concatenate(list(parts)))
-                first = np.flatnonzero(np.diff(starts, prepend=-2) > 1)
-                last = np.append(first[1:], len(starts)) - 1
-                found.append(pd.DataFrame({"doc_id": doc_id, "start_word": starts[first], "end_word": starts[last] + words}))
-            if found:
-                yield pd.concat(found)
+    def merged(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, starts = np.concatenate(rows["ids"].to_list()), np.concatenate(rows["starts"].to_list())
+        order = np.lexsort((starts, ids))
+        ids, starts = ids[order], starts[order].astype(np.int64)
+        first = np.ones(len(ids), bool)
+        first[1:] = (ids[1:] != ids[:-1]) | (starts[1:] > starts[:-1] + 1)
+        first = np.flatnonzero(first)
+        last = np.append(first[1:], len(ids)) - 1
+        return pd.DataFrame({"doc_id": ids[first], "start_word": starts[first], "end_word": starts[last] + words})
 
     compared_windows = texts.mapInPandas(windows, "part long, hashes array<long>, ids array<long>, starts array<int>")
-    matched = saved(compared_windows.groupBy("part").applyInPandas(matches, "doc_id long, starts array<int>"), "matches")
-    by_document = matched.groupBy("doc_id").agg(F.collect_list("starts").alias("parts"))
-    return by_document.mapInPandas(merged, "doc_id long, start_word long, end_word long")
-
+    matched = compared_windows.groupBy("part").applyInPandas(matches, "part long, ids array<long>, starts array<int>")
+    return matched.groupBy("part").applyInPandas(merged, "doc_id long, start_word long, end_word long")
