@@ -42,8 +42,8 @@ def scan_source_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_keyless_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The action log (no key, repeated rows), read in eight bounded splits on its time."""
-    return source(spark, folder).scan("t_op_log", split_column="ctime", num_splits=8)
+    """The action log (no key, repeated rows), read once and spread over eight splits."""
+    return source(spark, folder).scan("t_op_log", num_splits=8)
 
 
 def validate_manifest(spark: SparkSession, folder: str) -> DataFrame:

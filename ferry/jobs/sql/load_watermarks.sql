@@ -1,3 +1,3 @@
 SELECT source_table, max(last_day) AS watermark, count(DISTINCT run_id) AS successful_runs
-FROM load_ledger WHERE status = 'loaded' AND last_day IS NOT NULL
+FROM load_ledger WHERE status = 'loaded'
 GROUP BY source_table

@@ -21,6 +21,7 @@ from ferry.schemas import (
     MODE_INITIAL,
     MODE_SKIP,
     STATUS_LOADED,
+    STATUS_MISSING_SOURCE,
 )
 
 
@@ -38,8 +39,9 @@ def load_watermarks(ledger: DataFrame) -> DataFrame:
 
     The watermark is the latest ``last_day`` of a loaded row; failed, skipped
     and missing-source rows never move it, and a row written twice counts once.
+    A loaded row without a ``last_day`` counts as a run.
     """
-    loaded = ledger.where((F.col("status") == STATUS_LOADED) & F.col("last_day").isNotNull())
+    loaded = ledger.where(F.col("status") == STATUS_LOADED)
     return loaded.groupBy("source_table").agg(
         F.max("last_day").alias("watermark"),
         F.countDistinct("run_id").alias("successful_runs"),
@@ -127,6 +129,14 @@ def failed_load_report(ledger: DataFrame) -> DataFrame:
     )
 
 
+def run_alerts(ledger: DataFrame) -> DataFrame:
+    """What a run's caller should be told: ``failed_load_report`` and each table missing from the source."""
+    report = failed_load_report(ledger)
+    missing = ledger.where(F.col("status") == STATUS_MISSING_SOURCE).dropDuplicates(["run_id", "source_table"])
+    message = F.concat(F.col("source_table"), F.lit(": not listed by the source, nothing was loaded"))
+    return report.unionByName(missing.select(*report.columns[:-1], message.alias("message")))
+
+
 def run_status_summary(ledger: DataFrame) -> DataFrame:
     """Per run: tables seen, outcome counts and rows written, over distinct rows."""
     rows = ledger.distinct()

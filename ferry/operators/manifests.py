@@ -106,18 +106,6 @@ def target_collisions(manifests: DataFrame) -> DataFrame:
     )
 
 
-class ManifestCollision(ValueError):
-    """Two names of one manifest would write the same target table."""
-
-
-def reject_collisions(manifests: DataFrame) -> None:
-    """Raise ``ManifestCollision`` if any manifest maps two names to one target."""
-    bad = target_collisions(manifests).limit(20).collect()
-    if bad:
-        pairs = ", ".join(f"{r['manifest']}:{r['source_table']}->{r['target_table']}" for r in bad)
-        raise ManifestCollision(f"manifest names share a target table: {pairs}")
-
-
 def unmanaged_tables(catalog: DataFrame, manifests: DataFrame) -> DataFrame:
     """Base tables of the source that no manifest names (views left out)."""
     requested = manifest_lines(manifests).where("name <> ''").select(F.col("name").alias("source_table"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ferry.functions.time import DateLike, as_date
 from ferry.functions.types import mysql_to_spark_type
@@ -48,17 +47,3 @@ def detect_schema_drift(columns: DataFrame, old: DateLike, new: DateLike) -> Dat
         "table_name", "column_name", "change", "old_type", "new_type"
     )
 
-
-def schema_from_listing(columns: DataFrame, table: str, snapshot: DateLike) -> T.StructType:
-    """A Spark schema for one table from one snapshot of the column listing.
-
-    Only the column list (one row per column) reaches the driver.
-    """
-    rows = (
-        map_column_types(columns.where(F.col("table_name") == table), snapshot)
-        .orderBy("ordinal")
-        .collect()
-    )
-    return T.StructType(
-        [T.StructField(r["column_name"], T._parse_datatype_string(r["spark_type"]), r["nullable"]) for r in rows]
-    )

@@ -107,14 +107,19 @@ def daily_counts(df: DataFrame, table_name: str, time_col: str = TIME_COLUMN) ->
     )
 
 
+# The part of a day's keys that may lie before the day has begun.
+DAY_START_SHARE = 0.02
+
+
 def backdated_rows(
     df: DataFrame, key: str, before: DateLike, time_col: str = TIME_COLUMN, accuracy: int = 10000
 ) -> DataFrame:
-    """Rows inserted after the next day had largely begun: ``key, day, next_day, next_day_median``.
+    """Rows inserted after the next day had begun: ``key, day, next_day, next_day_start``.
 
     Keys grow with insert time, so a row dated on day ``d`` whose key is above
-    the median key of the next day with rows was inserted late: the daily load
-    of ``d`` had already run.  Medians are approximate quantiles, one
+    where the next day with rows starts was inserted late: the daily load of
+    ``d`` had already run.  A day starts at a low quantile of its keys, so a few
+    rows dated ahead don't count.  Quantiles are approximate, one
     bounded-memory partial aggregate per day (a day holding a third of the
     rows costs no more), so a few late or future-dated rows cannot move them.
     Only days before ``before`` count, which keeps far-future dates out.
@@ -123,13 +128,13 @@ def backdated_rows(
     dated = df.where(F.col(time_col).isNotNull() & F.col(key).isNotNull() & (F.col(time_col) < due)).select(
         key, F.to_date(time_col).alias("day")
     )
-    per_day = dated.groupBy("day").agg(F.percentile_approx(key, 0.5, accuracy).alias("median"))
+    per_day = dated.groupBy("day").agg(F.percentile_approx(key, DAY_START_SHARE, accuracy).alias("start"))
     nxt = Window.orderBy("day")
     following = per_day.select(
         "day",
         F.lead("day").over(nxt).alias("next_day"),
-        F.lead("median").over(nxt).alias("next_day_median"),
+        F.lead("start").over(nxt).alias("next_day_start"),
     ).where(F.col("next_day").isNotNull())
-    return dated.join(following, "day").where(F.col(key) > F.col("next_day_median")).select(
-        key, "day", "next_day", "next_day_median"
+    return dated.join(following, "day").where(F.col(key) > F.col("next_day_start")).select(
+        key, "day", "next_day", "next_day_start"
     )

@@ -39,6 +39,7 @@ from ferry.functions.time import (
     legacy_history_window,
 )
 from ferry.operators.ledger import due_loads, load_watermarks
+from ferry.operators.manifests import manifest_names, read_manifest_files
 from ferry.operators.text_safety import observe_unsafe, split_text_safe
 from ferry.schemas import (
     LEDGER_COLUMNS,
@@ -96,6 +97,7 @@ class LoadPlan:
     first_day: dt.date | None = None
     last_day: dt.date | None = None
     source_error: str | None = None
+    taken_by: str | None = None
 
 
 def new_run_id(run_date: DateLike) -> str:
@@ -155,6 +157,7 @@ class Sync:
             checked = tables.join(listed, "source_table", "left")
             due = due_loads(checked, load_watermarks(self.ledger.read()), run_date, opts.effective_catch_up)
             decided = {r["source_table"]: r for r in due.collect()}
+            taken = self._targets_of_others(targets)
         except SourceUnavailable as exc:
             return [LoadPlan(n, targets[n], False, source_error=clean_error(exc)) for n in names]
         plans = []
@@ -163,9 +166,18 @@ class Sync:
             p = LoadPlan(n, targets[n], bool(r["_listed"]))
             if p.exists:
                 p.mode, p.first_day, p.last_day = r["mode"], r["first_day"], r["last_day"]
+                p.taken_by = taken.get(n)
             plans.append(p)
         return plans
 
+    def _targets_of_others(self, targets: dict[str, str]) -> dict[str, str]:
+        """Names whose target the ledger says another source table was loaded into."""
+        wanted = self.spark.createDataFrame([(n, t.lower()) for n, t in targets.items()], "name string, target string")
+        loaded = self.ledger.read().where(F.col("status") == STATUS_LOADED)
+        loaded = loaded.select(F.lower("target_table").alias("target"), "source_table")
+        others = wanted.join(loaded, "target").where("name != source_table")
+        return {r["name"]: r["other"] for r in others.groupBy("name").agg(F.min("source_table").alias("other")).collect()}
+
     # -- one table --------------------------------------------------------------------
 
     def execute(self, plan: LoadPlan, run_id: str, run_date: DateLike) -> dict:
@@ -177,6 +189,9 @@ class Sync:
             return _row(run_id, run_date, plan, STATUS_MISSING_SOURCE, error="not listed by the source")
         if plan.mode == MODE_SKIP:
             return _row(run_id, run_date, plan, STATUS_ALREADY_LOADED)
+        if plan.taken_by is not None:
+            error = f"target {plan.target_table} holds the rows of {plan.taken_by}"
+            return _row(run_id, run_date, plan, STATUS_LOAD_FAILED, error=error)
         try:
             split_col = opts.split_columns.get(plan.source_table, opts.split_column)
             probe = self.source.table(plan.source_table)
@@ -196,8 +211,13 @@ class Sync:
                 self.warehouse.create(plan.target_table, probe.schema, opts.fmt)
             except Exception as exc:  # any catalog failure is this table's outcome
                 return _row(run_id, run_date, plan, STATUS_CREATE_FAILED, error=clean_error(exc))
-            later = [b for b in self.warehouse.batches(plan.target_table) if b != INITIAL_BATCH]
-            if later and self.warehouse.has_rows(plan.target_table, later):
+            held = self.warehouse.batches(plan.target_table)
+            later = [b for b in held if b != INITIAL_BATCH]
+            filled = bool(later) and self.warehouse.has_rows(plan.target_table, later)
+            if not filled and INITIAL_BATCH in held and self.warehouse.has_rows(plan.target_table):
+                # Only what a crashed first load left behind may be replaced.
+                filled = not self.warehouse.has_unrecorded_load(plan.target_table)
+            if filled:
                 return _row(
                     run_id,
                     run_date,
@@ -205,6 +225,7 @@ class Sync:
                     STATUS_LOAD_FAILED,
                     error=f"target {plan.target_table} already holds loaded batches but the ledger has no load",
                 )
+            self.warehouse.note_first_load(plan.target_table, run_id, recorded=False)
         elif not self.warehouse.exists(plan.target_table):
             # State came from another warehouse (a ledger carried over): start the
             # target here; its earlier batches stay where they were loaded.
@@ -256,6 +277,8 @@ class Sync:
             row = self.execute(plan, run_id, run_date)
             if row["status"] == STATUS_LOADED:
                 self.record([row])
+                if plan.mode == MODE_INITIAL:
+                    self.warehouse.note_first_load(plan.target_table, run_id, recorded=True)
             return row
 
         workers = max(1, min(self.options.parallel_tables, len(work)))
@@ -273,6 +296,11 @@ class Sync:
             [tuple(r[c] for c in LEDGER_COLUMNS) for r in rows], LEDGER_SCHEMA
         )
 
+    def sync_manifest(self, path: str, run_date: DateLike, run_id: str | None = None) -> DataFrame:
+        """Sync every table that the manifest file at ``path`` names, one per line."""
+        lines = manifest_names(read_manifest_files(self.spark, path)).orderBy("position").collect()
+        return self.sync_tables([r["source_table"] for r in lines], run_date, run_id)
+
     def sync_table(self, name: str, run_date: DateLike, run_id: str | None = None) -> DataFrame:
         """The single-table entry point: the same state and outcome as in a manifest run."""
         return self.sync_tables([name], run_date, run_id)
@@ -312,7 +340,8 @@ class TargetCollision(ValueError):
 def _reject_colliding(names: Sequence[str], options: SyncOptions) -> None:
     seen: dict[str, str] = {}
     for n in names:
-        t = target_name_py(n, options.source_prefix, options.target_prefix)
+        # The catalog ignores case in table names.
+        t = target_name_py(n, options.source_prefix, options.target_prefix).lower()
         if t in seen and seen[t] != n:
             raise TargetCollision(f"{seen[t]} and {n} both map to {t}; nothing was written")
         seen[t] = n

@@ -11,7 +11,9 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -42,6 +44,20 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
-def unique_name(label: str) -> str:
-    """A catalog-safe identifier that no other call returns."""
-    return f"{label}_{uuid.uuid4().hex[:12]}"
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet rows under ``path``; none if Spark's file system has no such path.
+
+    Any other failure to read is raised.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the file system that Spark uses for ``path`` has it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)

@@ -9,13 +9,12 @@ batch name is unchanged until its row lands, so its retry replaces it.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from ferry.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
+from ferry.session import read_or_empty
 
 
 class Ledger:
@@ -27,13 +26,7 @@ class Ledger:
 
     def read(self) -> DataFrame:
         """All rows so far; a ledger nothing was appended to yet is empty."""
-        local = self.path.removeprefix("file:")
-        if "://" not in local and not os.path.exists(local):
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return read_or_empty(self.spark, self.path, LEDGER_SCHEMA)
 
     def append_rows(self, rows: Iterable[Mapping]) -> DataFrame:
         """Append ledger rows given as mappings; returns them as a DataFrame."""

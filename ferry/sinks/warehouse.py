@@ -21,11 +21,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ferry.session import path_exists, read_or_empty
+
 BATCH_COLUMN = "load_batch"
 
 # The batch of a table's history load; incremental batches are ISO dates.
 INITIAL_BATCH = "initial"
 
+FIRST_LOAD_SCHEMA = "run_id string, recorded boolean"
+
 # Options of the delimited text format of warehouse tables: \x01 between
 # fields, \N for NULL, microsecond timestamps, blanks kept as they are.
 TEXT_TABLE_OPTIONS = {
@@ -116,6 +120,9 @@ class Warehouse:
             f"{using} PARTITIONED BY ({_q(BATCH_COLUMN)}) "
             f"LOCATION {_sql_str(self.location(table))}"
         )
+        # A new catalog may meet batches that earlier sessions wrote to this folder.
+        if path_exists(self.spark, self.location(table)):
+            self.spark.catalog.recoverPartitions(self.qualified(table))
         return True
 
     def columns(self, table: str) -> T.StructType:
@@ -170,7 +177,13 @@ class Warehouse:
         df = self.spark.table(self.qualified(table))
         return df if with_batch else df.drop(BATCH_COLUMN)
 
-    def attach(self, table: str, schema: T.StructType, fmt: str = "parquet") -> None:
-        """Register a table whose files already sit under the root (a new session)."""
-        self.create(table, schema, fmt)
-        self.spark.catalog.recoverPartitions(self.qualified(table))
+    def note_first_load(self, table: str, run_id: str, recorded: bool) -> None:
+        """Keep on file that a first load of ``table`` starts, or that the ledger has its outcome."""
+        row = self.spark.createDataFrame([(run_id, recorded)], FIRST_LOAD_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_first_loads/{table}")
+
+    def has_unrecorded_load(self, table: str) -> bool:
+        """Whether a first load of ``table`` started whose outcome never reached the ledger."""
+        noted = read_or_empty(self.spark, f"{self.root}/_first_loads/{table}", T._parse_datatype_string(FIRST_LOAD_SCHEMA))
+        runs = noted.groupBy("run_id").agg(F.max("recorded").alias("recorded"))
+        return not runs.where("not recorded").isEmpty() and runs.where("recorded").isEmpty()

@@ -10,21 +10,21 @@ from pyspark.sql import functions as F
 
 
 def clean_error(exc: BaseException) -> str:
-    """The first line of an error, with password values masked, at most 300 characters."""
-    text = (str(exc).strip().splitlines() or [type(exc).__name__])[0]
+    """The whole text of an error, with password values masked."""
+    text = str(exc).strip() or type(exc).__name__
     lowered = text.lower()
     for key in ("password=", "pwd="):
         pos = lowered.find(key)
         while pos >= 0:
             end = len(text)
-            for sep in (";", "&", " ", ","):
+            for sep in (";", "&", " ", ",", "\n"):
                 nxt = text.find(sep, pos)
                 if nxt >= 0:
                     end = min(end, nxt)
             text = text[: pos + len(key)] + "***" + text[end:]
             lowered = text.lower()
             pos = lowered.find(key, pos + len(key) + 3)
-    return text[:300]
+    return text
 
 
 class SourceUnavailable(RuntimeError):

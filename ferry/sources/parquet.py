@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,8 +49,6 @@ class ParquetSource:
 
     def table(self, name: str) -> DataFrame:
         path = self._path(name)
-        if "://" not in path and not os.path.exists(path):
-            raise SourceReadError(f"rows of {name} cannot be read from this source")
         try:
             return self.spark.read.parquet(path)
         except AnalysisException as exc:
@@ -66,6 +63,9 @@ class ParquetSource:
     ) -> DataFrame:
         """Rows matching ``where``; with a split column, one bounded read per split.
 
+        Without a split column the table is read once and its rows are spread
+        evenly over the splits.
+
         Each split is its own filtered scan whose range predicate reaches the
         Parquet reader, so row groups outside the split are skipped when the
         files are clustered on the split column.  Cut points are computed
@@ -75,8 +75,10 @@ class ParquetSource:
         df = self.table(name)
         if where is not None:
             df = df.where(where)
-        if not split_column or num_splits <= 1:
+        if num_splits <= 1:
             return df
+        if not split_column:
+            return df.repartition(num_splits)
         bounds = balanced_bounds(df, split_column, num_splits)
         parts = [df.where(p) for p in split_predicates(split_column, bounds)]
         out = parts[0]
@@ -94,7 +96,3 @@ def _error_class(exc: BaseException) -> str:
         value = None
     return value or type(exc).__name__
 
-
-def _first_line(exc: BaseException) -> str:
-    text = str(exc).strip().splitlines()
-    return text[0][:300] if text else type(exc).__name__

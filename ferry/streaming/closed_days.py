@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 DAY = "day"
 
@@ -35,12 +34,10 @@ def append_closed_days(
         return f"{pending_path.rstrip('/')}/v={batch_id}"
 
     def load_pending(batch_id: int) -> DataFrame:
-        for earlier in range(batch_id - 1, -1, -1):
-            try:
-                return spark.read.schema(schema).parquet(pending_version(earlier))
-            except AnalysisException:
-                continue
-        return spark.createDataFrame([], schema)
+        # Every micro-batch leaves a version, so one that can't be read is an error.
+        if batch_id == 0:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(pending_version(batch_id - 1))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where(F.col(time_col).isNotNull()).withColumn(DAY, F.to_date(time_col))

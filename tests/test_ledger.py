@@ -2,6 +2,8 @@ import datetime as dt
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
 from ferry.operators import ledger as L
 from ferry.schemas import LEDGER_SCHEMA
 
@@ -124,3 +126,10 @@ def test_recount_per_distinct_load_row(spark):
         ("r3", D(2024, 1, 3), 7, 0),
         ("r3", D(2024, 1, 4), 7, 0),
     ]
+
+
+def test_watermark_counts_runs_without_a_last_day(spark):
+    rows = [("r1", "t_a", "loaded", "2024-01-02"), ("r2", "t_a", "loaded", None), ("r3", "t_a", "load_failed", "2024-01-09"), ("r4", "t_b", "loaded", None)]
+    ledger = spark.createDataFrame(rows, "run_id string, source_table string, status string, last_day string").withColumn("last_day", F.col("last_day").cast("date"))
+    got = {r["source_table"]: (str(r["watermark"]), r["successful_runs"]) for r in L.load_watermarks(ledger).collect()}
+    assert got == {"t_a": ("2024-01-02", 2), "t_b": ("None", 1)}

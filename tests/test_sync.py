@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import types as T
 
+from ferry.operators.ledger import run_alerts
 from ferry.plans.sync import Sync, SyncOptions, TargetCollision
 from ferry.sinks.ledger import Ledger
 from ferry.sinks.warehouse import Warehouse
@@ -116,3 +117,45 @@ def test_text_target_diverts_unsafe_rows_with_reason(spark, tmp_folder):
     assert sorted(tuple(r) for r in sync.warehouse.read("ods_n").collect()) == sorted([rows[0], rows[3], rows[4]])
     diverted = spark.read.parquet(f"{tmp_folder}/div/ods_n/initial/r1").collect()
     assert {(r["id"], r["divert_reason"]) for r in diverted} == {(2, "note:line_break"), (3, "note:null_marker")}
+
+
+def test_a_new_catalog_sees_earlier_batches(spark, shop):
+    rows, src, root = shop
+    for run_date in ("2024-01-05", "2024-01-06"):  # each sync registers its own database over the same folder
+        sync = make_sync(spark, src, root)
+        assert sync.sync_table("t_a", run_date).first()["status"] == "loaded"
+    assert sorted(map(tuple, sync.warehouse.read("ods_a").collect())) == before(rows, 6)
+
+
+def test_first_load_over_a_filled_target_needs_a_crash(spark, shop):
+    rows, src, root = shop
+    sync = make_sync(spark, src, root)
+    plan = sync.plan(["t_a"], "2024-01-05")[0]
+    assert sync.execute(plan, "crashed", "2024-01-05")["status"] == "loaded"  # never recorded
+    assert make_sync(spark, src, root).sync_table("t_a", "2024-01-05").first()["status"] == "loaded"
+    lost = Sync(spark, src, Warehouse(spark, f"{root}/wh"), Ledger(spark, f"{root}/other-ledger"))
+    refused = lost.sync_table("t_a", "2024-01-07").first()
+    assert refused["status"] == "load_failed" and "already holds" in refused["error"]
+    assert sorted(map(tuple, lost.warehouse.read("ods_a").collect())) == before(rows, 5)
+
+
+def test_names_that_differ_in_case_never_share_a_target(spark, shop):
+    rows, _, root = shop
+    catalog = spark.createDataFrame([("t_a", "BASE TABLE"), ("t_A", "BASE TABLE")], "table_name string, table_type string")
+    spark.createDataFrame(rows[:5], SCHEMA).write.parquet(f"{root}/src/t_A.parquet")
+    sync = make_sync(spark, ParquetSource(spark, f"{root}/src", catalog), root)
+    with pytest.raises(TargetCollision):
+        sync.sync_tables(["t_a", "t_A"], "2024-01-05")
+    assert sync.sync_table("t_a", "2024-01-05").first()["status"] == "loaded"
+    refused = sync.sync_table("t_A", "2024-01-05").first()
+    assert refused["status"] == "load_failed" and "t_a" in refused["error"]
+    assert sorted(map(tuple, sync.warehouse.read("ods_a").collect())) == before(rows, 5)
+
+
+def test_manifest_file_and_alerts(spark, shop):
+    _, src, root = shop
+    with open(f"{root}/daily.table", "w") as out:
+        out.write("t_a\r\n\n t_gone\nt_nowhere\nt_a")
+    done = make_sync(spark, src, root).sync_manifest(f"{root}/daily.table", "2024-01-05")
+    assert [(r["source_table"], r["status"]) for r in done.collect()] == [("t_a", "loaded"), ("t_gone", "source_error"), ("t_nowhere", "missing_source")]
+    assert {r["source_table"] for r in run_alerts(done).collect()} == {"t_gone", "t_nowhere"}
