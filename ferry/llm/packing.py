@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -30,8 +31,8 @@ CAPACITY = 2048
 WASTE = 1 / 32
 # Texts are tokenised in slices of about this many characters.
 SLICE = 1 << 20
-# A task remembers the ids of this many different words.
-REMEMBERED = 1 << 19
+# A worker process remembers the ids of this many different words.
+REMEMBERED = 1 << 20
 
 _BLANK = re.compile("[ \n]")
 
@@ -48,6 +49,12 @@ def cut(tokens: int, capacity: int = CAPACITY) -> list[int]:
     return pieces
 
 
+@cache
+def _tokenizer(path: str) -> WordTokenizer:
+    """One per worker process, whose tasks share what it remembers."""
+    return WordTokenizer(path)
+
+
 class WordTokenizer:
     """Ids of texts as little-endian 32-bit numbers, for vocabularies that split at white space.
 
@@ -71,6 +78,8 @@ class WordTokenizer:
         return b"".join(parts)
 
     def _slice(self, text: str) -> bytes:
+        if text.isascii() and "<|" not in text:  # special tokens are told apart by case
+            text = text.lower()
         words = text.replace("\n", " ").split(" ")
         if new := [word for word in set(words) if word not in self._known]:
             if len(self._known) > REMEMBERED:
@@ -83,7 +92,7 @@ class WordTokenizer:
 
 def _cutter(tokenizer_path: str, end_id: int, capacity: int, with_ids: bool):
     def read(batches):
-        tokenizer, task = WordTokenizer(tokenizer_path), TaskContext.get().partitionId()
+        tokenizer, task = _tokenizer(tokenizer_path), TaskContext.get().partitionId()
         counted = np.zeros(capacity + 1, np.int64)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
