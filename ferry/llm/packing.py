@@ -33,6 +33,9 @@ WASTE = 1 / 32
 SLICE = 1 << 20
 # A worker process remembers the ids of this many different words.
 REMEMBERED = 1 << 20
+# How the vocabulary marks the last token of a word, and marks that are split from the word before them.
+WORD_END = "</w>"
+MARKS = ".,;:!?$#"
 
 _BLANK = re.compile("[ \n]")
 
@@ -58,7 +61,9 @@ def _tokenizer(path: str) -> WordTokenizer:
 class WordTokenizer:
     """Ids of texts as little-endian 32-bit numbers, for vocabularies that split at white space.
 
-    Ids of a word don't depend on its neighbours there, so words are remembered.
+    Ids of a word don't depend on its neighbours there, nor on marks after its
+    letters, which are learned apart.  New words of letters alone are read as one
+    text, whose ids are told apart by the vocabulary's word ends.
     """
 
     def __init__(self, path: str):
@@ -67,6 +72,9 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
 
     def ids(self, text: str) -> bytes:
         parts, start = [], 0
@@ -81,13 +89,30 @@ class WordTokenizer:
         if text.isascii() and "<|" not in text:  # special tokens are told apart by case
             text = text.lower()
         words = text.replace("\n", " ").split(" ")
-        if new := [word for word in set(words) if word not in self._known]:
-            if len(self._known) > REMEMBERED:
-                self._known.clear()
+        known = self._known
+        if new := [word for word in set(words) if word not in known]:
+            if len(known) > REMEMBERED:
+                known.clear()
                 new = list(set(words))
-            for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self._known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self._known.__getitem__, words))
+            stems = [stem if (stem := word.rstrip(MARKS)).isalpha() else word for word in new]
+            marks = [word[len(stem) :] for word, stem in zip(new, stems)]
+            self._learn({part for part in (*stems, *marks) if part not in known})
+            for word, stem, mark in zip(new, stems, marks):
+                if mark:
+                    known[word] = known[stem] + known[mark]
+        return b"".join(map(known.__getitem__, words))
+
+    def _learn(self, words: set[str]) -> None:
+        plain = [word for word in words if word.isalpha()]
+        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (np.flatnonzero(self._ends_word[ids]) + 1) * 4
+        if len(ends) == len(plain):  # else some letter comes apart when it is normalised
+            raw, ends = ids.tobytes(), ends.tolist()
+            self._known.update(zip(plain, [raw[start:end] for start, end in zip([0, *ends], ends)]))
+            words = words.difference(plain)
+        others = list(words)
+        for word, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self._known[word] = np.array(found.ids, "<u4").tobytes()
 
 
 def _cutter(tokenizer_path: str, end_id: int, capacity: int, with_ids: bool):
