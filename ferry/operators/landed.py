@@ -9,13 +9,13 @@ line_no)``; a path is ``stage/<run stamp>/<table>/<file>``.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferry.functions.time import as_date
 from ferry.schemas import ORDER_SCHEMA
+from ferry.session import shared_dir
 
 SEP = "\u0001"
 NULL_TEXT = "null"
@@ -230,101 +230,72 @@ def merge_actions(landed: DataFrame, source: DataFrame, first_day, last_day) ->
 
 # --- Records split over several lines ------------------------------------------------
 #
-# Joining lines is a left-to-right scan: a record opens at a line with fewer than
-# 11 fields and absorbs the next lines until the joined text has 11 or more.
-# Joining two lines with a line break merges the last field of one with the first
-# field of the next, so a record's field count is 1 + the sum of each line's
-# separator count.  The scan's state is "closed" or "open with k separators"
-# (k < 10), eleven states in all.  Each chunk of lines maps a start state to an
-# end state; these maps are computed for all chunks in parallel, composed along
-# each file on the (small) per-chunk table, and each chunk is then labelled from
-# its known start state.  No file ever has to fit in one task.
-
-_CLOSED = 10  # state index meaning "no record open"
-_NEED = len(ORDER_SCHEMA.fields) - 1  # separators a complete record holds
-CHUNK_LINES = 50_000
-
-
-def _step(state: int, seps: int) -> tuple[int, bool]:
-    """Next state after a line with ``seps`` separators; also whether it starts a record."""
-    if state == _CLOSED:
-        acc, starts = seps, True
-    else:
-        acc, starts = state + seps, False
-    return (_CLOSED if acc >= _NEED else acc), starts
+# Joining lines is a left-to-right scan: a record takes lines until they hold ten
+# separators or more.  The scan's state is the number of separators met since the
+# last record closed, 0 to 9.  A line with ten separators closes any record, so only
+# the lines after the last such line decide the state at the end of a chunk.  That
+# state is found for every possible state at the chunk's start, the chunks of a file
+# are put in order, and each chunk then knows where its first record began.  A
+# record is named by the line that closed the one before it.
 
+_NEED = len(ORDER_SCHEMA.fields) - 1  # separators a complete record holds
+CHUNK_LINES = 10_000
+
+_END_OF_CHUNK = f"""
+transform(sequence(0, {_NEED - 1}), entry -> aggregate(
+  filter(steps, x -> x.line_no >= last_full),
+  named_struct('seps', entry, 'closed_at', cast(null as bigint)),
+  (a, x) -> if(a.seps + x.seps >= {_NEED},
+    named_struct('seps', 0, 'closed_at', x.line_no),
+    named_struct('seps', a.seps + x.seps, 'closed_at', a.closed_at))))
+"""
 
-_TRANSITION_SCHEMA = "path string, chunk long, start_state int, end_state int, open_start long"
+_CHUNK_ENTRIES = """
+aggregate(
+  chunks,
+  named_struct('seps', 0, 'closed_at', 0L, 'entries', cast(array() as array<struct<chunk: bigint, seps: int, closed_at: bigint>>)),
+  (a, x) -> named_struct(
+    'seps', x.ends[a.seps].seps,
+    'closed_at', coalesce(x.ends[a.seps].closed_at, a.closed_at),
+    'entries', concat(a.entries, array(named_struct('chunk', x.chunk, 'seps', a.seps, 'closed_at', a.closed_at)))),
+  a -> a.entries)
+"""
 
+# Lines that close a record together with lines before them.
+_LATE_CLOSES = f"""
+aggregate(
+  steps,
+  named_struct('seps', seps, 'closes', cast(array() as array<bigint>)),
+  (a, x) -> if(a.seps + x.seps < {_NEED},
+    named_struct('seps', a.seps + x.seps, 'closes', a.closes),
+    named_struct('seps', 0, 'closes', if(x.seps >= {_NEED}, a.closes, concat(a.closes, array(x.line_no))))),
+  a -> a.closes)
+"""
 
-def _chunk_transitions(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For every start state: the end state, and the first line of a record left open.
 
-    ``open_start`` is NULL when the chunk ends closed or when the open record
-    started before the chunk (its first line is then inherited).
-    """
-    pdf = pdf.sort_values("line_no")
-    seps = pdf["seps"].to_numpy()
-    line_nos = pdf["line_no"].to_numpy()
-    out = []
-    for s0 in range(_CLOSED + 1):
-        s, opened = s0, None
-        for n, e in zip(line_nos, seps):
-            s, starts = _step(s, int(e))
-            if starts:
-                opened = int(n)
-            if s == _CLOSED:
-                opened = None
-        out.append((pdf["path"].iat[0], int(pdf["chunk"].iat[0]), s0, s, opened))
-    return pd.DataFrame(out, columns=["path", "chunk", "start_state", "end_state", "open_start"])
-
-
-_START_SCHEMA = "path string, chunk long, entry_state int, entry_start long"
-
-
-def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Entry state, and first line of the record open on entry, for every chunk of one file."""
-    maps: dict[int, dict[int, tuple[int, object]]] = {}
-    for r in pdf.itertuples(index=False):
-        maps.setdefault(int(r.chunk), {})[int(r.start_state)] = (int(r.end_state), r.open_start)
-    state, start, out = _CLOSED, None, []
-    for chunk in sorted(maps):
-        out.append((pdf["path"].iat[0], chunk, state, start))
-        end, opened = maps[chunk][state]
-        if end == _CLOSED:
-            start = None
-        elif opened is not None and opened == opened:
-            start = int(opened)
-        state = end
-    return pd.DataFrame(out, columns=["path", "chunk", "entry_state", "entry_start"]).astype(
-        {"entry_start": "Int64"}
+def _lines_with_record(landed: DataFrame, chunk_lines: int) -> DataFrame:
+    """``path, line_no, line, seps, record``: lines of one record share ``record``."""
+    lines = landed.select(
+        "path",
+        "line_no",
+        "line",
+        (F.size(fields("line")) - 1).alias("seps"),
+        F.floor((F.col("line_no") - 1) / chunk_lines).cast("long").alias("chunk"),
     )
-
-
-_LABEL_SCHEMA = "path string, line_no long, line string, record_start long, closed_here boolean"
-
-
-def _label(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("line_no")
-    s = int(pdf["entry_state"].iat[0])
-    entry = pdf["entry_start"].iat[0]
-    current = None if s == _CLOSED or pd.isna(entry) else int(entry)
-    starts, closes = [], []
-    for line_no, e in zip(pdf["line_no"].to_numpy(), pdf["seps"].to_numpy()):
-        s, opens = _step(s, int(e))
-        if opens:
-            current = int(line_no)
-        starts.append(current)
-        closes.append(s == _CLOSED)
-    return pd.DataFrame(
-        {
-            "path": pdf["path"].to_numpy(),
-            "line_no": pdf["line_no"].to_numpy(),
-            "line": pdf["line"].to_numpy(),
-            "record_start": starts,
-            "closed_here": closes,
-        }
+    full = F.col("seps") >= _NEED
+    chunks = lines.groupBy("path", "chunk").agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "seps"))).alias("steps"),
+        F.coalesce(F.max(F.when(full, F.col("line_no"))), F.lit(0)).alias("last_full"),
     )
+    ends = chunks.select("path", "chunk", F.expr(_END_OF_CHUNK).alias("ends"))
+    files = ends.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("chunk", "ends"))).alias("chunks"))
+    entries = files.select("path", F.inline(F.expr(_CHUNK_ENTRIES)))
+    closes = chunks.join(entries, ["path", "chunk"]).select("path", "chunk", "closed_at", F.expr(_LATE_CLOSES).alias("late"))
+
+    earlier = Window.partitionBy("path", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    closing = F.when(full | F.array_contains("late", F.col("line_no")), F.col("line_no"))
+    record = F.coalesce(F.max(closing).over(earlier), "closed_at")
+    return lines.join(closes, ["path", "chunk"]).select("path", "line_no", "line", "seps", record.alias("record"))
 
 
 def recover_split_records(landed: DataFrame, chunk_lines: int = CHUNK_LINES) -> tuple[DataFrame, DataFrame]:
@@ -333,42 +304,26 @@ def recover_split_records(landed: DataFrame, chunk_lines: int = CHUNK_LINES) ->
     A record is recovered when its joined text has exactly 11 fields that parse
     to the order types; it carries ``path``, ``first_line_no`` and ``lines``.
     Lines of records with too many fields, of records cut short at the end of
-    their file, or that do not parse, go to the quarantine.
+    their file, or that do not parse, go to the quarantine.  Only records with
+    the right number of separators are joined.
     """
-    lines = landed.select(
-        "path",
-        "line_no",
-        "line",
-        (F.size(fields("line")) - 1).alias("seps"),
-        F.floor((F.col("line_no") - 1) / chunk_lines).cast("long").alias("chunk"),
-    )
-    slim = lines.select("path", "chunk", "line_no", "seps")
-    transitions = slim.groupBy("path", "chunk").applyInPandas(_chunk_transitions, _TRANSITION_SCHEMA)
-    entries = transitions.groupBy("path").applyInPandas(_compose, _START_SCHEMA)
-    # The labelling pass carries each line's text, so no join back to the lines is needed.
-    tagged = (
-        lines.join(entries, ["path", "chunk"])
-        .groupBy("path", "chunk")
-        .applyInPandas(_label, _LABEL_SCHEMA)
+    shared_dir(landed.sparkSession)
+    tagged = _lines_with_record(landed, chunk_lines).checkpoint()
+    totals = tagged.groupBy("path", "record").agg(
+        F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).cast("int").alias("lines"), F.sum("seps").alias("total")
     )
-    records = tagged.groupBy("path", "record_start").agg(
+    whole = tagged.join(totals.where(F.col("total") == _NEED), ["path", "record"])
+    joined = whole.groupBy("path", "record", "first_line_no", "lines").agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]),
             "\n",
-        ).alias("text"),
-        F.count(F.lit(1)).cast("int").alias("lines"),
-        F.max(F.struct("line_no", "closed_here"))["closed_here"].alias("closed"),
+        ).alias("text")
     )
-    parsed = parse_records(records, "text")
-    good = parsed.where(F.col("_ok") & F.col("closed"))
-    out = good.select(
-        "path",
-        F.col("record_start").alias("first_line_no"),
-        "lines",
-        *[f.name for f in ORDER_SCHEMA.fields],
-    )
-    bad_starts = parsed.where(~(F.col("_ok") & F.col("closed"))).select("path", "record_start")
-    quarantine = tagged.join(bad_starts, ["path", "record_start"], "left_semi").select(
-        "path", "line_no", "line", F.col("record_start").alias("first_line_no")
+    good = parse_records(joined, "text").where("_ok")
+    records = good.select("path", "first_line_no", "lines", *[f.name for f in ORDER_SCHEMA.fields])
+    quarantine = (
+        tagged.join(good.select("path", "record"), ["path", "record"], "left_anti")
+        .join(totals, ["path", "record"])
+        .select("path", "line_no", "line", "first_line_no")
     )
-    return out, quarantine
+    return records, quarantine

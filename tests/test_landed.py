@@ -77,6 +77,15 @@ def test_recover_matches_sequential_reading(spark):
         assert kept_lines + quarantine.count() == len(rows)
 
 
+def test_lines_without_separators_are_set_aside_unjoined(spark):
+    # Made-up files: one without any separator, longer than a chunk, and one good record elsewhere.
+    rows = [("stage/1/t/a", n, f"text {n}") for n in range(1, 31)] + [("stage/1/t/b", 1, SEP.join(order_fields(5)))]
+    landed = spark.createDataFrame(rows, "path string, line_no long, line string")
+    records, quarantine = T.recover_split_records(landed, chunk_lines=7)
+    assert [(r["path"], r["order_id"]) for r in records.collect()] == [("stage/1/t/b", 5)]
+    assert sorted((r["line_no"], r["first_line_no"]) for r in quarantine.collect()) == [(n, 1) for n in range(1, 31)]
+
+
 def test_dedupe_keeps_latest_stamp(spark):
     rows = [
         ("stage/240101010000/t/part-m-00000", 1, SEP.join(order_fields(1, mtime="2024-01-02 10:00:00.0"))),
