@@ -100,7 +100,7 @@ def merge_changed_orders(spark: SparkSession, folder: str) -> DataFrame:
         & (day >= F.lit(STAGED_FIRST_DAY).cast("date"))
         & (day <= F.lit(STAGED_LAST_DAY).cast("date"))
     )
-    merge_by_key(ws, "ods_trade_order", current, "order_id")
+    merge_by_key(ws, "t_trade_order", "ods_trade_order", current, "order_id", run_id="r20240115_0200", run_date="2024-01-15")
     return actions
 
 

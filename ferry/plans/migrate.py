@@ -7,26 +7,45 @@
 * ``merge_by_key`` replaces the target's rows for the keys of a newer extract
   and inserts the keys it lacks, keeping all other rows.
 
-Warehouse tables are plain partitioned Parquet (no transaction log), so a
-merge first materialises the merged batch under the run folder and then
-replaces the batch from that copy: a failure at any point leaves either the old
-batch or a complete copy to replace it from.
+Warehouse tables are plain partitioned Parquet (no transaction log).  A merge
+writes all its files before any old one is replaced; repeating it gives the
+same target.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferry.functions.time import DateLike, as_date
-from ferry.schemas import MODE_INITIAL, STATUS_LOADED
-from ferry.sinks.warehouse import BATCH_COLUMN
+from ferry.schemas import MODE_INCREMENTAL, MODE_INITIAL, STATUS_LOADED
+from ferry.sinks.warehouse import BATCH_COLUMN, INITIAL_BATCH
 
 SEED_BATCH = "seed"
 MODE_BACKFILL = "backfill"
+MODE_MERGE = "merge"
+
+
+def _record(ws, source_table, target_table, mode, rows, run_id, run_date, first_day=None, last_day=None, error=None) -> None:
+    ws.sync.record(
+        [
+            {
+                "run_id": run_id,
+                "run_date": as_date(run_date),
+                "source_table": source_table,
+                "target_table": target_table,
+                "mode": mode,
+                "status": STATUS_LOADED,
+                "first_day": first_day,
+                "last_day": last_day,
+                "rows_loaded": rows,
+                "error": error,
+            }
+        ]
+    )
 
 
 def seed_target(
@@ -42,21 +61,9 @@ def seed_target(
     """Create the target, write ``rows`` as its seed batch and record the watermark."""
     ws.warehouse.create(target_table, schema)
     count = ws.warehouse.write_batch(target_table, rows, SEED_BATCH)
-    ws.sync.record(
-        [
-            {
-                "run_id": run_id,
-                "run_date": as_date(run_date),
-                "source_table": source_table,
-                "target_table": target_table,
-                "mode": MODE_INITIAL,
-                "status": STATUS_LOADED,
-                "first_day": None,
-                "last_day": as_date(loaded_through),
-                "rows_loaded": count,
-                "error": "seeded from the staged text copy",
-            }
-        ]
+    _record(
+        ws, source_table, target_table, MODE_INITIAL, count, run_id, run_date,
+        last_day=as_date(loaded_through), error="seeded from the staged text copy",
     )
     return count
 
@@ -78,51 +85,66 @@ def append_backfill(
     past days the regular loads have not reached.
     """
     count = ws.warehouse.write_batch(target_table, rows, batch)
-    ws.sync.record(
-        [
-            {
-                "run_id": run_id,
-                "run_date": as_date(run_date),
-                "source_table": source_table,
-                "target_table": target_table,
-                "mode": MODE_BACKFILL,
-                "status": STATUS_LOADED,
-                "first_day": as_date(first_day) if first_day else None,
-                "last_day": None,
-                "rows_loaded": count,
-                "error": None,
-            }
-        ]
+    _record(
+        ws, source_table, target_table, MODE_BACKFILL, count, run_id, run_date,
+        first_day=as_date(first_day) if first_day else None,
     )
     return count
 
 
-def merge_by_key(ws, target_table: str, current: DataFrame, key: str) -> int:
-    """Upsert ``current`` into the target by ``key``; returns the rows rewritten.
+class UnrecordedLoad(RuntimeError):
+    """The target holds a load the ledger doesn't know yet, whose retry would undo a merge."""
+
+
+def _refuse_unrecorded(ws, target_table: str) -> None:
+    loads = ws.ledger.read().where((F.col("target_table") == target_table) & (F.col("status") == STATUS_LOADED))
+    known = {
+        INITIAL_BATCH if r["mode"] == MODE_INITIAL else r["first_day"].isoformat()
+        for r in loads.where(F.col("mode").isin(MODE_INITIAL, MODE_INCREMENTAL)).select("mode", "first_day").distinct().collect()
+    }
+    dated = re.compile(r"\d{4}-\d{2}-\d{2}")
+    lost = [b for b in ws.warehouse.batches(target_table) if (b == INITIAL_BATCH or dated.fullmatch(b)) and b not in known]
+    if lost:
+        raise UnrecordedLoad(f"sync {target_table} first: the ledger has no load for {', '.join(lost)}")
 
-    Only batches holding at least one of ``current``'s keys are rewritten; the
-    merged batch takes the name of the first of them, the others are emptied.
-    Keys are matched with a shuffle join, never collected.
+
+def merge_by_key(
+    ws, source_table: str, target_table: str, current: DataFrame, key: str, run_id: str, run_date: DateLike
+) -> int:
+    """Upsert ``current`` into the target by ``key`` and record it; returns the number of its rows.
+
+    ``current`` holds each key once and none is NULL, else ``ValueError`` is
+    raised.  A row stays in the batch that held its key (the first by name, if
+    several did), and new keys go to a batch named for the run.  Only batches
+    with changes are rewritten.  Keys are matched with shuffle joins.  A merge
+    that stopped can be repeated.
     """
     wh = ws.warehouse
+    _refuse_unrecorded(ws, target_table)
+    counts = current.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    checked = counts.agg(F.sum("n").alias("rows"), F.count_if((F.col("n") > 1) | F.col(key).isNull()).alias("bad")).first()
+    if checked["bad"]:
+        raise ValueError(f"{checked['bad']} values of {key} are repeated or NULL")
+    own = f"merge-{run_id}"
+    columns = [*(f.name for f in wh.columns(target_table).fields), BATCH_COLUMN]
     target = wh.read(target_table, with_batch=True)
-    keys = current.select(key).distinct()
-    touched = [
-        r[BATCH_COLUMN]
-        for r in target.join(keys, key, "left_semi").select(BATCH_COLUMN).distinct().collect()
-    ]
-    columns = [f.name for f in wh.columns(target_table).fields]
-    if touched:
-        kept = target.where(F.col(BATCH_COLUMN).isin(*touched)).join(keys, key, "left_anti").select(*columns)
-    else:
-        kept = None
-    merged = current.select(*columns) if kept is None else kept.unionByName(current.select(*columns))
-    stage = f"{ws.root}/merge-{target_table}-{dt.datetime.now():%Y%m%d%H%M%S%f}"
-    merged.write.mode("errorifexists").parquet(stage)
-    staged = ws.warehouse.spark.read.schema(wh.columns(target_table)).parquet(stage)
-    name = sorted(touched)[0] if touched else "merge"
-    count = wh.write_batch(target_table, staged, name)
-    empty = staged.limit(0)
-    for other in sorted(touched)[1:]:
-        wh.write_batch(target_table, empty, other)
-    return count
+    keys = current.select(key)
+    homes = target.join(keys, key, "left_semi").groupBy(key).agg(F.min(BATCH_COLUMN).alias("home"))
+    stays = F.col("home").isNull() | (F.col("home") == F.col(BATCH_COLUMN))
+    held = (
+        target.select(key, BATCH_COLUMN)
+        .join(homes, key, "left")
+        .groupBy(BATCH_COLUMN)
+        .agg(F.count("home").alias("changed"), F.count_if(stays).alias("staying"))
+        .collect()
+    )
+    touched = [r[BATCH_COLUMN] for r in held if r["changed"] or r[BATCH_COLUMN] == own]
+    kept = target.where(F.col(BATCH_COLUMN).isin(touched)).join(keys, key, "left_anti")
+    placed = current.join(homes, key, "left").withColumn(BATCH_COLUMN, F.coalesce("home", F.lit(own)))
+    wh.rewrite_batches(target_table, kept.select(*columns).unionByName(placed.select(*columns)))
+    for r in held:
+        if not r["staying"]:  # all its rows were repeats of keys in earlier batches
+            wh.write_batch(target_table, wh.spark.createDataFrame([], wh.columns(target_table)), r[BATCH_COLUMN])
+    rows = int(checked["rows"] or 0)
+    _record(ws, source_table, target_table, MODE_MERGE, rows, run_id, run_date)
+    return rows

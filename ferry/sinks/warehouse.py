@@ -173,6 +173,43 @@ class Warehouse:
         )
         return int(obs.get.get("rows", 0))
 
+    def rewrite_batches(self, table: str, df: DataFrame) -> None:
+        """Replace every batch that ``df``, which has the batch column too, holds rows of.
+
+        ``df`` may read the table itself.  Its files are written in full before
+        they take the place of the old ones, so a job that fails changes nothing.
+        """
+        columns = [*(f.name for f in self.columns(table).fields), BATCH_COLUMN]
+        mode = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(mode)
+        # Spark lets an insert read its own target only in this mode, and takes it from the session alone.
+        self.spark.conf.set(mode, "dynamic")
+        try:
+            rows = df.select([F.col(_q(c)) for c in columns]).hint("rebalance", BATCH_COLUMN)
+            rows.write.mode("overwrite").insertInto(self.qualified(table))
+        finally:
+            self.spark.conf.set(mode, before)
+
+    def adopt_columns(self, table: str, schema: T.StructType) -> list[str]:
+        """Add the columns of ``schema`` that the target lacks; returns their names.
+
+        Rows loaded before have NULL there.  If any other column differs,
+        ``SchemaMismatch`` is raised and nothing changes.  Text targets are
+        refused, since their fields are told apart by position.
+        """
+        target = self.columns(table)
+        new = [f for f in schema.fields if f.name not in target.names]
+        diffs = schema_differences(T.StructType([*target.fields, *new]), schema)
+        if diffs:
+            raise SchemaMismatch("; ".join(diffs))
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}")
+        if new and details.where("col_name = 'Provider'").first()["data_type"].lower() != "parquet":
+            raise SchemaMismatch(f"text target {table} cannot take new columns")
+        if new:
+            added = ", ".join(f"{_q(f.name)} {f.dataType.simpleString()}" for f in new)
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS ({added})")
+        return [f.name for f in new]
+
     def read(self, table: str, with_batch: bool = False) -> DataFrame:
         df = self.spark.table(self.qualified(table))
         return df if with_batch else df.drop(BATCH_COLUMN)

@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 from ferry.operators.ledger import run_alerts
 from ferry.plans.sync import Sync, SyncOptions, TargetCollision
 from ferry.sinks.ledger import Ledger
-from ferry.sinks.warehouse import Warehouse
+from ferry.sinks.warehouse import SchemaMismatch, Warehouse
 from ferry.sources.parquet import ParquetSource
 
 SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("ctime", T.TimestampNTZType())])
@@ -159,3 +159,17 @@ def test_manifest_file_and_alerts(spark, shop):
     done = make_sync(spark, src, root).sync_manifest(f"{root}/daily.table", "2024-01-05")
     assert [(r["source_table"], r["status"]) for r in done.collect()] == [("t_a", "loaded"), ("t_gone", "source_error"), ("t_nowhere", "missing_source")]
     assert {r["source_table"] for r in run_alerts(done).collect()} == {"t_gone", "t_nowhere"}
+
+
+def test_adopted_columns_are_null_in_earlier_rows(spark, shop):
+    rows, src, root = shop
+    sync = make_sync(spark, src, root)
+    sync.sync_table("t_a", "2024-01-05")
+    wider = T.StructType([SCHEMA[0], T.StructField("flag", T.BooleanType()), SCHEMA[1]])
+    assert sync.warehouse.adopt_columns("ods_a", wider) == ["flag"]
+    assert sync.warehouse.adopt_columns("ods_a", wider) == []
+    got = sync.warehouse.read("ods_a").select("id", "ctime", "flag").collect()
+    assert sorted((r["id"], r["ctime"]) for r in got) == before(rows, 5) and {r["flag"] for r in got} == {None}
+    with pytest.raises(SchemaMismatch):  # id is gone
+        sync.warehouse.adopt_columns("ods_a", T.StructType([*wider[1:], T.StructField("more", T.LongType())]))
+    assert sync.warehouse.columns("ods_a").names == ["id", "ctime", "flag"]
