@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ferry.jobs.common import days, manifest, run_id, source, table, workspace
 from ferry.operators import windows as W
+from ferry.operators.text_safety import split_text_safe
 from ferry.plans.sync import SyncOptions
-from ferry.sinks.delimited import read_delimited, run_stamp, write_delimited
+from ferry.sinks.delimited import plain_lines, read_delimited, run_stamp, write_delimited
 
 REPORT_COLUMNS = ["run_date", "source_table", "target_table", "mode", "status", "first_day", "last_day", "rows_loaded"]
 
@@ -182,3 +183,17 @@ def write_delimited_orders(spark: SparkSession, folder: str) -> DataFrame:
     orders = table(spark, folder, "t_trade_order")
     path = write_delimited(orders, f"{ws.root}/stage", run_stamp(), "t_trade_order")
     return read_delimited(spark, path, orders.schema)
+
+
+def export_warehouse_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders' history as plain text files for the old warehouse, read back line by line.
+
+    Rows that such text cannot hold are written to a quarantine with the reason.
+    """
+    ws = workspace(spark, folder, "text-export")
+    safe, unsafe = split_text_safe(W.initial_load(table(spark, folder, "t_trade_order"), "2024-01-16"))
+    unsafe.write.mode("errorifexists").parquet(f"{ws.root}/quarantine")
+    path = f"{ws.root}/export/t_trade_order"
+    plain_lines(safe).write.mode("errorifexists").text(path)
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(F.substring_index("value", "\u0001", 1).cast("bigint").alias("order_id"), F.col("value").alias("line"))

@@ -54,6 +54,7 @@ from ferry.schemas import (
     STATUS_MISSING_SOURCE,
     STATUS_SOURCE_ERROR,
 )
+from ferry.session import shared_dir
 from ferry.sinks.ledger import Ledger
 from ferry.sinks.warehouse import INITIAL_BATCH, SchemaMismatch, Warehouse
 from ferry.sources.base import Source, SourceReadError, SourceUnavailable, clean_error
@@ -235,11 +236,12 @@ class Sync:
                 return _row(run_id, run_date, plan, STATUS_CREATE_FAILED, error=clean_error(exc))
         try:
             if opts.fmt == "text":
-                source_rows = rows
+                # Both outputs come from one read, as a live source may change between two.
+                shared_dir(self.spark)
+                source_rows = rows.checkpoint()
                 rows, unsafe = observe_unsafe(source_rows)
             count = self.warehouse.write_batch(plan.target_table, rows, batch_name(plan))
             if opts.fmt == "text" and unsafe.get.get("diverted", 0):
-                # Only a load that met unsafe values reads its window a second time.
                 folder = opts.divert_folder or f"{self.warehouse.root}/_diverted"
                 _, diverted = split_text_safe(source_rows)
                 diverted.write.mode("errorifexists").parquet(

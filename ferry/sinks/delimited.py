@@ -93,3 +93,21 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> Data
     for k, v in DELIMITED_OPTIONS.items():
         reader = reader.option(k, v)
     return _unescape_strings(reader.csv(path))
+
+
+def plain_lines(df: DataFrame) -> DataFrame:
+    """Each row as one ``line``: its values joined by ``\\x01`` with no quoting or escaping, NULL as ``\\N``.
+
+    Times have six fraction digits.  Text is kept as it is, so rows with values
+    that break such a line must be set aside first (``split_text_safe``).
+    """
+    bad = [f.name for f in df.schema.fields if isinstance(f.dataType, _UNSUPPORTED)]
+    if bad:
+        raise TypeError(f"delimited text cannot hold columns {', '.join(bad)}")
+    values = []
+    for f in df.schema.fields:
+        value = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+            value = F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        values.append(F.coalesce(value.cast("string"), F.lit(NULL_MARKER)))
+    return df.select(F.concat_ws(DELIMITED_OPTIONS["sep"], *values).alias("line"))

@@ -1,30 +1,31 @@
 """The old loader's state files, written as plain files in one folder.
 
-The old loader reads ``<table>.hive`` and ``<table>.date`` from a folder on
-its own machine, so these files are written by the Spark driver: there are at
-most two per table, a few bytes each, streamed from the result one partition
-at a time.
+The old loader reads ``<table>.hive`` and ``<table>.date``: at most two files
+per table, a few bytes each.  The Spark driver writes them, one partition of the
+result at a time, to whichever file system the folder names.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def write_state_files(files: DataFrame, folder: str) -> int:
     """Write each ``(file_name, content)`` row as ``folder/file_name``; returns the count."""
-    local = folder.removeprefix("file:")
-    os.makedirs(local, exist_ok=True)
+    sc = files.sparkSession.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path
+    file_system = path(folder).getFileSystem(sc._jsc.hadoopConfiguration())
     n = 0
     for row in files.select("file_name", "content").toLocalIterator():
         name = row["file_name"]
         if "/" in name or name in ("", ".", ".."):
             raise ValueError(f"not a plain file name: {name!r}")
-        with open(os.path.join(local, name), "w", encoding="utf-8", newline="") as fh:
-            fh.write(row["content"])
+        out = file_system.create(path(path(folder), name), True)
+        try:
+            out.write(bytearray(row["content"], "utf-8"))
+        finally:
+            out.close()
         n += 1
     return n
 
