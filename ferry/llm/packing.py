@@ -31,6 +31,8 @@ CAPACITY = 2048
 WASTE = 1 / 32
 # Texts are tokenised in slices of about this many characters.
 SLICE = 1 << 20
+# A task hands pieces on once it holds about this many tokens.
+HELD = 1 << 20
 # A worker process remembers the ids of this many different words.
 REMEMBERED = 1 << 20
 # How the vocabulary marks the last token of a word, and marks that are split from the word before them.
@@ -120,8 +122,9 @@ def _cutter(tokenizer_path: str, end_id: int, capacity: int, with_ids: bool):
         tokenizer, task = _tokenizer(tokenizer_path), TaskContext.get().partitionId()
         counted = np.zeros(capacity + 1, np.int64)
         end = np.array([end_id], "<u4").tobytes()
+        names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "share", "task", "nth", "ids"]
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = (tokenizer.ids(text) if isinstance(text, str) else b"") + end
                 start = 0
@@ -132,8 +135,12 @@ def _cutter(tokenizer_path: str, end_id: int, capacity: int, with_ids: bool):
                     rows.append((doc_id, start, length, zlib.crc32(piece), len(ids) // 4, share, task, counted[share], values))
                     counted[share] += 1
                     start += length
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "share", "task", "nth", "ids"]
-            yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+                held += start
+                if held > HELD:
+                    yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+                    rows, held = [], 0
+            if rows:
+                yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
     return read
 
