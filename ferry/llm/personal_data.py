@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import re
 from functools import cache
+from itertools import product
 
 import ahocorasick
 import pandas as pd
@@ -39,7 +40,7 @@ _IP = re.compile(r"([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]++")
 _URL = re.compile(r"://[^\s<>\"']++")
-_ACCOUNT = re.compile(r"(?:[ \t]*+(?:number|no\.?|nr\.?|[:=#]))*+[ \t]*+([A-Za-z0-9](?:[ -]?[A-Za-z0-9])*+)")
+_ACCOUNT = re.compile(r"(?:[ \t]*+(?:number|no\.?|nr\.?|(?i:number|no|nr)(?![A-Za-z0-9])\.?|[:=#]))*+[ \t]*+([A-Za-z0-9](?:[ -]?[A-Za-z0-9])*+)")
 _DIGIT = re.compile("[0-9]")
 _DIGITS = frozenset("0123456789")
 
@@ -50,8 +51,8 @@ def _anchors() -> ahocorasick.Automaton:
     for anchor in ("@", "+", "://", *"0123456789"):
         found.add_word(anchor, (anchor, len(anchor)))
     for cue in CUES:
-        for form in {cue, cue.title(), cue.upper()}:
-            found.add_word(form, ("cue", len(form)))
+        for words in product(*({word, word.title(), word.upper()} for word in cue.split())):
+            found.add_word(" ".join(words), ("cue", len(cue)))
     found.make_automaton()
     return found
 

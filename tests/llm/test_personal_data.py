@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -40,6 +41,14 @@ def test_base_kinds_equal_patterns(text):
     assert [span for span in personal_spans(text) if span[0] in BASE_KINDS] == expected(text)
 
 
+@pytest.mark.parametrize(
+    "before", ["Account Number: ", "Account No. ", "ACCOUNT NO ", "Passport No: ", "Konto Nr. ", "Tax ID: ", "tax ID ", "Customer ID ", "Member ID #", "Member Id ", "IBAN "]
+)
+@pytest.mark.parametrize("value", ["12345678", "X1234567", "NO9386011117947"])
+def test_accounts_in_common_spellings(before, value):
+    assert ("account", len(before), len(before + value)) in personal_spans(before + value)
+
+
 def test_long_texts_take_linear_time():
     for text in ("1" * 300_000, "1." * 200_000, "a" * 300_000 + "@", "@" * 200_000, "+1" + " " * 300_000, "a@" * 100_000, "- 1" * 100_000):
         personal_spans(text)
