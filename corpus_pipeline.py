@@ -40,8 +40,11 @@ def hide_personal_data(spark: SparkSession, documents: DataFrame, folder: str) -
 
 
 def mix(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Every document once, and those of small sources again as far as the mixture reads them."""
-    return mix_sources(documents).select(documents.columns)
+    """Every document once, and those of small sources again as far as the mixture reads them.
+
+    Rows are in the mixture's order, so that the readings of a document lie apart.
+    """
+    return mix_sources(documents).orderBy("mix_order").select(documents.columns)
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from corpus_pipeline import mix
 from ferry.llm import mixing
 from ferry.llm.mixing import mix_sources, source_weights
 
@@ -33,3 +34,13 @@ def test_every_document_stays_and_budgets_are_met(spark, monkeypatch):
     assert 1 < tokens[None] / first[None] < 2.5
     assert mix_sources(df.limit(0)).collect() == []
     assert mix_sources(spark.createDataFrame([(None, None, None)], df.drop("key").schema)).count() == 1
+
+
+def test_readings_of_a_document_lie_apart(spark):
+    rows = [(i, f"text {i}", "small" if i % 4 == 0 else "big") for i in range(2000)]
+    got = [r.doc_id for r in mix(spark, spark.createDataFrame(rows, "doc_id int, text string, source string"), "").collect()]
+    places = {}
+    for place, doc_id in enumerate(got):
+        places.setdefault(doc_id, []).append(place)
+    apart = [b - a for a, b in (own for own in places.values() if len(own) == 2)]
+    assert len(apart) > 200 and min(apart) > len(got) / 4
