@@ -40,16 +40,16 @@ def secret_candidates(documents: DataFrame, id_column: str = "doc_id", text_colu
     at = F.expr(f"filter(sequence(0, size(words) - 1), i -> length(words[i]) >= {SHORTEST} and words[i] rlike '[0-9]')")
     found = words.withColumn("word_no", F.explode(at)).select(
         "doc_id", "path", "word_no", F.expr("words[word_no]").alias("word"),
-        F.expr("concat_ws(' ', get(words, word_no - 2), get(words, word_no - 1))").alias("left"), F.expr("get(words, word_no + 1)").alias("after"),
+        F.expr("concat_ws(' ', get(words, word_no - 2), get(words, word_no - 1))").alias("left"),
     )
     value = F.regexp_extract("word", _VALUE, 1)
     found = found.withColumn("value", value).where(F.length("value") >= SHORTEST)
     before = F.concat_ws(" ", "left", F.expr("substring(word, 1, instr(word, value) - 1)"))
     found = saved(found.withColumn("before", before), "candidates")
 
-    near = found.select(F.explode(F.array(F.expr("substring_index(left, ' ', -1)"), "after")).alias("word"))
-    near = near.select(F.lower(F.regexp_replace("word", r"[^\p{L}]+$", "")).alias("word")).where(F.col("word").rlike(r"^\p{L}{3,}$"))
-    dictionary = near.groupBy("word").count().where(F.col("count") >= DICTIONARY_USES).select("word")
+    words = texts.select(F.explode(F.split("text", r"\s+")).alias("word"))
+    words = words.select(F.lower(F.regexp_replace("word", r"[^\p{L}]+$", "")).alias("word")).where(F.col("word").rlike(r"^\p{L}{3,}$"))
+    dictionary = words.groupBy("word").count().where(F.col("count") >= DICTIONARY_USES).select("word")
     runs = found.select("value", F.explode(F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{3,}"), F.lit(0))).alias("word"))
     cover = runs.distinct().join(dictionary, "word").groupBy("value").agg(F.sum(F.length("word")).alias("known"))
 

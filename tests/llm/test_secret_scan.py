@@ -35,3 +35,9 @@ def test_odd_rows(spark):
     assert fit_forest(found.withColumn("is_secret", F.lit(True))) is None
     assert {r.score for r in score_secrets(found, None).collect()} == {1.0}
     assert secret_candidates(df.limit(0)).collect() == []
+
+
+def test_dictionary_counts_all_words(spark):
+    rows = [(0, "see release-branch-12 now", None)] + [(i, "a release of this branch follows", None) for i in range(1, 4)]
+    found = secret_candidates(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()
+    assert [(r.value, r.covered) for r in found] == [("release-branch-12", 13 / 17)]
