@@ -1,6 +1,8 @@
 """Secrets in texts: candidates by shape, false positives removed by a random forest.
 
-A candidate is a word of at least 12 characters with a digit.  The forest learns
+A candidate is a value of at least 12 characters in a word with a digit, or any
+value assigned to the name of a credential.  A word may hold several, as JSON and
+query strings do.  The forest learns
 from labelled findings and sees a candidate's length and character mix, how often
 its characters change kind, how much of it dictionary words cover, the path of its
 document and the words before it.  All of it are column expressions and Spark's
@@ -24,7 +26,13 @@ TRAINING_ROWS = 100_000
 # Times a letter-only neighbour word must occur to count as a dictionary word.
 DICTIONARY_USES = 3
 
-_VALUE = r"""([^\s"'`=<>(){}\[\],;]{12,}?)["'`>)}\],.;:!?]*$"""
+_NAME = r"(?i:key|token|secret|pass|pwd|credential|auth)"
+_ASSIGNMENT = _NAME + r"""[\w-]{0,40}["'`\]]{0,2}\s*+(?:=>|:=|[:=])"""
+# What stands before a value that is assigned to the name of a credential.
+ASSIGNED = _ASSIGNMENT + r"""\s*+["'`(\[{]*$"""
+# Characters of a value: & and ? end it before the next name of a query string, a colon after the name of a credential.
+_PART = r"""(?:[^\s"'`=<>(){}\[\],;&?:]|[&?](?![\w.-]{1,60}=)|(?<=\w)(?<!(?i:key|token|secret|pass|password|pwd|credential|credentials|auth)):(?=[\w/]))"""
+_VALUE = rf"((?:(?!{_PART})[\s\S])*+)({_PART}++)"
 FEATURES = [
     "length", "digits", "uppers", "lowers", "symbols", "changes", "distinct", "covered", "named", "assigned", "quoted", "dotted", "try_out_path", "settings_path",
 ]
@@ -36,16 +44,30 @@ def secret_candidates(documents: DataFrame, id_column: str = "doc_id", text_colu
     Null and empty texts have none.  Rows without an id are kept, with a null id.
     """
     texts = documents.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(path_column).cast("string"), F.lit("")).alias("path"), F.col(text_column).alias("text"))
-    words = texts.where(F.col("text").rlike("[0-9]")).select("doc_id", "path", F.split("text", r"\s+").alias("words"))
-    at = F.expr(f"filter(sequence(0, size(words) - 1), i -> length(words[i]) >= {SHORTEST} and words[i] rlike '[0-9]')")
+    names = F.col("text").rlike(_ASSIGNMENT)
+    words = texts.where(F.col("text").rlike("[0-9]") | names).select("doc_id", "path", F.split("text", r"\s+").alias("words"), names.alias("names"))
+
+    def may_hold(i):
+        word = F.get("words", i)
+        near = F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1), word)
+        return ((F.length(word) >= SHORTEST) & word.rlike("[0-9]")) | (F.col("names") & near.rlike(_ASSIGNMENT))
+
+    at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), may_hold)
     found = words.withColumn("word_no", F.explode(at)).select(
         "doc_id", "path", "word_no", F.expr("words[word_no]").alias("word"),
         F.expr("concat_ws(' ', get(words, word_no - 2), get(words, word_no - 1))").alias("left"),
     )
-    value = F.regexp_extract("word", _VALUE, 1)
-    found = found.withColumn("value", value).where(F.length("value") >= SHORTEST)
-    before = F.concat_ws(" ", "left", F.expr("substring(word, 1, instr(word, value) - 1)"))
-    found = saved(found.withColumn("before", before), "candidates")
+    found = found.withColumns({name: F.regexp_extract_all("word", F.lit(_VALUE), F.lit(n)) for n, name in ((1, "gaps"), (2, "values"))})
+
+    def with_context(value, i):
+        """A value and what stands before it, from the second value before it on."""
+        earlier = [F.coalesce(F.get(name, i - n), F.lit("")) for n in (2, 1) for name in ("gaps", "values")]
+        left = F.when(i < 2, F.concat("left", F.lit(" "))).otherwise("")
+        return F.struct(F.regexp_replace(value, "[.:!?]+$", "").alias("value"), F.concat(left, *earlier, F.get("gaps", i)).alias("before"))
+
+    found = found.select("doc_id", "path", "word_no", F.col("word").rlike("[0-9]").alias("digit"), F.inline(F.transform("values", with_context)))
+    long = (F.length("value") >= SHORTEST) & F.col("digit")
+    found = saved(found.where(long | ((F.length("value") > 0) & F.col("before").rlike(ASSIGNED))).drop("digit"), "candidates")
 
     words = texts.select(F.explode(F.split("text", r"\s+")).alias("word"))
     words = words.select(F.lower(F.regexp_replace("word", r"[^\p{L}]+$", "")).alias("word")).where(F.col("word").rlike(r"^\p{L}{3,}$"))

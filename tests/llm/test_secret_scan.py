@@ -37,6 +37,18 @@ def test_odd_rows(spark):
     assert secret_candidates(df.limit(0)).collect() == []
 
 
+def test_every_value_of_a_word(spark):
+    texts = {
+        '{"key":"abcdef123456789","n":1}': "abcdef123456789", "token=abcdef1234567890;user=1": "abcdef1234567890",
+        "see https://example.org/a?token=abcdef0123456789&state=1": "abcdef0123456789", 'token = "abcdef0123456789"###': "abcdef0123456789",
+        "password: hunter2": "hunter2", "the API_KEY='onlyletters' here": "onlyletters", "secret:swordfish": "swordfish",
+    }
+    df = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], "doc_id int, text string, source string")
+    found = {(r.doc_id, r.value): r for r in secret_candidates(df).collect()}
+    for i, value in enumerate(texts.values()):
+        assert found[i, value].named == found[i, value].assigned == 1
+
+
 def test_dictionary_counts_all_words(spark):
     rows = [(0, "see release-branch-12 now", None)] + [(i, "a release of this branch follows", None) for i in range(1, 4)]
     found = secret_candidates(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()
