@@ -12,6 +12,7 @@ from ferry.llm.packing import pack
 from ferry.llm.personal_data import BASE_KINDS, find_personal_data
 from ferry.llm.quality import fit_classifier, score_quality
 from ferry.llm.repeated_passages import repeated_passages
+from ferry.llm.shared_words import without_shared_words
 from ferry.llm.vector_search import nearest
 
 # Documents below this probability of being good are rejected.
@@ -82,3 +83,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every run of 50 words or more, by document, that occurs elsewhere too."""
     return repeated_passages(table(spark, folder, "documents"))
+
+
+def unshared_document_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the runs of 13 words that an earlier one has too."""
+    left = without_shared_words(table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("row.doc_id", "remaining.n_words", "remaining.n_removed", F.sha2("remaining.kept", 256).alias("kept_sha256"))
