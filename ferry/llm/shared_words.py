@@ -6,8 +6,9 @@ have equal anchors.  Documents are joined on their anchors, and from each anchor
 match is extended to both sides, one word at a time, as far as ``length`` words can
 still hold the anchor.  Extended matches that touch make one maximal repeat.
 
-An anchor common to many documents costs one entry for each batch of documents that
-has it: within a batch, all but the first document already know an earlier one.
+Documents that are read together are compared first, and only the earliest of them
+with a run has to ask for it elsewhere.  So a passage that a large part of all documents
+shares costs one entry for every thousand or so of them.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ LENGTH = 13
 GRAM = 8
 # Runs of words that one group compares on average.
 GROUP_RUNS = 1 << 20
+# Runs of the documents that are compared while they are read.
+TOGETHER = 1 << 20
 
 # Capitals become bytes that never start a character, so words that differ in case have different hashes.
 _CAPITALS = bytes(byte + 63 if 65 <= byte <= 90 else byte for byte in range(256))
@@ -63,34 +66,36 @@ def _deal(parts: np.ndarray, **columns) -> dict[int, dict]:
     return {int(key): {name: values[i] for name, values in split.items()} for i, key in enumerate(keys)}
 
 
+def _dealt(ids, starts, sizes, anchors, runs, length: int, groups: int) -> pd.DataFrame:
+    """Anchors with the runs around them by the anchor's hash, or what is known already by document."""
+    known = np.logical_and.reduceat(_earlier(runs, np.repeat(ids, sizes)), np.cumsum(sizes) - sizes)
+    sent = ~known
+    part = (mix(anchors[sent]) % np.uint64(groups)).astype(np.int64)
+    dealt = _deal(part, ids=ids[sent], starts=starts[sent].astype(np.int32), sizes=sizes[sent].astype(np.int8))
+    for key, own in _deal(np.repeat(part, sizes[sent]), runs=runs[np.repeat(sent, sizes)].astype(np.int64)).items():
+        dealt[key] |= own
+    home = (mix(ids[known].astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
+    ends = (starts + sizes - 1 + length)[known]
+    for key, own in _deal(home, known_ids=ids[known], known_starts=starts[known].astype(np.int32), known_ends=ends.astype(np.int32)).items():
+        dealt[key] = dealt.get(key, {}) | own
+    names = [column.split()[0] for column in _DEALT.split(", ")]
+    return pd.DataFrame([[key, *map(own.get, names[1:])] for key, own in dealt.items()], columns=names)
+
+
 def _reader(length: int, groups: int):
     def read(batches):
         for batch in batches:
-            ids, starts, sizes, anchors, runs = [], [], [], [], []
-            for doc_id, raw in zip(batch["doc_id"], word_hashes(_cased(text) for text in batch["text"])):
-                own, first, anchor = _anchored(raw, length)
-                ids.append(np.full(len(first), doc_id, np.int64))
-                starts.append(first)
-                sizes.append(np.diff(first, append=len(own)))
-                anchors.append(anchor)
-                runs.append(own)
-            if not sum(map(len, ids)):
-                continue
-            ids, starts, sizes, anchors, runs = map(np.concatenate, (ids, starts, sizes, anchors, runs))
-            begins = np.cumsum(sizes) - sizes
-            known = np.logical_and.reduceat(_earlier(runs, np.repeat(ids, sizes)), begins)
-            part = (mix(anchors) % np.uint64(groups)).astype(np.int64)
-            sent = ~known
-            dealt = _deal(part[sent], ids=ids[sent], starts=starts[sent].astype(np.int32), sizes=sizes[sent].astype(np.int8))
-            of_run = np.repeat(part, sizes)[np.repeat(sent, sizes)]
-            for key, own in _deal(of_run, runs=runs[np.repeat(sent, sizes)].astype(np.int64)).items():
-                dealt[key] |= own
-            home = (mix(ids[known].astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
-            ends = (starts + sizes - 1 + length).astype(np.int32)
-            for key, own in _deal(home, known_ids=ids[known], known_starts=starts[known].astype(np.int32), known_ends=ends[known]).items():
-                dealt[key] = dealt.get(key, {}) | own
-            names = [column.split()[0] for column in _DEALT.split(", ")]
-            yield pd.DataFrame([[key, *map(own.get, names[1:])] for key, own in dealt.items()], columns=names)
+            held, size = [], 0
+            for doc_id, words in zip(batch["doc_id"], word_hashes(_cased(text) for text in batch["text"])):
+                runs, starts, anchors = _anchored(words, length)
+                if len(runs):
+                    held.append((np.full(len(starts), doc_id, np.int64), starts, np.diff(starts, append=len(runs)), anchors, runs))
+                    size += len(runs)
+                if size >= TOGETHER:
+                    yield _dealt(*map(np.concatenate, zip(*held)), length, groups)
+                    held, size = [], 0
+            if held:
+                yield _dealt(*map(np.concatenate, zip(*held)), length, groups)
 
     return read
 
