@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def mysql_to_spark_type(column_type: Column | str) -> Column:
@@ -56,3 +57,22 @@ def mysql_to_spark_type(column_type: Column | str) -> Column:
         .when(base == "year", F.lit("DATE"))
         .when(base == "time", F.lit("TIMESTAMP"))
     )
+
+
+# Digits of each whole-number type, narrow to wide.
+_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
+
+
+def holds_every_value(wide: T.DataType, narrow: T.DataType) -> bool:
+    """Whether each value of ``narrow`` has the same value in ``wide``, so that a column may grow into it."""
+    if wide == narrow:
+        return True
+    if type(narrow) in _DIGITS:
+        if type(wide) in _DIGITS:
+            return _DIGITS[type(wide)] > _DIGITS[type(narrow)]
+        if isinstance(wide, T.DecimalType):
+            return wide.precision - wide.scale >= _DIGITS[type(narrow)]
+        return isinstance(wide, T.DoubleType) and not isinstance(narrow, T.LongType)
+    if isinstance(narrow, T.DecimalType) and isinstance(wide, T.DecimalType):
+        return wide.scale >= narrow.scale and wide.precision - wide.scale >= narrow.precision - narrow.scale
+    return isinstance(narrow, T.FloatType) and isinstance(wide, T.DoubleType)

@@ -53,6 +53,8 @@ def workspace(
     root = new_run_dir(spark, label)
     wh = Warehouse(spark, f"{root}/warehouse")
     ledger = Ledger(spark, f"{root}/ledger")
+    options = options or SyncOptions()
+    options.alert_folder = options.alert_folder or f"{root}/alerts"
     sync = Sync(spark, src or source(spark, folder), wh, ledger, options)
     return Workspace(root, wh, ledger, sync)
 

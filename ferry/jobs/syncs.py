@@ -149,7 +149,7 @@ def guard_existing_target(spark: SparkSession, folder: str) -> DataFrame:
 def load_text_target(spark: SparkSession, folder: str) -> DataFrame:
     """History of the orders loaded into a delimited text target; unsafe rows diverted."""
     ws = workspace(spark, folder, "text-target")
-    ws.sync.options = SyncOptions(fmt="text", divert_folder=f"{ws.root}/diverted")
+    ws.sync.options.fmt, ws.sync.options.divert_folder = "text", f"{ws.root}/diverted"
     ws.sync.sync_table("t_trade_order", "2024-01-16", run_id("2024-01-16"))
     return ws.warehouse.read("ods_trade_order")
 

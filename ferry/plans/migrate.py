@@ -14,13 +14,15 @@ same target.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferry.functions.time import DateLike, as_date
+from ferry.functions.time import DateLike, as_date, day_start
+from ferry.operators.ledger import load_watermarks
 from ferry.schemas import MODE_INCREMENTAL, MODE_INITIAL, STATUS_LOADED
 from ferry.sinks.warehouse import BATCH_COLUMN, INITIAL_BATCH
 
@@ -111,26 +113,35 @@ def _refuse_unrecorded(ws, target_table: str) -> None:
 def merge_by_key(
     ws, source_table: str, target_table: str, current: DataFrame, key: str, run_id: str, run_date: DateLike
 ) -> int:
-    """Upsert ``current`` into the target by ``key`` and record it; returns the number of its rows.
+    """Upsert ``current`` into the target by ``key`` and record it; returns the number of rows merged.
 
     ``current`` holds each key once and none is NULL, else ``ValueError`` is
     raised.  A row stays in the batch that held its key (the first by name, if
     several did), and new keys go to a batch named for the run.  Only batches
     with changes are rewritten.  Keys are matched with shuffle joins.  A merge
     that stopped can be repeated.
+
+    Rows of days that the daily loads have not reached are left to the next load,
+    which would insert them again; an older copy of such a key goes.  The ledger
+    row tells how many there were.
     """
     wh = ws.warehouse
     _refuse_unrecorded(ws, target_table)
+    reached = load_watermarks(ws.ledger.read()).where(F.col("source_table") == source_table).first()
+    time_col, later = ws.sync.options.time_col, F.lit(False)
+    if reached and reached["watermark"] and time_col in current.columns:
+        next_day = reached["watermark"] + dt.timedelta(days=1)
+        later = F.coalesce(F.col(time_col) >= day_start(next_day, current.schema[time_col].dataType), F.lit(False))
     counts = current.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    checked = counts.agg(F.sum("n").alias("rows"), F.count_if((F.col("n") > 1) | F.col(key).isNull()).alias("bad")).first()
+    checked = counts.agg(F.count_if((F.col("n") > 1) | F.col(key).isNull()).alias("bad")).first()
     if checked["bad"]:
         raise ValueError(f"{checked['bad']} values of {key} are repeated or NULL")
     own = f"merge-{run_id}"
     columns = [*(f.name for f in wh.columns(target_table).fields), BATCH_COLUMN]
     target = wh.read(target_table, with_batch=True)
-    keys = current.select(key)
-    homes = target.join(keys, key, "left_semi").groupBy(key).agg(F.min(BATCH_COLUMN).alias("home"))
-    stays = F.col("home").isNull() | (F.col("home") == F.col(BATCH_COLUMN))
+    keys = current.select(key, later.alias("_later"))
+    homes = target.join(keys, key).groupBy(key).agg(F.min(BATCH_COLUMN).alias("home"), F.first("_later").alias("_later"))
+    stays = F.col("home").isNull() | ((F.col("home") == F.col(BATCH_COLUMN)) & ~F.col("_later"))
     held = (
         target.select(key, BATCH_COLUMN)
         .join(homes, key, "left")
@@ -140,11 +151,12 @@ def merge_by_key(
     )
     touched = [r[BATCH_COLUMN] for r in held if r["changed"] or r[BATCH_COLUMN] == own]
     kept = target.where(F.col(BATCH_COLUMN).isin(touched)).join(keys, key, "left_anti")
-    placed = current.join(homes, key, "left").withColumn(BATCH_COLUMN, F.coalesce("home", F.lit(own)))
+    placed = current.where(~later).join(homes.drop("_later"), key, "left").withColumn(BATCH_COLUMN, F.coalesce("home", F.lit(own)))
     wh.rewrite_batches(target_table, kept.select(*columns).unionByName(placed.select(*columns)))
     for r in held:
-        if not r["staying"]:  # all its rows were repeats of keys in earlier batches
+        if not r["staying"]:  # its rows repeated keys of earlier batches, or wait for the next load
             wh.write_batch(target_table, wh.spark.createDataFrame([], wh.columns(target_table)), r[BATCH_COLUMN])
-    rows = int(checked["rows"] or 0)
-    _record(ws, source_table, target_table, MODE_MERGE, rows, run_id, run_date)
+    left, rows = current.agg(F.count_if(later), F.count_if(~later)).first()
+    note = f"{left} rows dated {next_day} or later are left to the next load" if left else None
+    _record(ws, source_table, target_table, MODE_MERGE, rows, run_id, run_date, error=note)
     return rows

@@ -38,7 +38,7 @@ from ferry.functions.time import (
     legacy_day_window,
     legacy_history_window,
 )
-from ferry.operators.ledger import due_loads, load_watermarks
+from ferry.operators.ledger import due_loads, load_watermarks, run_alerts
 from ferry.operators.manifests import manifest_names, read_manifest_files
 from ferry.operators.text_safety import observe_unsafe, split_text_safe
 from ferry.schemas import (
@@ -54,7 +54,7 @@ from ferry.schemas import (
     STATUS_MISSING_SOURCE,
     STATUS_SOURCE_ERROR,
 )
-from ferry.session import shared_dir
+from ferry.session import read_or_empty, shared_dir
 from ferry.sinks.ledger import Ledger
 from ferry.sinks.warehouse import INITIAL_BATCH, SchemaMismatch, Warehouse
 from ferry.sources.base import Source, SourceReadError, SourceUnavailable, clean_error
@@ -68,6 +68,12 @@ class SyncOptions:
     ``23:59:59`` of yesterday, then yesterday alone (``00:00:00`` to
     ``23:59:59``, both inclusive), even after missed runs.  The default is
     half-open windows from the day after the watermark, which lose no row.
+
+    ``fmt`` is how new targets are stored: ``parquet``, ``text`` (delimited, with
+    quotes where needed) or ``plain`` (delimited, never quoted, for readers that
+    know no quotes).  Rows that text can't hold go to ``divert_folder``.  With
+    ``widen_types`` a target takes on wider column types of the source.  Each run
+    writes its alerts to ``alert_folder``, if one is named.
     """
 
     time_col: str = "ctime"
@@ -79,6 +85,8 @@ class SyncOptions:
     source_prefix: str = SOURCE_PREFIX
     target_prefix: str = TARGET_PREFIX
     divert_folder: str | None = None
+    widen_types: bool = False
+    alert_folder: str | None = None
     parallel_tables: int = 4
     split_columns: dict[str, str] = field(default_factory=dict)
 
@@ -232,16 +240,18 @@ class Sync:
             # target here; its earlier batches stay where they were loaded.
             try:
                 self.warehouse.create(plan.target_table, probe.schema, opts.fmt)
-            except Exception as exc:
+            except Exception as exc:  # any catalog failure is this table's outcome
                 return _row(run_id, run_date, plan, STATUS_CREATE_FAILED, error=clean_error(exc))
         try:
-            if opts.fmt == "text":
+            if opts.widen_types:
+                self.warehouse.widen_columns(plan.target_table, probe.schema)
+            if opts.fmt != "parquet":
                 # Both outputs come from one read, as a live source may change between two.
                 shared_dir(self.spark)
                 source_rows = rows.checkpoint()
                 rows, unsafe = observe_unsafe(source_rows)
             count = self.warehouse.write_batch(plan.target_table, rows, batch_name(plan))
-            if opts.fmt == "text" and unsafe.get.get("diverted", 0):
+            if opts.fmt != "parquet" and unsafe.get.get("diverted", 0):
                 folder = opts.divert_folder or f"{self.warehouse.root}/_diverted"
                 _, diverted = split_text_safe(source_rows)
                 diverted.write.mode("errorifexists").parquet(
@@ -294,9 +304,16 @@ class Sync:
             self.record(failed)
         by_name = {**decided, **{r["source_table"]: r for r in done}}
         rows = [by_name[p.source_table] for p in plans]
-        return self.spark.createDataFrame(
-            [tuple(r[c] for c in LEDGER_COLUMNS) for r in rows], LEDGER_SCHEMA
-        )
+        result = self.spark.createDataFrame([tuple(r[c] for c in LEDGER_COLUMNS) for r in rows], LEDGER_SCHEMA)
+        if self.options.alert_folder and any(r["status"] not in (STATUS_LOADED, STATUS_ALREADY_LOADED) for r in rows):
+            run_alerts(result).coalesce(1).write.mode("append").parquet(self.options.alert_folder)
+        return result
+
+    def alerts(self) -> DataFrame:
+        """The alerts of all runs so far, for the caller to send: one per table that a run could not load."""
+        if not self.options.alert_folder:
+            raise ValueError("name an alert_folder to keep alerts")
+        return read_or_empty(self.spark, self.options.alert_folder, run_alerts(self.ledger.read()).schema)
 
     def sync_manifest(self, path: str, run_date: DateLike, run_id: str | None = None) -> DataFrame:
         """Sync every table that the manifest file at ``path`` names, one per line."""

@@ -61,3 +61,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether the file system that Spark uses for ``path`` has it."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
+def write_new_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file; ``path`` must not exist yet."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(where, False)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+
+
+def read_small_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The text of each file in ``folder`` by name; none if there is no such folder."""
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(folder)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {}
+    for status in files.listStatus(where) if files.exists(where) else ():
+        opened = files.open(status.getPath())
+        try:
+            found[status.getPath().getName()] = jvm.org.apache.commons.io.IOUtils.toString(opened, "UTF-8")
+        finally:
+            opened.close()
+    return found

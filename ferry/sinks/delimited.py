@@ -111,3 +111,13 @@ def plain_lines(df: DataFrame) -> DataFrame:
             value = F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSS")
         values.append(F.coalesce(value.cast("string"), F.lit(NULL_MARKER)))
     return df.select(F.concat_ws(DELIMITED_OPTIONS["sep"], *values).alias("line"))
+
+
+def parse_plain_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """The rows that ``plain_lines`` wrote, typed by ``schema``; other columns than ``line`` are kept."""
+    parts = F.split("line", DELIMITED_OPTIONS["sep"], -1)
+    values = [
+        F.when(F.get(parts, F.lit(i)) != NULL_MARKER, F.get(parts, F.lit(i))).cast(f.dataType).alias(f.name)
+        for i, f in enumerate(schema.fields)
+    ]
+    return lines.select(*values, *[F.col(f"`{name}`") for name in lines.columns if name != "line"])

@@ -9,25 +9,35 @@ load, else the ISO date of its first day.  That name does not change until the
 load is recorded in the ledger, so a retry on a later day with a wider window
 still replaces the same batch.
 
+What a table is made of (its columns, its format and which batches were merged)
+is also kept in small files under ``_tables``, so that a session with a new
+catalog finds every table as it was left and not as the source looks today.
+
 Tables live in one database per warehouse, located under the warehouse root,
 so several warehouses (and repeated test runs) never share table names.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferry.session import path_exists, read_or_empty
+from ferry.functions.types import holds_every_value
+from ferry.session import path_exists, read_or_empty, read_small_files, write_new_file
+from ferry.sinks.delimited import parse_plain_lines, plain_lines
 
 BATCH_COLUMN = "load_batch"
 
 # The batch of a table's history load; incremental batches are ISO dates.
 INITIAL_BATCH = "initial"
 
+# Batches that hold the rows of several others start with this.
+MERGED_PREFIX = "merged-"
+
 FIRST_LOAD_SCHEMA = "run_id string, recorded boolean"
 
 # Options of the delimited text format of warehouse tables: \x01 between
@@ -91,7 +101,30 @@ class Warehouse:
         return f"{_q(self.database)}.{_q(table)}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{_q(self.database)}.{_q(table)}")
+        """Whether the warehouse has the table, in this catalog or left by a session with another one."""
+        if self.spark.catalog.tableExists(self.qualified(table)):
+            return True
+        noted = self._noted(table)
+        if noted:
+            self._register(table, T.StructType.fromJson(noted["schema"]), noted["format"])
+        return bool(noted)
+
+    def _noted(self, table: str) -> dict:
+        """What was last noted about the table; nothing if it is unknown."""
+        files = read_small_files(self.spark, f"{self.root}/_tables/{table}")
+        for name in sorted(files, reverse=True):
+            try:
+                return {**json.loads(files[name]), "number": int(name.split(".")[0])}
+            except ValueError:  # its writer stopped halfway
+                continue
+        return {}
+
+    def _note(self, table: str, **changes) -> None:
+        noted = self._noted(table)
+        number = noted.pop("number", 0) + 1
+        while path_exists(self.spark, f"{self.root}/_tables/{table}/{number:08d}.json"):
+            number += 1
+        write_new_file(self.spark, f"{self.root}/_tables/{table}/{number:08d}.json", json.dumps(noted | changes))
 
     def location(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -107,29 +140,40 @@ class Warehouse:
             if diffs:
                 raise SchemaMismatch("; ".join(diffs))
             return False
+        if fmt not in ("parquet", "text", "plain"):
+            raise ValueError(f"unknown table format {fmt}")
+        self._note(table, format=fmt, schema=schema.jsonValue())
+        self._register(table, schema, fmt)
+        return True
+
+    def _register(self, table: str, schema: T.StructType, fmt: str) -> None:
+        """Enter the table and the batches its folder holds into the catalog."""
         cols = ", ".join(f"{_q(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-        if fmt == "parquet":
-            using = "USING parquet"
-        elif fmt == "text":
+        using = "USING parquet"
+        if fmt == "text":
             opts = ", ".join(f"{_sql_str(k)} = {_sql_str(v)}" for k, v in TEXT_TABLE_OPTIONS.items())
             using = f"USING csv OPTIONS ({opts})"
-        else:
-            raise ValueError(f"unknown table format {fmt}")
+        elif fmt == "plain":
+            cols, using = "line STRING", "USING text"
         self.spark.sql(
             f"CREATE TABLE {self.qualified(table)} ({cols}, {_q(BATCH_COLUMN)} STRING) "
             f"{using} PARTITIONED BY ({_q(BATCH_COLUMN)}) "
             f"LOCATION {_sql_str(self.location(table))}"
         )
-        # A new catalog may meet batches that earlier sessions wrote to this folder.
         if path_exists(self.spark, self.location(table)):
             self.spark.catalog.recoverPartitions(self.qualified(table))
-        return True
+            self.settle_merges(table)
 
     def columns(self, table: str) -> T.StructType:
         """The target's data columns, without the batch column."""
+        if self._is_plain(table):
+            return T.StructType.fromJson(self._noted(table)["schema"])
         schema = self.spark.table(self.qualified(table)).schema
         return T.StructType([f for f in schema.fields if f.name != BATCH_COLUMN])
 
+    def _is_plain(self, table: str) -> bool:
+        return self.spark.table(self.qualified(table)).columns == ["line", BATCH_COLUMN]
+
     def describe(self, table: str) -> DataFrame:
         """The target's data columns: ``position, column_name, data_type`` (Spark SQL names)."""
         rows = [
@@ -163,9 +207,9 @@ class Warehouse:
         if diffs:
             raise SchemaMismatch("; ".join(diffs))
         obs = Observation(f"rows_{uuid.uuid4().hex[:12]}")
-        observed = df.select([F.col(_q(f.name)) for f in target.fields]).observe(
-            obs, F.count(F.lit(1)).alias("rows")
-        )
+        rows = df.select([F.col(_q(f.name)) for f in target.fields])
+        rows = plain_lines(rows) if self._is_plain(table) else rows
+        observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
         self.spark.sql(
             f"INSERT OVERWRITE TABLE {self.qualified(table)} "
             f"PARTITION ({_q(BATCH_COLUMN)} = {_sql_str(batch)}) SELECT * FROM {{src}}",
@@ -206,12 +250,83 @@ class Warehouse:
         if new and details.where("col_name = 'Provider'").first()["data_type"].lower() != "parquet":
             raise SchemaMismatch(f"text target {table} cannot take new columns")
         if new:
+            self._note(table, schema=T.StructType([*target.fields, *new]).jsonValue())
             added = ", ".join(f"{_q(f.name)} {f.dataType.simpleString()}" for f in new)
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS ({added})")
         return [f.name for f in new]
 
+    def widen_columns(self, table: str, schema: T.StructType) -> list[str]:
+        """Give columns the wider types they have in ``schema``; returns their names.
+
+        Rows loaded before keep their values and are read with the new types.  If
+        a type would lose values, or columns differ otherwise, ``SchemaMismatch``
+        is raised and nothing changes.
+        """
+        source = {f.name: f.dataType for f in schema.fields}
+        target = self.columns(table)
+        wider = [
+            T.StructField(f.name, source[f.name]) if f.name in source and holds_every_value(source[f.name], f.dataType) else f
+            for f in target.fields
+        ]
+        diffs = schema_differences(T.StructType(wider), schema)
+        if diffs:
+            raise SchemaMismatch("; ".join(diffs))
+        changed = [new.name for old, new in zip(target.fields, wider) if old.dataType != new.dataType]
+        if changed:
+            self._note(table, schema=T.StructType(wider).jsonValue())
+            # The files stay where they are; only the catalog's entry is made anew.
+            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+            self.exists(table)
+        return changed
+
+    # -- merged batches ---------------------------------------------------------------
+
+    def merge_batches(self, table: str, batches: list[str]) -> str:
+        """Store the rows of ``batches`` as one batch in one file and read them from there; returns its name.
+
+        The new batch is written where nobody reads yet, then noted, then the
+        catalog follows.  If that stops halfway, ``settle_merges`` ends it or leaves
+        the old batches in force.  Their files are kept, see ``unused_batches``.
+        """
+        name = f"{MERGED_PREFIX}{min(batches)}-{uuid.uuid4().hex[:8]}"
+        rows = self.spark.table(self.qualified(table)).where(F.col(BATCH_COLUMN).isin(*batches)).drop(BATCH_COLUMN)
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}")
+        if details.where("col_name = 'Provider'").first()["data_type"].lower() != "parquet":
+            raise ValueError(f"only Parquet targets can be merged, not {table}")
+        rows.coalesce(1).write.mode("errorifexists").parquet(f"{self.location(table)}/{BATCH_COLUMN}={name}")
+        self._note(table, merged={**self._noted(table).get("merged", {}), name: sorted(batches)})
+        self.settle_merges(table)
+        return name
+
+    def settle_merges(self, table: str) -> None:
+        """Let the catalog read each merged batch and none of those it replaced."""
+        merged, held = self._noted(table).get("merged", {}), set(self.batches(table))
+        gone = set(self.unused_batches(table))
+        spec = lambda name: f"PARTITION ({_q(BATCH_COLUMN)} = {_sql_str(name)})"
+        stale = [name for name in held if name in gone or (name.startswith(MERGED_PREFIX) and name not in merged)]
+        if stale:
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP {', '.join(map(spec, sorted(stale)))}")
+        missing = set(merged) - held - gone
+        if missing:
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD {' '.join(map(spec, sorted(missing)))}")
+
+    def unused_batches(self, table: str) -> list[str]:
+        """Batches whose rows a merged one holds now.  Their folders can be deleted once no reader needs them."""
+        return sorted({old for olds in self._noted(table).get("merged", {}).values() for old in olds})
+
+    def batch_sizes(self, table: str) -> dict[str, int]:
+        """Bytes of each batch's files."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        found = {}
+        for batch in self.batches(table):
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.location(table)}/{BATCH_COLUMN}={batch}")
+            found[batch] = path.getFileSystem(conf).getContentSummary(path).getLength()
+        return found
+
     def read(self, table: str, with_batch: bool = False) -> DataFrame:
         df = self.spark.table(self.qualified(table))
+        if df.columns == ["line", BATCH_COLUMN]:
+            df = parse_plain_lines(df, self.columns(table))
         return df if with_batch else df.drop(BATCH_COLUMN)
 
     def note_first_load(self, table: str, run_id: str, recorded: bool) -> None:

@@ -99,3 +99,13 @@ def test_merged_orders_equal_the_source(spark, small, monkeypatch):
     inside = merged.where("ctime >= '2024-01-01' and ctime < '2024-01-15'")
     assert inside.exceptAll(source).isEmpty() and source.exceptAll(inside).isEmpty()
     assert merged.select("order_id").distinct().count() == merged.count()
+
+
+def test_rows_of_days_not_loaded_yet_come_with_the_next_load(spark, shop):
+    rows, ws = shop
+    ahead = [(40, "new", dt.datetime(2024, 1, 7, 12)), (3, "moved", dt.datetime(2024, 1, 7)), (4, "new", dt.datetime(2024, 1, 1, 12))]
+    spark.createDataFrame([r for r in rows if r[0] not in (3, 4, 40)] + ahead, SCHEMA).write.mode("overwrite").parquet(f"{ws.root}/src/t_a.parquet")
+    assert merge(spark, ws, ahead) == 1
+    assert "2 rows" in ws.ledger.read().where("mode = 'merge'").first()["error"]
+    ws.sync.sync_table("t_a", "2024-01-08")
+    assert held(ws) == sorted([r for r in rows[:42] if r[0] not in (3, 4, 40)] + ahead)
