@@ -14,8 +14,9 @@ from ferry.sinks.ledger import Ledger
 from ferry.sinks.warehouse import Warehouse
 from ferry.sources.parquet import ParquetSource
 
-# Tables whose rows this copy of the shop database holds.
+# Tables that most reports cover, and all whose rows this copy of the shop database holds.
 READABLE_TABLES = ("t_trade_order", "t_member", "t_op_log")
+ALL_TABLES = (*READABLE_TABLES, "t_coupon", "t_coupon_use", "t_pay_flow", "t_refund_apply", "t_review")
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ferry.jobs.common import table, workspace
 from ferry.operators import landed as T
+from ferry.operators.versions import state_versions
 from ferry.schemas import ORDER_COLUMNS, ORDER_SCHEMA
 
 # The staged copy covers these days of orders.
@@ -109,3 +110,17 @@ def migrate_legacy_target(spark: SparkSession, folder: str) -> DataFrame:
     ws = _seeded_target(spark, folder, "migrate")
     ws.sync.sync_table("t_trade_order", "2024-01-16", run_id="r20240116_0100")
     return ws.warehouse.read("ods_trade_order")
+
+
+def repair_shifted_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged records whose text holds the separator; lines that stay unclear are quarantined with the reason."""
+    ws = workspace(spark, folder, "shifted")
+    records, quarantine = T.repair_shifted_fields(table(spark, folder, "landed_text"))
+    quarantine.write.mode("errorifexists").parquet(f"{ws.root}/quarantine")
+    return records
+
+
+def track_order_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state an order had in the staging runs and in the source on 2024-02-05, with the time it held."""
+    extracts = T.order_extracts(table(spark, folder, "landed_text"), table(spark, folder, "t_trade_order"), "240205060000")
+    return state_versions(extracts, "order_id", "stamp")

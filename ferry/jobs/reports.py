@@ -6,11 +6,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ferry.jobs.common import READABLE_TABLES, source, table
+from ferry.jobs.common import ALL_TABLES, READABLE_TABLES, source, table
 from ferry.operators import ledger as L
 from ferry.operators import manifests as M
 from ferry.operators import markers as K
 from ferry.operators import schemas as S
+from ferry.operators import references as R
 from ferry.operators import splits as P
 from ferry.operators import text_safety as X
 from ferry.operators import windows as W
@@ -212,3 +213,8 @@ def export_marker_state(spark: SparkSession, folder: str) -> DataFrame:
     state_dir = f"{ws.root}/state"
     write_state_files(files, state_dir)
     return read_state_files(spark, state_dir)
+
+
+def find_table_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of the source tables refer to which keys, and how many rows point to nothing."""
+    return R.table_references({name: table(spark, folder, name) for name in ALL_TABLES})

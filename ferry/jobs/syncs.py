@@ -7,12 +7,13 @@ their ledger rows or a target read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ferry.jobs.common import days, manifest, run_id, source, table, workspace
+from ferry.jobs.common import ALL_TABLES, days, manifest, run_id, source, table, workspace
 from ferry.operators import windows as W
 from ferry.operators.text_safety import split_text_safe
+from ferry.plans.maintenance import compact_batches
 from ferry.plans.sync import SyncOptions
 from ferry.sinks.delimited import plain_lines, read_delimited, run_stamp, write_delimited
 
@@ -197,3 +198,32 @@ def export_warehouse_text(spark: SparkSession, folder: str) -> DataFrame:
     plain_lines(safe).write.mode("errorifexists").text(path)
     lines = spark.read.option("lineSep", "\n").text(path)
     return lines.select(F.substring_index("value", "\u0001", 1).cast("bigint").alias("order_id"), F.col("value").alias("line"))
+
+
+def compact_daily_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """``t_op_log`` synced for 20 days, compacted, and synced on: its target read back."""
+    ws = workspace(spark, folder, "compact")
+    for day in days("2024-01-16", "2024-02-04"):
+        ws.sync.sync_table("t_op_log", day, run_id(day))
+    compact_batches(ws.sync, "t_op_log")
+    for day in ("2024-02-04", "2024-02-05"):
+        ws.sync.sync_table("t_op_log", day, run_id(day, 2))
+    return ws.warehouse.read("ods_op_log")
+
+
+def append_plain_text_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """``t_op_log`` kept current as plain text for the old warehouse, over four runs: every line of its files."""
+    ws = workspace(spark, folder, "plain-text", SyncOptions(fmt="plain"))
+    for seq, day in enumerate(("2024-01-16", "2024-01-17", "2024-01-17", "2024-01-20"), start=1):
+        ws.sync.sync_table("t_op_log", day, run_id(day, seq))
+    return spark.read.option("lineSep", "\n").text(ws.warehouse.location("ods_op_log")).select(F.col("value").alias("line"))
+
+
+def sync_many_run_dates_parallel(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest ``full`` replayed over three weeks, tables at the same time: the readable tables' ledger rows in order."""
+    ws = workspace(spark, folder, "parallel", SyncOptions(parallel_tables=8))
+    listed = {r[0] for r in ws.sync.source.list_tables().select("source_table").collect()}
+    names = [name for name in manifest(spark, folder, "full") if name in listed and name in ALL_TABLES]
+    ws.sync.sync_run_dates(names, days("2024-01-16", "2024-02-05"))
+    seq = F.row_number().over(Window.partitionBy("source_table").orderBy("run_date")).alias("table_seq")
+    return ws.ledger.read().select(*REPORT_COLUMNS, seq)

@@ -9,6 +9,7 @@ line_no)``; a path is ``stage/<run stamp>/<table>/<file>``.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,9 +55,14 @@ def _typed(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return F.when(~is_null & ok, value), is_null | ok
 
 
-def parse_records(df: DataFrame, text_col: str = "line", schema: T.StructType = ORDER_SCHEMA) -> DataFrame:
-    """Add ``schema``'s typed columns and ``_ok`` (exactly one parsable record)."""
-    parts = fields(text_col)
+def parse_records(
+    df: DataFrame, text_col: str = "line", schema: T.StructType = ORDER_SCHEMA, parts: Column | None = None
+) -> DataFrame:
+    """Add ``schema``'s typed columns and ``_ok`` (exactly one parsable record).
+
+    The fields are ``parts`` if given, else those of the text.
+    """
+    parts = fields(text_col) if parts is None else parts
     n = len(schema.fields)
     values, oks = [], []
     for i, f in enumerate(schema.fields):
@@ -92,6 +98,84 @@ def read_landed_text(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, quarantine
 
 
+# Values of an order's state, apart from case and surrounding blanks.
+ORDER_STATES = ("CREATED", "PAID", "SHIPPED", "DONE", "CLOSED", "REFUNDED")
+
+
+def _readings(fits: list, stretches: list[bool]) -> tuple[int, list[int] | None]:
+    """How many ways (two stand for more) lead through all fields, and where each column ends if there is one.
+
+    ``fits`` tells for each column which fields it can hold; one that stretches can
+    hold any number of neighbouring fields.
+    """
+    n = len(fits[0])
+    steps = [[1] + [0] * n]  # ways to fill the columns so far with the first 0, 1, ... fields
+    for fit, stretch in zip(fits, stretches):
+        before, ways = steps[-1], [0] * (n + 1)
+        for end in range(1, n + 1):
+            if stretch:
+                ways[end] = min(2, ways[end - 1] + before[end - 1])
+            elif fit[end - 1]:
+                ways[end] = before[end - 1]
+        steps.append(ways)
+    if steps[-1][n] != 1:
+        return steps[-1][n], None
+    ends = [n]
+    for column in range(len(fits) - 1, 0, -1):
+        start = ends[0] - 1
+        while stretches[column] and not steps[column][start]:
+            start -= 1
+        ends.insert(0, start)
+    return 1, ends
+
+
+def repair_shifted_fields(landed: DataFrame, schema: T.StructType = ORDER_SCHEMA) -> tuple[DataFrame, DataFrame]:
+    """``(records, quarantine)`` of the lines with more fields than columns, because a text held the separator.
+
+    Neighbouring fields are joined again so that every column gets a value of its
+    type and the state is a known one.  If there is just one way to do so, the line
+    gives a record.  Other lines go to the quarantine, with ``reason`` ``ambiguous`` or
+    ``unreadable``.
+    """
+    shifted = landed.select("path", "line_no", "line", fields("line").alias("_f")).where(F.size("_f") > len(schema.fields))
+    stretches = [isinstance(f.dataType, T.StringType) and f.name != "order_state" for f in schema.fields]
+
+    def fitting(column: T.StructField) -> Column:
+        """Which fields can be the column's value, by the same rules as in well-formed lines."""
+        if column.name == "order_state":
+            return F.transform("_f", lambda raw: F.upper(F.trim(raw)).isin(*ORDER_STATES) | (raw == NULL_TEXT))
+        return F.transform("_f", lambda raw: F.coalesce(_typed(raw, column.dataType)[1], F.lit(False)))
+
+    @F.pandas_udf("ways int, ends array<int>")
+    def align(rows: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_readings(row, stretches) for row in rows], columns=["ways", "ends"])
+
+    aligned = shifted.withColumn("_a", align(F.array(*map(fitting, schema.fields))))
+    starts = F.concat(F.array(F.lit(0)), F.col("_a.ends"))
+    parts = F.transform(
+        F.sequence(F.lit(0), F.lit(len(schema.fields) - 1)),
+        lambda i: F.array_join(F.slice("_f", F.get(starts, i) + 1, F.get(starts, i + 1) - F.get(starts, i)), SEP),
+    )
+    one = aligned.where("_a.ways = 1").select("path", "line_no", parts.alias("_parts"))
+    records = parse_records(one, schema=schema, parts=F.col("_parts")).drop("_parts", "_ok")
+    reason = F.when(F.col("_a.ways") == 0, "unreadable").otherwise("ambiguous")
+    return records, aligned.where("_a.ways != 1").select("path", "line_no", "line", reason.alias("reason"))
+
+
+def order_extracts(landed: DataFrame, source: DataFrame, source_stamp: str) -> DataFrame:
+    """``(stamp, order columns)``: every order as each staging run, and at last the source, had it.
+
+    If a run staged an order more than once, the record furthest on in its files
+    counts.  The text ``null`` is NULL in the source too, as staging could not tell them apart.
+    """
+    columns = [f.name for f in ORDER_SCHEMA.fields]
+    records = read_landed_text(landed)[0].where("order_id is not null").withColumn("stamp", run_stamp())
+    latest = records.groupBy("stamp", "order_id").agg(F.max_by(F.struct(*columns), F.struct("path", "line_no")).alias("r"))
+    texts = {f.name for f in ORDER_SCHEMA.fields if isinstance(f.dataType, T.StringType)}
+    now = [F.when(F.col(c) != NULL_TEXT, F.col(c)).alias(c) if c in texts else F.col(c) for c in columns]
+    return latest.select("stamp", "r.*").unionByName(source.select(F.lit(source_stamp).alias("stamp"), *now))
+
+
 def run_stamp(path: Column | str = "path") -> Column:
     """The run stamp of a staged file: the second ``/``-separated part of its path."""
     col = F.col(path) if isinstance(path, str) else path

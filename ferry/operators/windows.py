@@ -138,3 +138,24 @@ def backdated_rows(
     return dated.join(following, "day").where(F.col(key) > F.col("next_day_start")).select(
         key, "day", "next_day", "next_day_start"
     )
+
+
+def unusual_sizes(sizes: DataFrame, first_day: DateLike, last_day: DateLike, weeks: int = 4) -> DataFrame:
+    """``day, loaded_rows, expected_rows, flag`` for each day from ``first_day`` to ``last_day``.
+
+    ``sizes`` has ``day`` and ``rows`` of daily loads; a day without a row had none.  A
+    day is expected to have the median of the same weekday in the weeks before.  It
+    is flagged ``short`` below half of that and ``large`` above one and a half times it.
+    """
+    first, last = as_date(first_day), as_date(last_day)
+    calendar = sizes.sparkSession.range(1).select(
+        F.explode(F.expr(f"sequence(date'{first}' - interval {7 * weeks} days, date'{last}')")).alias("day")
+    )
+    known = sizes.groupBy("day").agg(F.sum("rows").alias("rows"))
+    known = calendar.join(known, "day", "left").select("day", F.coalesce("rows", F.lit(0)).alias("rows"))
+    later = known.select(F.explode(F.array(*(F.date_add("day", 7 * n) for n in range(1, weeks + 1)))).alias("day"), "rows")
+    expected = later.groupBy("day").agg(F.median("rows").alias("expected_rows"))
+    loaded, usual = F.col("loaded_rows"), F.col("expected_rows")
+    flag = F.when(loaded < usual / 2, "short").when(loaded > usual * 1.5, "large")
+    days = known.where(F.col("day") >= F.lit(first)).select("day", F.col("rows").alias("loaded_rows"))
+    return days.join(expected, "day").select("day", "loaded_rows", "expected_rows", flag.alias("flag"))

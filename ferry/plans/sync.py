@@ -26,13 +26,14 @@ from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.functions.names import SOURCE_PREFIX, TARGET_PREFIX, target_name_py
 from ferry.functions.time import (
     DateLike,
     as_date,
+    day_start,
     half_open_window,
     history_window,
     legacy_day_window,
@@ -74,6 +75,9 @@ class SyncOptions:
     know no quotes).  Rows that text can't hold go to ``divert_folder``.  With
     ``widen_types`` a target takes on wider column types of the source.  Each run
     writes its alerts to ``alert_folder``, if one is named.
+
+    ``late_key`` names a column that grows with every row inserted.  Each load then
+    also brings the rows inserted since the last one, whatever day they are dated on.
     """
 
     time_col: str = "ctime"
@@ -87,6 +91,7 @@ class SyncOptions:
     divert_folder: str | None = None
     widen_types: bool = False
     alert_folder: str | None = None
+    late_key: str | None = None
     parallel_tables: int = 4
     split_columns: dict[str, str] = field(default_factory=dict)
 
@@ -162,11 +167,14 @@ class Sync:
             return []
         try:
             listed = self.source.list_tables().select("source_table").distinct().withColumn("_listed", F.lit(True))
-            tables = self.spark.createDataFrame([(n,) for n in names], "source_table string")
-            checked = tables.join(listed, "source_table", "left")
-            due = due_loads(checked, load_watermarks(self.ledger.read()), run_date, opts.effective_catch_up)
+            # The catalog ignores case in table names.
+            tables = self.spark.createDataFrame([(n, targets[n].lower()) for n in names], "source_table string, target string")
+            ledger = self.ledger.read()
+            owners = ledger.where(F.col("status") == STATUS_LOADED).groupBy(F.lower("target_table").alias("target"))
+            owners = owners.agg(F.min("source_table").alias("_first"), F.max("source_table").alias("_last"))
+            checked = tables.join(listed, "source_table", "left").join(owners, "target", "left")
+            due = due_loads(checked, load_watermarks(ledger), run_date, opts.effective_catch_up)
             decided = {r["source_table"]: r for r in due.collect()}
-            taken = self._targets_of_others(targets)
         except SourceUnavailable as exc:
             return [LoadPlan(n, targets[n], False, source_error=clean_error(exc)) for n in names]
         plans = []
@@ -175,18 +183,10 @@ class Sync:
             p = LoadPlan(n, targets[n], bool(r["_listed"]))
             if p.exists:
                 p.mode, p.first_day, p.last_day = r["mode"], r["first_day"], r["last_day"]
-                p.taken_by = taken.get(n)
+                p.taken_by = next((owner for owner in (r["_first"], r["_last"]) if owner not in (None, n)), None)
             plans.append(p)
         return plans
 
-    def _targets_of_others(self, targets: dict[str, str]) -> dict[str, str]:
-        """Names whose target the ledger says another source table was loaded into."""
-        wanted = self.spark.createDataFrame([(n, t.lower()) for n, t in targets.items()], "name string, target string")
-        loaded = self.ledger.read().where(F.col("status") == STATUS_LOADED)
-        loaded = loaded.select(F.lower("target_table").alias("target"), "source_table")
-        others = wanted.join(loaded, "target").where("name != source_table")
-        return {r["name"]: r["other"] for r in others.groupBy("name").agg(F.min("source_table").alias("other")).collect()}
-
     # -- one table --------------------------------------------------------------------
 
     def execute(self, plan: LoadPlan, run_id: str, run_date: DateLike) -> dict:
@@ -204,9 +204,13 @@ class Sync:
         try:
             split_col = opts.split_columns.get(plan.source_table, opts.split_column)
             probe = self.source.table(plan.source_table)
+            where = window_condition(probe, plan, opts)
+            if opts.late_key:
+                highest = probe.agg(F.max(opts.late_key)).first()[0]
+                where = self._with_late_rows(probe, plan, where, highest)
             rows = self.source.scan(
                 plan.source_table,
-                where=window_condition(probe, plan, opts),
+                where=where,
                 split_column=split_col,
                 num_splits=opts.num_splits if split_col else 1,
             )
@@ -261,8 +265,20 @@ class Sync:
             return _row(run_id, run_date, plan, STATUS_LOAD_FAILED, error=str(exc))
         except Exception as exc:  # a failed job is this table's outcome, not the run's
             return _row(run_id, run_date, plan, STATUS_LOAD_FAILED, error=clean_error(exc))
+        if opts.late_key:
+            with self._ledger_lock:
+                self.ledger.note_key(run_id, plan.source_table, highest)
         return _row(run_id, run_date, plan, STATUS_LOADED, rows=count)
 
+    def _with_late_rows(self, probe: DataFrame, plan: LoadPlan, where: Column, highest: int | None) -> Column:
+        """Add the rows above the highest key of the last load, and leave out those inserted after ``highest`` was read."""
+        key = F.col(self.options.late_key)
+        seen = self.ledger.highest_key(plan.source_table)
+        if plan.mode == MODE_INCREMENTAL and seen is not None:
+            due = day_start(plan.last_day + dt.timedelta(days=1), probe.schema[self.options.time_col].dataType)
+            where = where | ((F.col(self.options.time_col) < due) & (key > seen))
+        return where if highest is None else where & (key <= highest)
+
     def record(self, rows: Iterable[dict]) -> None:
         with self._ledger_lock:
             self.ledger.append_rows(list(rows))
@@ -306,7 +322,8 @@ class Sync:
         rows = [by_name[p.source_table] for p in plans]
         result = self.spark.createDataFrame([tuple(r[c] for c in LEDGER_COLUMNS) for r in rows], LEDGER_SCHEMA)
         if self.options.alert_folder and any(r["status"] not in (STATUS_LOADED, STATUS_ALREADY_LOADED) for r in rows):
-            run_alerts(result).coalesce(1).write.mode("append").parquet(self.options.alert_folder)
+            with self._ledger_lock:
+                run_alerts(result).coalesce(1).write.mode("append").parquet(self.options.alert_folder)
         return result
 
     def alerts(self) -> DataFrame:
@@ -320,6 +337,23 @@ class Sync:
         lines = manifest_names(read_manifest_files(self.spark, path)).orderBy("position").collect()
         return self.sync_tables([r["source_table"] for r in lines], run_date, run_id)
 
+    def sync_run_dates(self, names: Sequence[str], run_dates: Sequence[DateLike]) -> DataFrame:
+        """Sync every name on every run date, as if day by day; returns the ledger rows.
+
+        Tables are loaded at the same time, ``parallel_tables`` of them, while each
+        table's own runs follow each other.  All runs of a date share their id.
+        """
+        ordered = list(dict.fromkeys(names))
+        _reject_colliding(ordered, self.options)
+        runs = [(day, new_run_id(day)) for day in sorted(map(as_date, run_dates))]
+
+        def replay(name: str) -> list[dict]:
+            return [row.asDict() for day, run_id in runs for row in self.sync_table(name, day, run_id).collect()]
+
+        with ThreadPoolExecutor(max_workers=max(1, min(self.options.parallel_tables, len(ordered)))) as pool:
+            rows = [row for done in pool.map(replay, ordered) for row in done]
+        return self.spark.createDataFrame([tuple(r[c] for c in LEDGER_COLUMNS) for r in rows], LEDGER_SCHEMA)
+
     def sync_table(self, name: str, run_date: DateLike, run_id: str | None = None) -> DataFrame:
         """The single-table entry point: the same state and outcome as in a manifest run."""
         return self.sync_tables([name], run_date, run_id)

@@ -86,3 +86,10 @@ def read_small_files(spark: SparkSession, folder: str) -> dict[str, str]:
         finally:
             opened.close()
     return found
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in ``folder``; none if there is no such folder."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in files.listStatus(where)] if files.exists(where) else []
