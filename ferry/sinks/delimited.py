@@ -40,6 +40,8 @@ DELIMITED_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+FILE_RECORDS = 1_000_000
+
 
 def run_stamp(now: dt.datetime | None = None) -> str:
     """A run folder name: ``yyMMddHHmmss`` of the start time plus a unique suffix."""
@@ -80,7 +82,8 @@ def write_delimited(df: DataFrame, base_dir: str, stamp: str, table: str) -> str
     if bad:
         raise TypeError(f"delimited text cannot hold columns {', '.join(bad)}")
     path = f"{base_dir.rstrip('/')}/{stamp}/{table}"
-    writer = _escape_strings(df).write.mode("errorifexists")
+    # A file with line breaks in its values is read by one task, so none may grow too long.
+    writer = _escape_strings(df).write.mode("errorifexists").option("maxRecordsPerFile", FILE_RECORDS)
     for k, v in DELIMITED_OPTIONS.items():
         writer = writer.option(k, v)
     writer.csv(path)

@@ -41,16 +41,13 @@ def append_closed_days(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where(F.col(time_col).isNotNull()).withColumn(DAY, F.to_date(time_col))
-        rows = load_pending(batch_id).unionByName(arrived)
+        rows = load_pending(batch_id).unionByName(arrived).persist()
         latest = rows.agg(F.max(DAY)).first()[0]
-        if latest is None:
-            spark.createDataFrame([], schema).write.mode("overwrite").parquet(pending_version(batch_id))
-            return
-        bound = F.lit(latest.isoformat()).cast("date")
-        rows.where(F.col(DAY) < bound).write.mode("overwrite").parquet(
-            f"{target_path.rstrip('/')}/batch={batch_id}"
-        )
-        rows.where(F.col(DAY) >= bound).write.mode("overwrite").parquet(pending_version(batch_id))
+        # Without any dated row nothing is over, and both parts are written empty.
+        over = F.col(DAY) < F.lit(latest)
+        rows.where(over).write.mode("overwrite").parquet(f"{target_path.rstrip('/')}/batch={batch_id}")
+        rows.where(~over).write.mode("overwrite").parquet(pending_version(batch_id))
+        rows.unpersist()
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)

@@ -17,7 +17,7 @@ from ferry.operators.ledger import failure_message
 from ferry.schemas import FAILURE_STATUSES, LEDGER_SCHEMA, STATUS_LOADED
 
 
-def read_ledger_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def read_ledger_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     return (
         spark.readStream.schema(LEDGER_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)

@@ -69,3 +69,21 @@ def test_text_table_keeps_safe_values(spark, tmp_folder):
     wh.write_batch("t", safe, "initial")
     assert sorted(r["id"] for r in diverted.collect()) == [5, 7]
     assert sorted(wh.read("t").collect()) == sorted(safe.collect())
+
+
+def test_cloned_columns(spark, small):
+    from ferry.jobs.syncs import clone_table_schema
+
+    got = [tuple(r) for r in clone_table_schema(spark, small).orderBy("position").collect()]
+    names = "order_id order_no member_id shop_id amount pay_status order_state remark is_deleted ctime mtime".split()
+    types = "BIGINT STRING BIGINT INT DECIMAL(18,2) TINYINT STRING STRING BOOLEAN TIMESTAMP_NTZ TIMESTAMP_NTZ".split()
+    assert got == list(zip(range(1, 12), names, types))
+
+
+def test_delimited_files_stay_short(spark, tmp_folder, monkeypatch):
+    from ferry.sinks import delimited
+
+    monkeypatch.setattr(delimited, "FILE_RECORDS", 10)
+    path = delimited.write_delimited(spark.range(95).coalesce(1), tmp_folder, "run", "t_a")
+    back = delimited.read_delimited(spark, path, spark.range(1).schema)
+    assert len(back.inputFiles()) == 10 and back.count() == 95

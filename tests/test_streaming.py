@@ -35,6 +35,13 @@ def test_closed_days_across_batches(spark, tmp_folder):
     assert got == sorted([("a", t(2)), ("b", t(3)), ("c", t(1)), ("c", t(1)), ("late", t(2, 23))])
 
 
+def test_a_log_without_rows(spark, tmp_folder):
+    spark.createDataFrame([], LOG).coalesce(1).write.parquet(f"{tmp_folder}/in")
+    stream = spark.readStream.schema(LOG).parquet(f"{tmp_folder}/in")
+    append_closed_days(spark, stream, f"{tmp_folder}/out", f"{tmp_folder}/pending", f"{tmp_folder}/ck").awaitTermination()
+    assert spark.read.parquet(f"{tmp_folder}/out").collect() == []
+
+
 def ledger_row(run, table, status, last=None, mode="incremental"):
     return (run, dt.date(2024, 1, 10), table, "ods" + table[1:], mode, status, None, last, None, None)
 
