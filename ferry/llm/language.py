@@ -5,14 +5,13 @@ both contain.  A few hundred landmark texts span the kernel (Nyström), and one
 ridge regression per language separates it from the rest.  Scores of a batch of
 texts are products of their n-gram table with the landmarks' weights.
 
-The model is fitted to a bounded sample of labelled texts, at most
-``PER_LANGUAGE`` of each language on average.
+The model is fitted to a sample of labelled texts, at most ``PER_LANGUAGE`` of each
+language on average, so it grows with the languages and not with the texts.
 """
 
 from __future__ import annotations
 
 import pickle
-import re
 
 import numpy as np
 import pandas as pd
@@ -27,8 +26,6 @@ RIDGE = 1e-2
 SLICE = 1 << 18
 TOGETHER = 256
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def _gram_table(texts) -> np.ndarray:
     """A row per text: which n-grams it contains, at length 1."""
@@ -62,7 +59,7 @@ def _fit(rows: pd.DataFrame) -> pd.DataFrame:
 def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang", per_language: int = PER_LANGUAGE):
     """Languages and weights learned from texts with a language; none from an empty table."""
     known = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where("lang is not null and text is not null")
-    share = F.broadcast(known.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share")).orderBy(F.desc("share")).limit(10_000))
+    share = known.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
     sample = known.join(share, "lang").withColumn("chance", chance / F.col("share")).where("chance < 1")
     fitted = sample.select("text", "lang", "chance", F.lit(0).alias("all")).groupBy("all").applyInPandas(_fit, "model binary").first()
@@ -75,7 +72,7 @@ def identify_language(text, model):
 
     def identify(texts: pd.Series) -> pd.DataFrame:
         found, scores = np.full(len(texts), "und", object), np.zeros(len(texts))
-        told = [i for i, text in enumerate(texts) if names and isinstance(text, str) and _LETTER.search(text)]
+        told = [i for i, text in enumerate(texts) if names and isinstance(text, str) and any(map(str.isalpha, text))]
         for start in range(0, len(told), TOGETHER):
             part = told[start : start + TOGETHER]
             score = _gram_table([texts.iloc[i] for i in part]) @ weights

@@ -75,9 +75,9 @@ def mix_sources(
     Adds ``mix_pass`` (1 for the first reading) and ``mix_order``: sorted by it,
     every stretch of the result holds the sources in their weights.  A null
     source is a source of its own.  Texts may be null, rows may repeat, and
-    columns keep their names and values.
+    columns keep their names and values, but those named like the new ones give way.
     """
-    row = F.struct(*(F.col(f"`{name}`") for name in documents.columns))
+    row = F.struct(*(F.col(f"`{name}`") for name in documents.columns if name not in ("mix_pass", "mix_order")))
     key = F.coalesce(F.concat(F.lit("="), F.col(source_column).cast("string")), F.lit(""))
     chance = F.xxhash64(row, F.lit(seed))
     read = documents.select(row.alias("row"), key.alias("key"), token_count(text_column).alias("tokens"), chance.alias("chance"))

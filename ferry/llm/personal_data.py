@@ -13,7 +13,8 @@ Kinds, with code-point spans that don't overlap within a kind:
 * ``phone``: ``+`` and 9 to 15 digits with blanks, dots, hyphens and brackets;
 * ``url``: a web address with its scheme;
 * ``account``: an identifier of 6 to 34 letters and digits, at least 4 of them
-  digits, after a word such as IBAN, account, SSN or passport.
+  digits, after a word such as IBAN, account, SSN or passport; dates and spans of
+  years are none.
 """
 
 from __future__ import annotations
@@ -40,7 +41,9 @@ _IP = re.compile(r"([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]++")
 _URL = re.compile(r"://[^\s<>\"']++")
-_ACCOUNT = re.compile(r"(?:[ \t]*+(?:number|no\.?|nr\.?|(?i:number|no|nr)(?![A-Za-z0-9])\.?|[:=#]))*+[ \t]*+([A-Za-z0-9](?:[ -]?[A-Za-z0-9])*+)")
+_ACCOUNT = re.compile(r"(?:[ \t]*+(?:number|no\.?|nr\.?|(?i:number|no|nr|is|was)(?![A-Za-z0-9])\.?|[:=#]))*+[ \t]*+([A-Za-z0-9](?:[ -]?[A-Za-z0-9])*+)")
+_YEAR = "(?:19|20)[0-9]{2}"
+_DATE = re.compile(rf"(?:{_YEAR}[ -]+{_YEAR}|{_YEAR}-[0-9]{{1,2}}-[0-9]{{1,2}}|[0-9]{{1,2}}-[0-9]{{1,2}}-{_YEAR})(?![A-Za-z0-9-])")
 _DIGIT = re.compile("[0-9]")
 _DIGITS = frozenset("0123456789")
 
@@ -106,7 +109,7 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int]]:
             if edge and at >= done["account"] and (named := _ACCOUNT.match(text, last + 1)):
                 end = _account_end(text, named.start(1))
                 value = re.sub("[ -]", "", text[named.start(1) : end])
-                if 6 <= len(value) <= 34 and len(_DIGIT.findall(value)) >= 4:
+                if not _DATE.match(text, named.start(1)) and 6 <= len(value) <= 34 and len(_DIGIT.findall(value)) >= 4:
                     spans["account"].append((named.start(1), end))
                     done["account"] = end
         elif at >= digits_end:  # the first of a run of digits

@@ -100,7 +100,7 @@ def score_quality(
 
     ``levels`` names the columns of site and path, coarse to fine; a null is a
     site of its own.  Null and empty texts score 0, and without a trained
-    classifier all others score 1.
+    classifier all others score 1.  Columns that had these two names give way.
     """
 
     def score(texts: pd.Series) -> pd.Series:
@@ -115,7 +115,7 @@ def score_quality(
                 found.append(1 / (1 + np.exp(-np.clip(weights[words].sum() + shape @ weights[WORDS:], -30, 30))))
         return pd.Series(found, dtype="float64")
 
-    row = F.struct(*(F.col(f"`{name}`") for name in documents.columns))
+    row = F.struct(*(F.col(f"`{name}`") for name in documents.columns if name not in ("own_score", "quality")))
     keys = [F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("")) for name in levels]
     names = [f"level_{i}" for i in range(len(levels))]
     scored = documents.select(row.alias("row"), *(key.alias(name) for key, name in zip(keys, names)), F.pandas_udf(score, "double")(text_column).alias("own"))

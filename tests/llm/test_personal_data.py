@@ -49,6 +49,13 @@ def test_accounts_in_common_spellings(before, value):
     assert ("account", len(before), len(before + value)) in personal_spans(before + value)
 
 
+def test_accounts_in_sentences_and_dates():
+    found = lambda text: [text[start:end] for kind, start, end in personal_spans(text) if kind == "account"]
+    assert found("my ssn is 123-45-6789, the account number is 12345678.") == ["123-45-6789", "12345678"]
+    for text in ("account 2023-2024", "account 2024-06-15", "on account 15-06-2024 and", "account isolated 12345678"):
+        assert found(text) == []
+
+
 def test_long_texts_take_linear_time():
     for text in ("1" * 300_000, "1." * 200_000, "a" * 300_000 + "@", "@" * 200_000, "+1" + " " * 300_000, "a@" * 100_000, "- 1" * 100_000):
         personal_spans(text)
