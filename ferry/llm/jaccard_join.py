@@ -250,7 +250,8 @@ def jaccard_components(
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     own_lists = Window.partitionBy("set_id")
     placed = placed.join(mixed.select("shingle"), "shingle", "left_semi").withColumn("reach", F.col("size") - F.min("place").over(own_lists))
-    members = member.groupBy("component").agg(F.count("*").alias("members"))
+    # Written first: a join with a finished table can split a component that holds a large part of all sets.
+    members = saved(member.groupBy("component").agg(F.count("*").alias("members")), "members")
     placed = saved(placed.join(members, "component").drop("place"), "placed")
     blocks = (
         placed.groupBy("shingle", "component", "members", F.expr(f"pmod(xxhash64(set_id), ceil(members / {BLOCK_SETS}))").alias("block"))

@@ -26,3 +26,9 @@ def test_held_out_accuracy_and_odd_texts(spark):
 def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([("text", None)], "text string, lang string")
     assert df.select(identify_language("text", fit_languages(df)).alias("x")).first().x.lang == "und"
+
+
+def test_number_signs_are_no_letters(spark):
+    model = fit_languages(spark.createDataFrame([("guten tag", "de"), ("good day", "en")], "text string, lang string"))
+    texts = spark.createDataFrame([("½",), ("² Ⅷ 12",), ("ª",), ("día",)], "text string")
+    assert [r.found.lang == "und" for r in texts.select(identify_language("text", model).alias("found")).collect()] == [True, True, False, False]
