@@ -7,6 +7,8 @@ result to the shared folder and reads it again for the next one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,17 @@ from ferry.llm.personal_data import redact
 from ferry.llm.storage import saved
 
 
+def _beside(documents: DataFrame, added: set[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents' own columns after a step that adds the columns ``added``, which they may have already."""
+    aside = {name: f"own {name}" if name in added else name for name in documents.columns}
+    done = step(documents.withColumnsRenamed(aside))
+    return done.select(*(F.col(f"`{held}`").alias(name) for name, held in aside.items()))
+
+
 def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
-    good = jobs.quality_of(spark, documents, folder).where(F.col("quality") >= jobs.GOOD)
-    return good.select(documents.columns)
+    good = lambda held: jobs.quality_of(spark, held, folder).where(F.col("quality") >= jobs.GOOD)
+    return _beside(documents, {"quality", "own_score"}, good)
 
 
 def keep_one_copy(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -44,7 +53,7 @@ def mix(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
 
     Rows are in the mixture's order, so that the readings of a document lie apart.
     """
-    return mix_sources(documents).orderBy("mix_order").select(documents.columns)
+    return _beside(documents, {"mix_pass", "mix_order"}, lambda held: mix_sources(held).orderBy("mix_order"))
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
