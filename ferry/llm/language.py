@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferry.llm.storage import saved
+
 PER_LANGUAGE = 600
 LANDMARKS = 256
 GRAMS = 1 << 13
@@ -59,7 +61,8 @@ def _fit(rows: pd.DataFrame) -> pd.DataFrame:
 def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang", per_language: int = PER_LANGUAGE):
     """Languages and weights learned from texts with a language; none from an empty table."""
     known = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where("lang is not null and text is not null")
-    share = known.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
+    # Written first, so that its size decides how it is joined.
+    share = saved(known.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share")), "languages")
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
     sample = known.join(share, "lang").withColumn("chance", chance / F.col("share")).where("chance < 1")
     fitted = sample.select("text", "lang", "chance", F.lit(0).alias("all")).groupBy("all").applyInPandas(_fit, "model binary").first()
