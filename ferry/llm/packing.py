@@ -55,9 +55,9 @@ def cut(tokens: int, capacity: int = CAPACITY) -> list[int]:
 
 
 @cache
-def _tokenizer(path: str) -> WordTokenizer:
+def _tokenizer(path: str, remembered: int) -> WordTokenizer:
     """One per worker process, whose tasks share what it remembers."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, remembered)
 
 
 class WordTokenizer:
@@ -68,12 +68,13 @@ class WordTokenizer:
     text, whose ids are told apart by the vocabulary's word ends.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
+        self._remembered = remembered
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
@@ -93,7 +94,7 @@ class WordTokenizer:
         words = text.replace("\n", " ").split(" ")
         known = self._known
         if new := [word for word in set(words) if word not in known]:
-            if len(known) > REMEMBERED:
+            if len(known) > self._remembered:
                 known.clear()
                 new = list(set(words))
             stems = [stem if (stem := word.rstrip(MARKS)).isalpha() else word for word in new]
@@ -117,9 +118,9 @@ class WordTokenizer:
             self._known[word] = np.array(found.ids, "<u4").tobytes()
 
 
-def _cutter(tokenizer_path: str, end_id: int, capacity: int, with_ids: bool):
+def _cutter(tokenizer_path: str, end_id: int, capacity: int, with_ids: bool, remembered: int):
     def read(batches):
-        tokenizer, task = _tokenizer(tokenizer_path), TaskContext.get().partitionId()
+        tokenizer, task = _tokenizer(tokenizer_path, remembered), TaskContext.get().partitionId()
         counted = np.zeros(capacity + 1, np.int64)
         end = np.array([end_id], "<u4").tobytes()
         names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "share", "task", "nth", "ids"]
@@ -167,18 +168,20 @@ def pack(
     end_id: int = 1,
     capacity: int = CAPACITY,
     with_ids: bool = False,
+    remembered: int = REMEMBERED,
 ) -> DataFrame:
     """One row per piece: its document, place there, sequence and offset in the sequence.
 
     ``start`` and ``doc_tokens`` count a document's ids with the ``end_id`` after
     it; ``ids_crc32`` is the checksum of the piece's ids, and ``with_ids`` adds
     them.  Null texts count as empty and give the end id alone.  Rows are packed
-    as they are, repeated ones and those without an id too.
+    as they are, repeated ones and those without an id too.  A worker process
+    remembers ``remembered`` words, about 200 bytes each; more save time.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, share int, task int, nth long, ids array<int>"
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    pieces = saved(texts.mapInPandas(_cutter(path, end_id, capacity, with_ids), schema), "pieces")
+    pieces = saved(texts.mapInPandas(_cutter(path, end_id, capacity, with_ids, remembered), schema), "pieces")
 
     counts = pieces.groupBy("share", "task").count()
     before = Window.partitionBy("share").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
