@@ -58,7 +58,7 @@ def mix(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Pieces of documents with their token ids and their places in training sequences."""
-    return pack(documents, with_ids=True)
+    return pack(documents, with_ids=True, remembered=1 << 18)
 
 
 STAGES = [
