@@ -39,7 +39,7 @@ from ferry.llm.storage import saved
 PERCENT = 75
 COUNTERS = 1 << 17
 # Index entries that one group of lists holds on average.
-GROUP_ENTRIES = 1 << 20
+GROUP_ENTRIES = 1 << 19
 # Sets in a block of an index list, on average.
 BLOCK_SETS = 512
 # Bits of the filter on texts to read again.
