@@ -9,7 +9,10 @@ compare the rest of it.
 Sorted by their first words, equal suffixes are neighbours.  Around a suffix with
 an equal neighbour, windows of ``words`` words are compared in the same way as far
 to the left and right as they can hold it, which extends a match to its exact ends.
-Every step sorts lists of hashes in groups of bounded size.
+
+Documents that are read together are compared first, and what repeats among them asks
+elsewhere only once.  So a passage that every document has costs one entry for each
+batch of documents, and every step sorts lists of hashes in groups of like size.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferry.llm.shared_words import deal, joined, maximal
 from ferry.llm.shingles import mix, window_hashes, word_hashes
 
 WORDS = 50
@@ -40,12 +44,19 @@ def kept_suffixes(words: np.ndarray, span: int = SPAN) -> np.ndarray:
     return np.unique(least)
 
 
-def _grouped(by: np.ndarray, groups: int, **columns) -> pd.DataFrame:
-    """One row per group with what is dealt to it by the hash of ``by``."""
-    dealt = (mix(by.astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
-    order = np.argsort(dealt, kind="stable")
-    keys, at = np.unique(dealt[order], return_index=True)
-    return pd.DataFrame({"part": keys} | {name: np.split(values[order], at[1:]) for name, values in columns.items()})
+_SUFFIXES = "part long, hashes array<long>"
+_RUNS = "part long, ids array<long>, starts array<int>, ends array<int>"
+_WINDOWS = "part long, hashes array<long>, ids array<long>, starts array<int>, known_ids array<long>, known_starts array<int>, known_ends array<int>"
+
+
+def _table(dealt: dict[int, dict], schema: str) -> pd.DataFrame:
+    """One row for each part and what it gets."""
+    names = [column.split()[0] for column in schema.split(", ")]
+    return pd.DataFrame([[part, *map(own.get, names[1:])] for part, own in dealt.items()], columns=names)
+
+
+def _parts(by: np.ndarray, groups: int) -> np.ndarray:
+    return (mix(by.astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
 
 
 def _repeated(hashes: np.ndarray) -> np.ndarray:
@@ -58,6 +69,20 @@ def _repeated(hashes: np.ndarray) -> np.ndarray:
     return found
 
 
+def _compared(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray, groups: int) -> pd.DataFrame:
+    """One window of each kind by its hash, and runs of those that repeat here already by document."""
+    _, sent = np.unique(hashes, return_index=True)
+    dealt = deal(_parts(hashes[sent], groups), hashes=hashes[sent].astype(np.int64), ids=ids[sent], starts=starts[sent])
+    again = _repeated(hashes)
+    ids, starts = ids[again], starts[again]
+    first = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (starts[1:] != starts[:-1] + 1))[: len(ids)])
+    last = np.append(first[1:], len(ids))[: len(first)] - 1
+    known = deal(_parts(ids[first], groups), known_ids=ids[first], known_starts=starts[first], known_ends=starts[last] + np.int32(1))
+    for part, own in known.items():
+        dealt[part] = dealt.get(part, {}) | own
+    return _table(dealt, _WINDOWS)
+
+
 def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = WORDS) -> DataFrame:
     """``(doc_id, start_word, end_word)`` of every maximal run of words whose windows of ``words`` words all occur elsewhere.
 
@@ -83,8 +108,10 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
                 at = kept_suffixes(own)
                 found.append(starts[at[at < len(starts)]])
             if hashes := [part for part in found if len(part)]:
-                hashes = np.concatenate(hashes)
-                yield _grouped(hashes, groups, hashes=hashes.astype(np.int64))
+                hashes = np.sort(np.concatenate(hashes))
+                # Two equal ones tell that a suffix repeats.
+                hashes = hashes[np.append([True, True], hashes[2:] != hashes[:-2])[: len(hashes)]]
+                yield _table(deal(_parts(hashes, groups), hashes=hashes.astype(np.int64)), _SUFFIXES)
 
     def neighbours(rows: pd.DataFrame) -> pd.DataFrame:
         hashes = np.concatenate(rows["hashes"].to_list())
@@ -92,7 +119,7 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
         word, at = np.unique(bits >> 5, return_index=True)
         return pd.DataFrame({"word": word, "bits": np.bitwise_or.reduceat(np.int64(1) << (bits & 31), at) if len(bits) else bits})
 
-    marked = texts.mapInPandas(suffixes, "part long, hashes array<long>").groupBy("part").applyInPandas(neighbours, "word long, bits long")
+    marked = texts.mapInPandas(suffixes, _SUFFIXES).groupBy("part").applyInPandas(neighbours, "word long, bits long")
     marked = marked.groupBy("word").agg(F.bit_or("bits").alias("bits"))
     marked = marked.toPandas()  # the filter's own size at most
     bitmap = np.zeros(FILTER_BITS // 32, np.uint32)
@@ -119,26 +146,20 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
                     starts.append(near.astype(np.int32))
                     hashes.append(window_hashes(own, words)[near])
             if ids:
-                hashes = np.concatenate(hashes)
-                yield _grouped(hashes, groups, hashes=hashes.astype(np.int64), ids=np.concatenate(ids), starts=np.concatenate(starts))
+                yield _compared(np.concatenate(hashes), np.concatenate(ids), np.concatenate(starts), groups)
 
     def matches(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes, ids, starts = (np.concatenate(rows[name].to_list()) for name in ("hashes", "ids", "starts"))
-        found = _repeated(hashes)
-        if not found.any():
-            return pd.DataFrame({"part": [], "ids": [], "starts": []})
-        return _grouped(ids[found], groups, ids=ids[found], starts=starts[found])
+        found = _repeated(joined(rows["hashes"], np.int64))
+        own = joined(rows["starts"], np.int32)[found]
+        ids = np.append(joined(rows["ids"], np.int64)[found], joined(rows["known_ids"], np.int64))
+        starts = np.append(own, joined(rows["known_starts"], np.int32))
+        ends = np.append(own + np.int32(1), joined(rows["known_ends"], np.int32))
+        return _table(deal(_parts(ids, groups), ids=ids, starts=starts, ends=ends), _RUNS)
 
     def merged(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, starts = np.concatenate(rows["ids"].to_list()), np.concatenate(rows["starts"].to_list())
-        order = np.lexsort((starts, ids))
-        ids, starts = ids[order], starts[order].astype(np.int64)
-        first = np.ones(len(ids), bool)
-        first[1:] = (ids[1:] != ids[:-1]) | (starts[1:] > starts[:-1] + 1)
-        first = np.flatnonzero(first)
-        last = np.append(first[1:], len(ids)) - 1
-        return pd.DataFrame({"doc_id": ids[first], "start_word": starts[first], "end_word": starts[last] + words})
-
-    compared_windows = texts.mapInPandas(windows, "part long, hashes array<long>, ids array<long>, starts array<int>")
-    matched = compared_windows.groupBy("part").applyInPandas(matches, "part long, ids array<long>, starts array<int>")
+        # Runs of windows that follow each other, up to the last word of the last one.
+        runs = maximal(rows)
+        return runs.assign(end_word=runs["end_word"] + words - 1)
+
+    matched = texts.mapInPandas(windows, _WINDOWS).groupBy("part").applyInPandas(matches, _RUNS)
     return matched.groupBy("part").applyInPandas(merged, "doc_id long, start_word long, end_word long")

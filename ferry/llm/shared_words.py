@@ -58,7 +58,7 @@ def _earlier(runs: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return found
 
 
-def _deal(parts: np.ndarray, **columns) -> dict[int, dict]:
+def deal(parts: np.ndarray, **columns) -> dict[int, dict]:
     """What each part gets of ``columns``."""
     order = np.argsort(parts, kind="stable")
     keys, at = np.unique(parts[order], return_index=True)
@@ -71,12 +71,12 @@ def _dealt(ids, starts, sizes, anchors, runs, length: int, groups: int) -> pd.Da
     known = np.logical_and.reduceat(_earlier(runs, np.repeat(ids, sizes)), np.cumsum(sizes) - sizes)
     sent = ~known
     part = (mix(anchors[sent]) % np.uint64(groups)).astype(np.int64)
-    dealt = _deal(part, ids=ids[sent], starts=starts[sent].astype(np.int32), sizes=sizes[sent].astype(np.int8))
-    for key, own in _deal(np.repeat(part, sizes[sent]), runs=runs[np.repeat(sent, sizes)].astype(np.int64)).items():
+    dealt = deal(part, ids=ids[sent], starts=starts[sent].astype(np.int32), sizes=sizes[sent].astype(np.int8))
+    for key, own in deal(np.repeat(part, sizes[sent]), runs=runs[np.repeat(sent, sizes)].astype(np.int64)).items():
         dealt[key] |= own
     home = (mix(ids[known].astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
     ends = (starts + sizes - 1 + length)[known]
-    for key, own in _deal(home, known_ids=ids[known], known_starts=starts[known].astype(np.int32), known_ends=ends.astype(np.int32)).items():
+    for key, own in deal(home, known_ids=ids[known], known_starts=starts[known].astype(np.int32), known_ends=ends.astype(np.int32)).items():
         dealt[key] = dealt.get(key, {}) | own
     names = [column.split()[0] for column in _DEALT.split(", ")]
     return pd.DataFrame([[key, *map(own.get, names[1:])] for key, own in dealt.items()], columns=names)
@@ -104,31 +104,31 @@ def _cased(text) -> bytes:
     return text.encode("utf-8", "surrogatepass").translate(_CAPITALS) if isinstance(text, str) else b""
 
 
-def _joined(rows: pd.Series, dtype) -> np.ndarray:
+def joined(rows: pd.Series, dtype) -> np.ndarray:
     return np.concatenate([np.empty(0, dtype), *(own for own in rows if own is not None)]).astype(dtype)
 
 
 def _extender(length: int, groups: int):
     def extend(rows: pd.DataFrame) -> pd.DataFrame:
         """Stretches that an earlier document has too, dealt by document."""
-        ids, starts, sizes = _joined(rows["ids"], np.int64), _joined(rows["starts"], np.int64), _joined(rows["sizes"], np.int64)
+        ids, starts, sizes = joined(rows["ids"], np.int64), joined(rows["starts"], np.int64), joined(rows["sizes"], np.int64)
         each = np.repeat(ids, sizes)
-        found = _earlier(_joined(rows["runs"], np.int64), each)
+        found = _earlier(joined(rows["runs"], np.int64), each)
         at = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(len(each))
         each, at = each[found], at[found]
         # Runs that follow each other make one stretch.
         first = np.flatnonzero(np.append(True, (each[1:] != each[:-1]) | (at[1:] != at[:-1] + 1))[: len(each)])
         last = np.append(first[1:], len(each))[: len(first)] - 1
-        ids = np.append(each[first], _joined(rows["known_ids"], np.int64))
-        starts = np.append(at[first], _joined(rows["known_starts"], np.int64)).astype(np.int32)
-        ends = np.append(at[last] + length, _joined(rows["known_ends"], np.int64)).astype(np.int32)
+        ids = np.append(each[first], joined(rows["known_ids"], np.int64))
+        starts = np.append(at[first], joined(rows["known_starts"], np.int64)).astype(np.int32)
+        ends = np.append(at[last] + length, joined(rows["known_ends"], np.int64)).astype(np.int32)
         home = (mix(ids.astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
-        return pd.DataFrame([{"part": key} | own for key, own in _deal(home, ids=ids, starts=starts, ends=ends).items()], columns=["part", "ids", "starts", "ends"])
+        return pd.DataFrame([{"part": key} | own for key, own in deal(home, ids=ids, starts=starts, ends=ends).items()], columns=["part", "ids", "starts", "ends"])
 
     return extend
 
 
-def _maximal(rows: pd.DataFrame) -> pd.DataFrame:
+def maximal(rows: pd.DataFrame) -> pd.DataFrame:
     """Stretches of each document that touch or overlap, as one."""
     ids, starts, ends = (np.concatenate(rows[name].to_list()).astype(np.int64) for name in ("ids", "starts", "ends"))
     order = np.lexsort((starts, ids))
@@ -156,7 +156,7 @@ def shared_stretches(documents: DataFrame, id_column: str = "doc_id", text_colum
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     groups = max(least, size // 8 // GROUP_RUNS)
     found = texts.mapInPandas(_reader(length, groups), _DEALT).groupBy("part").applyInPandas(_extender(length, groups), _FOUND)
-    return found.groupBy("part").applyInPandas(_maximal, "doc_id long, start_word long, end_word long")
+    return found.groupBy("part").applyInPandas(maximal, "doc_id long, start_word long, end_word long")
 
 
 def remaining_words(text: Column | str, stretches: Column | str) -> Column:

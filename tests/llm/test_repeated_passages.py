@@ -47,3 +47,25 @@ def test_odd_rows(spark):
     assert repeated_passages(df).collect() == []
     assert [tuple(r) for r in repeated_passages(df.union(df)).collect()] == [(1, 0, 60)]
     assert repeated_passages(df.limit(0)).collect() == []
+
+
+def test_a_passage_in_every_document_is_sent_once_a_batch(spark):
+    """A long list of documents with one passage in common, each with words of its own around it."""
+    import numpy as np
+
+    from ferry.llm.repeated_passages import _compared
+
+    rng = np.random.default_rng(3)
+    hashes = rng.integers(0, 1 << 62, (5000, 12)).astype(np.uint64)
+    hashes[:, 3:9] = hashes[0, 3:9]
+    ids, starts = np.repeat(np.arange(5000), 12), np.tile(np.arange(12, dtype=np.int32), 5000)
+    dealt = _compared(hashes.ravel(), ids, starts, 16)
+    sent = np.concatenate([own for own in dealt["hashes"] if own is not None])
+    assert len(sent) == len(np.unique(sent)) == 5000 * 6 + 6
+    known = [list(map(int, run)) for row in dealt.itertuples() if row.known_ids is not None for run in zip(row.known_ids, row.known_starts, row.known_ends)]
+    assert sorted(known) == [[i, 3, 9] for i in range(5000)]
+
+    passage = " ".join(f"term{i}" for i in range(70))
+    rows = [(i, f"a{i} b{i} {passage} c{i}") for i in range(2000)]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    assert sorted(map(tuple, got)) == [(i, 2, 72) for i in range(2000)]
