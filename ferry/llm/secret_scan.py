@@ -5,8 +5,8 @@ value assigned to the name of a credential.  A word may hold several, as JSON an
 query strings do.  The forest learns
 from labelled findings and sees a candidate's length and character mix, how often
 its characters change kind, how much of it dictionary words cover, the path of its
-document and the words before it.  All of it are column expressions and Spark's
-own tree ensembles.
+document and the words before and after it.  All of it are column expressions and
+Spark's own tree ensembles.
 """
 
 from __future__ import annotations
@@ -27,6 +27,10 @@ TRAINING_ROWS = 100_000
 DICTIONARY_USES = 3
 
 _NAME = r"(?i:key|token|secret|pass|pwd|credential|auth)"
+# What stands in a sentence after a value that it calls a credential.
+_CALLED = r"(?i)\b(key|token|secret|passw(or)?d|passphrase|pwd|credentials?)\b"
+# What may close a word after its last value.
+_CLOSING = r"""(?<!["'`=<>(){}\[\],;&?:])["'`=<>(){}\[\],;&?:]++$"""
 _ASSIGNMENT = _NAME + r"""[\w-]{0,40}["'`\]]{0,2}\s*+(?:=>|:=|[:=])"""
 # What stands before a value that is assigned to the name of a credential.
 ASSIGNED = _ASSIGNMENT + r"""\s*+["'`(\[{]*$"""
@@ -34,12 +38,12 @@ ASSIGNED = _ASSIGNMENT + r"""\s*+["'`(\[{]*$"""
 _PART = r"""(?:[^\s"'`=<>(){}\[\],;&?:]|[&?](?![\w.-]{1,60}=)|(?<=\w)(?<!(?i:key|token|secret|pass|password|pwd|credential|credentials|auth)):(?=[\w/]))"""
 _VALUE = rf"((?:(?!{_PART})[\s\S])*+)({_PART}++)"
 FEATURES = [
-    "length", "digits", "uppers", "lowers", "symbols", "changes", "distinct", "covered", "named", "assigned", "quoted", "dotted", "try_out_path", "settings_path",
+    "length", "digits", "uppers", "lowers", "symbols", "changes", "distinct", "covered", "named", "assigned", "quoted", "closed", "called", "in_prose", "dotted", "try_out_path", "settings_path",
 ]
 
 
 def secret_candidates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", path_column: str = "source") -> DataFrame:
-    """One row per candidate: ``doc_id``, ``word_no`` in the text, ``value``, ``before`` and the features.
+    """One row per candidate: ``doc_id``, ``word_no`` in the text, ``value``, what stands ``before`` and ``after`` it, and the features.
 
     Null and empty texts have none.  Rows without an id are kept, with a null id.
     """
@@ -56,14 +60,16 @@ def secret_candidates(documents: DataFrame, id_column: str = "doc_id", text_colu
     found = words.withColumn("word_no", F.explode(at)).select(
         "doc_id", "path", "word_no", F.expr("words[word_no]").alias("word"),
         F.expr("concat_ws(' ', get(words, word_no - 2), get(words, word_no - 1))").alias("left"),
+        F.expr("concat_ws(' ', get(words, word_no + 1), get(words, word_no + 2))").alias("right"),
     )
     found = found.withColumns({name: F.regexp_extract_all("word", F.lit(_VALUE), F.lit(n)) for n, name in ((1, "gaps"), (2, "values"))})
 
     def with_context(value, i):
-        """A value and what stands before it, from the second value before it on."""
+        """A value with what stands before it, from the second value before it on, and after it, up to the next value or two words."""
         earlier = [F.coalesce(F.get(name, i - n), F.lit("")) for n in (2, 1) for name in ("gaps", "values")]
         left = F.when(i < 2, F.concat("left", F.lit(" "))).otherwise("")
-        return F.struct(F.regexp_replace(value, "[.:!?]+$", "").alias("value"), F.concat(left, *earlier, F.get("gaps", i)).alias("before"))
+        after = F.coalesce(F.concat(F.get("gaps", i + 1), F.get("values", i + 1)), F.concat(F.regexp_extract("word", _CLOSING, 0), F.lit(" "), "right"))
+        return F.struct(F.regexp_replace(value, "[.:!?]+$", "").alias("value"), F.concat(left, *earlier, F.get("gaps", i)).alias("before"), after.alias("after"))
 
     found = found.select("doc_id", "path", "word_no", F.col("word").rlike("[0-9]").alias("digit"), F.inline(F.transform("values", with_context)))
     long = (F.length("value") >= SHORTEST) & F.col("digit")
@@ -82,12 +88,14 @@ def secret_candidates(documents: DataFrame, id_column: str = "doc_id", text_colu
     changes = "|".join(f"[{a}](?=[{b}])" for a in kinds for b in kinds if a != b)
     found = found.join(cover, "value", "left").withColumn("length", F.length("value").cast("double"))
     return found.select(
-        "doc_id", "word_no", "value", "before", "length",
+        "doc_id", "word_no", "value", "before", "after", "length",
         share("[0-9]").alias("digits"), share("[A-Z]").alias("uppers"), share("[a-z]").alias("lowers"), share("[^A-Za-z0-9]").alias("symbols"),
         share(changes).alias("changes"), (F.size(F.array_distinct(F.split("value", ""))) / F.least("length", F.lit(64.0))).alias("distinct"),
         F.least(F.coalesce("known", F.lit(0)) / F.col("length"), F.lit(1.0)).alias("covered"),
         F.col("before").rlike("(?i)(key|token|secret|passw|pwd|credential|auth)").cast("double").alias("named"),
         F.col("before").rlike("[=:][ \"'`]*$").cast("double").alias("assigned"), F.col("before").rlike("[\"'`]$").cast("double").alias("quoted"),
+        F.col("after").rlike("^[\"'`]").cast("double").alias("closed"), F.col("after").rlike(_CALLED).cast("double").alias("called"),
+        F.col("after").rlike(r"^[,;]? \p{L}+[.,;!?]?( |$)").cast("double").alias("in_prose"),
         F.regexp_count("value", F.lit("[.@]")).cast("double").alias("dotted"),
         F.col("path").rlike("(?i)(test|example|sample|mock|fixture)").cast("double").alias("try_out_path"),
         F.col("path").rlike("(?i)([.]env|config|settings|deploy|secret)").cast("double").alias("settings_path"),

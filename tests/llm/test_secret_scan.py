@@ -53,3 +53,13 @@ def test_dictionary_counts_all_words(spark):
     rows = [(0, "see release-branch-12 now", None)] + [(i, "a release of this branch follows", None) for i in range(1, 4)]
     found = secret_candidates(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()
     assert [(r.value, r.covered) for r in found] == [("release-branch-12", 13 / 17)]
+
+
+def test_what_follows_a_value(spark):
+    texts = {
+        'key = "abcdef123456789"': ('" ', 1, 0, 0), "abcdef123456789 is our token": (" is our", 0, 0, 1), "abcdef123456789, the password": (", the password", 0, 1, 1),
+        '{"a":"abcdef123456789","key":1}': ('","key', 1, 1, 0), "abcdef123456789": (" ", 0, 0, 0), "abcdef123456789 4 5": (" 4 5", 0, 0, 0),
+    }
+    df = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], "doc_id int, text string, source string")
+    found = {r.doc_id: (r.after, r.closed, r.called, r.in_prose) for r in secret_candidates(df).where("value = 'abcdef123456789'").collect()}
+    assert found == dict(enumerate(texts.values()))
