@@ -14,6 +14,8 @@ Time is in proportion to the longest text of a batch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -31,6 +33,11 @@ BAND_SAMPLES = 5
 # Further samples that divide the texts of a crowded band.
 FURTHER = 10
 LIKENESS = 0.75
+# The search for the remaining pairs: where the parts of a range start, how many of a text's last ranges
+# it reads, and the pairs it compares at once.
+PARTS = [0, 3, 6, 9, 12, 15, 18, 21, 24, 28, 32]
+LAST_RANGES = 4
+PAIRS = 1 << 21
 
 _rng = np.random.Generator(np.random.PCG64(77))
 _PERIOD = 2048
@@ -154,6 +161,88 @@ def _bands(prints: pd.Series) -> pd.Series:
     return pd.Series(found, dtype=object)
 
 
+def _parts(prints: pd.Series, fine: bool) -> pd.Series:
+    """The parts of each fingerprint's last ranges: a key made of the place and the digits there, and a sketch of the range.
+
+    Two different fingerprints with a likeness of 0.75 or more have a part in common: a
+    difference in each part would weigh more than a quarter of the whole.  With
+    ``fine``, and for texts of up to 8 steps, each digit is a part too.
+
+    The sketch has two bits for each of the first 29 digits and above them the number of digits before the end.
+    """
+    length = np.array([len(own.rstrip(".")) for own in prints], np.int64)
+    last = (length - 1) // SAMPLES
+    rows, keys, sketches = [], [], []
+    for at in (last - nth for nth in range(LAST_RANGES)):
+        own = np.flatnonzero(at >= 0)
+        cut = "".join(one[SAMPLES * k : SAMPLES * (k + 1)].ljust(SAMPLES, ".") for one, k in zip(prints.iloc[own], at[own]))
+        digits = _VALUE[np.frombuffer(cut.encode(), np.uint8)].reshape(-1, SAMPLES)
+        sketch = (digits[:, :29] % 4 << 2 * np.arange(29)).sum(axis=1) if len(own) else np.zeros(0, np.int64)
+        # 0 to 32 in six bits; the topmost is the sign.
+        sketch = sketch | np.minimum(length[own] - SAMPLES * at[own], SAMPLES) << 58
+        for nth, (start, end) in enumerate(zip(PARTS, PARTS[1:])):
+            whole = (digits[:, start:end] > 0).all(axis=1)
+            key = (at[own] * 64 + nth) << 24
+            for place in range(start, end):
+                key = key + ((digits[:, place] - 1) << 6 * (place - start))
+            rows.append(own[whole])
+            keys.append(key[whole])
+            sketches.append(sketch[whole])
+        for place in range(SAMPLES):
+            single = (digits[:, place] > 0) & (fine | (length[own] <= 8))
+            rows.append(own[single])
+            keys.append(-1 - ((at[own] * 64 + place) * 64 + digits[:, place])[single])
+            sketches.append(sketch[single])
+    row, key, sketch = (np.concatenate(column) for column in (rows, keys, sketches))
+    order = np.argsort(row, kind="stable")
+    ends = np.searchsorted(row[order], np.arange(len(prints) + 1))
+    found = [{"part": part, "sketch": own} for part, own in zip(key[order].tolist(), sketch[order].tolist())]
+    return pd.Series([found[start:end] for start, end in zip(ends, ends[1:])], dtype=object)
+
+
+def _close(part: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Whether two ranges with a common part differ in fewer digits than they have parts; always for parts of one digit."""
+    differ = one ^ two
+    differ = np.bitwise_count((differ | differ >> 1) & 0x0155555555555555)
+    longer = np.maximum(one >> 58 & 63, two >> 58 & 63)
+    return (part < 0) | (differ < np.searchsorted(PARTS, longer, side="right") - 1)
+
+
+def _met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs of different components with a common part and close ranges, from rows in the order of part and component."""
+    waiting: list[pd.DataFrame] = []
+    for batch in batches:
+        parts = batch["part"].to_numpy()
+        start = int(np.searchsorted(parts, parts[-1])) if len(parts) else 0
+        if start or waiting and len(parts) and waiting[-1]["part"].iloc[-1] != parts[0]:
+            yield from _pairs(pd.concat([*waiting, batch.iloc[:start]]))
+            waiting = []
+        waiting.append(batch.iloc[start:])
+    if waiting:
+        yield from _pairs(pd.concat(waiting))
+
+
+def _pairs(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    part, component, ids, sketch = (rows[name].to_numpy() for name in ("part", "component", "id", "sketch"))
+    changed = part[1:] != part[:-1]
+    ends = np.append(np.flatnonzero(changed) + 1, len(part))
+    stop = ends[np.searchsorted(ends, np.arange(len(part)), side="right")] if len(part) else ends[:0]
+    ends = np.append(np.flatnonzero(changed | (component[1:] != component[:-1])) + 1, len(part))
+    begin = ends[np.searchsorted(ends, np.arange(len(part)), side="right")] if len(part) else ends[:0]
+    before = np.append(0, np.cumsum(stop - begin))
+    at = 0
+    while at < len(part):
+        to = max(at + 1, int(np.searchsorted(before, before[at] + PAIRS, side="right")) - 1)
+        size = (stop - begin)[at:to]
+        a = np.repeat(np.arange(at, to), size)
+        b = np.arange(before[at], before[to]) + np.repeat(begin[at:to] - before[at:to], size)
+        close = _close(part[a], sketch[a], sketch[b])
+        a, b = ids[a[close]], ids[b[close]]
+        if len(a):
+            yield pd.DataFrame({"id": np.maximum(a, b), "leader": np.minimum(a, b)}).drop_duplicates()
+        at = to
+
+
 def near_copies(prints: DataFrame, threshold: float = LIKENESS) -> DataFrame:
     """``(node, component)`` of the near copies in ``prints(id, fingerprint)``.
 
@@ -164,9 +253,16 @@ def near_copies(prints: DataFrame, threshold: float = LIKENESS) -> DataFrame:
     compares a text once for each of its bands, however crowded they are, and the
     rounds end when the opening tells all different fingerprints apart.
 
+    That joins most near copies, but a text may be like another one and not like a
+    leader.  So texts of different components are compared too if they share a part
+    of a late range, as all pairs do that are alike enough; no pair is left out.
+    A ``threshold`` below 0.75 takes much longer, and one below 0.125 is refused.
+
     Ids in no pair are left out, and so are rows without an id or text.  An id that
     occurs twice stands for both of its texts.  No rows give no pairs.
     """
+    if threshold < 0.125:
+        raise ValueError("the threshold must be 0.125 or more")
     own = prints.where("id is not null and length(fingerprint) > 1")
     firsts = saved(own.groupBy("fingerprint").agg(F.min("id").alias("id")), "prints")
     links = own.join(firsts.withColumnRenamed("id", "first"), "fingerprint").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
@@ -181,13 +277,25 @@ def near_copies(prints: DataFrame, threshold: float = LIKENESS) -> DataFrame:
         leaders = parted.groupBy("band", "part").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
         leaders = saved(leaders.drop("n"), "leaders")
         if leaders.isEmpty():
-            return connected_components(links)
+            break
         met = saved(parted.join(leaders, ["band", "part"]).where("id != leader").drop("part"), "met")
-        pairs = met.select("id", "leader").distinct().join(firsts, "id").withColumnRenamed("fingerprint", "print")
-        pairs = pairs.join(firsts.withColumnRenamed("id", "leader"), "leader")
-        matched = saved(pairs.where(alike("print", "fingerprint") >= threshold).select("id", "leader").distinct(), "alike")
+        matched = _matched(met.select("id", "leader"), firsts, threshold)
         links = links.union(matched)
         members = saved(met.join(matched, ["id", "leader"], "left_anti").drop("leader"), "bands")
         if digits == FURTHER:
             opening = max(8, 4 * opening)
         digits = min(FURTHER, 3 * digits + 3)
+    components = saved(connected_components(links), "components")
+    parts = F.pandas_udf(lambda prints: _parts(prints, threshold < LIKENESS), "array<struct<part: long, sketch: long>>")("fingerprint")
+    known = firsts.join(components.withColumnRenamed("node", "id"), "id", "left")
+    sharing = known.select("id", F.coalesce("component", "id").alias("component"), F.inline(parts))
+    sharing = sharing.repartition("part").sortWithinPartitions("part", "component")
+    matched = _matched(sharing.mapInPandas(_met, firsts.select("id", F.col("id").alias("leader")).schema), firsts, threshold)
+    return connected_components(components.union(matched).toDF("a", "b"))
+
+
+def _matched(pairs: DataFrame, firsts: DataFrame, threshold: float) -> DataFrame:
+    """Those of ``pairs(id, leader)`` whose fingerprints are alike enough."""
+    pairs = pairs.distinct().join(firsts, "id").withColumnRenamed("fingerprint", "print")
+    pairs = pairs.join(firsts.withColumnRenamed("id", "leader"), "leader")
+    return saved(pairs.where(alike("print", "fingerprint") >= threshold).select("id", "leader").distinct(), "alike")

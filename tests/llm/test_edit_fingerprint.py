@@ -83,6 +83,32 @@ def test_pairs_above_the_threshold_are_found(spark):
     assert near_copies(spark.createDataFrame([], "id long, fingerprint string")).collect() == []
 
 
+def test_no_pair_at_the_threshold_is_left_out(spark):
+    rng = random.Random(8)
+    digits = lambda n: "".join(rng.choices("0123456789abcdefghijklmnopqrstuvwxyz", k=n))
+    rows = []
+    for i in range(40):
+        one = digits(126)
+        two = list(one)
+        for at in rng.sample(range(32, 64), 18) + rng.sample(range(64, 96), 22):
+            two[at] = "Z"
+        rows += [(i, one + "."), (100 + i, "".join(two) + ".")]
+    # Texts of a few characters, whose fingerprints differ in one digit of four.
+    rows += [(200, "abcd."), (201, "aZcd."), (202, "aZcY.")]
+    assert all(0.75 <= likeness(rows[n][1], rows[n + 1][1]) < 0.76 for n in range(0, 80, 2))
+    found = {r.node: r.component for r in near_copies(spark.createDataFrame(rows, "id long, fingerprint string")).collect()}
+    assert found == {i: i % 100 for i in range(140) if i % 100 < 40} | {200: 200, 201: 200, 202: 200}
+
+
+def test_lower_thresholds_leave_no_pair_out(spark):
+    rng = random.Random(9)
+    found = fingerprints([some_text(rng, 3) for _ in range(60)])
+    rows = list(enumerate(found))
+    component = {r.node: r.component for r in near_copies(spark.createDataFrame(rows, "id long, fingerprint string"), 0.15).collect()}
+    pairs = [(i, j) for i, j in ((i, j) for i in range(60) for j in range(i)) if likeness(found[i], found[j]) >= 0.15]
+    assert pairs and all(i in component and component[i] == component[j] for i, j in pairs)
+
+
 def test_next_texts(spark):
     from ferry.llm.following import with_next_text
 
