@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import zlib
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +14,14 @@ from ferry.llm.storage import saved
 RANGE_IDS = 1000
 
 
+def _packed(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: zlib.compress(text.encode("utf-8", "surrogatepass"), 1), na_action="ignore")
+
+
+def _unpacked(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda packed: zlib.decompress(packed).decode("utf-8", "surrogatepass"), na_action="ignore")
+
+
 def with_next_text(documents: DataFrame, **more: Column) -> DataFrame:
     """``documents(doc_id, text)`` with ``next_text``, that of the next id and after the last one that of the first.
 
@@ -19,6 +30,7 @@ def with_next_text(documents: DataFrame, **more: Column) -> DataFrame:
 
     A range of ids is put in order on its own and also gets the first document of
     the next range that has any.  Only ranges, never documents, are ordered as a whole.
+    Texts are compressed while they move, so that less is written to disk.
     """
     ranged = documents.withColumns({"range": F.floor(F.col("doc_id") / RANGE_IDS), "lent": F.lit(False)})
     firsts = ranged.groupBy("range").agg(F.min("doc_id").alias("doc_id"))
@@ -27,5 +39,8 @@ def with_next_text(documents: DataFrame, **more: Column) -> DataFrame:
     lent = documents.join(lent, "doc_id").select("doc_id", "text", "range", F.lit(True).alias("lent"))
     after = Window.partitionBy("range").orderBy("lent", "doc_id")
     rows = ranged.unionByName(lent).withColumns(more) if more else ranged.unionByName(lent)
+    rows = rows.withColumn("text", F.pandas_udf(_packed, "binary")("text"))
     names = ["text", *more]
-    return rows.select("*", *(F.lead(name).over(after).alias(f"next_{name}") for name in names)).where("not lent").drop("range", "lent")
+    rows = rows.select("*", *(F.lead(name).over(after).alias(f"next_{name}") for name in names)).where("not lent").drop("range", "lent")
+    unpacked = F.pandas_udf(_unpacked, "string")
+    return rows.withColumns({"text": unpacked("text"), "next_text": unpacked("next_text")})

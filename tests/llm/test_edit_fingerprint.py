@@ -116,3 +116,12 @@ def test_next_texts(spark):
     rows = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").repartition(4)
     got = {r.doc_id: r.next_text for r in with_next_text(rows).collect()}
     assert got == {i: f"text {after}" for i, after in zip(ids, ids[1:] + ids[:1])}
+
+
+def test_next_texts_keep_every_character(spark):
+    from ferry.llm.following import with_next_text
+
+    texts = ["plain", None, "", "ä😀\n\x00 end", "word " * 5000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.next_text) for r in with_next_text(rows).collect()}
+    assert got == dict(enumerate(zip(texts, texts[1:] + texts[:1])))
