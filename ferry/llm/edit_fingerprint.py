@@ -114,10 +114,10 @@ def likeness(one: str, two: str) -> float:
 
 def fingerprint(text: Column | str) -> Column:
     """The fingerprint of a text column; null counts as empty."""
-    return F.pandas_udf(lambda texts: pd.Series(_in_parts(texts.fillna("").to_list()), dtype=object), "string")(text)
+    return F.pandas_udf(lambda texts: pd.Series(fingerprints_in_parts(texts.fillna("").to_list()), dtype=object), "string")(text)
 
 
-def _in_parts(texts: list[str], together: int = 1 << 22) -> list[str]:
+def fingerprints_in_parts(texts: list[str], together: int = 1 << 22) -> list[str]:
     """Fingerprints of a batch, taking texts of like length together."""
     found, part, size = [""] * len(texts), [], 0
     order = sorted(range(len(texts)), key=lambda i: len(texts[i]))

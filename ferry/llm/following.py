@@ -18,8 +18,9 @@ def _packed(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: zlib.compress(text.encode("utf-8", "surrogatepass"), 1), na_action="ignore")
 
 
-def _unpacked(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda packed: zlib.decompress(packed).decode("utf-8", "surrogatepass"), na_action="ignore")
+def unpacked(text: bytes) -> str:
+    """A text that ``with_next_packed`` gave."""
+    return zlib.decompress(text).decode("utf-8", "surrogatepass")
 
 
 def with_next_text(documents: DataFrame, **more: Column) -> DataFrame:
@@ -27,6 +28,13 @@ def with_next_text(documents: DataFrame, **more: Column) -> DataFrame:
 
     ``more`` are columns of a document's text, which are computed once for each
     document; the result also has the next document's, as ``next_`` and their name.
+    """
+    texts = F.pandas_udf(lambda texts: texts.map(unpacked, na_action="ignore"), "string")
+    return with_next_packed(documents, **more).withColumns({"text": texts("text"), "next_text": texts("next_text")})
+
+
+def with_next_packed(documents: DataFrame, **more: Column) -> DataFrame:
+    """``with_next_text`` with both texts compressed, for functions that read them one at a time by ``unpacked``.
 
     A range of ids is put in order on its own and also gets the first document of
     the next range that has any.  Only ranges, never documents, are ordered as a whole.
@@ -41,6 +49,4 @@ def with_next_text(documents: DataFrame, **more: Column) -> DataFrame:
     rows = ranged.unionByName(lent).withColumns(more) if more else ranged.unionByName(lent)
     rows = rows.withColumn("text", F.pandas_udf(_packed, "binary")("text"))
     names = ["text", *more]
-    rows = rows.select("*", *(F.lead(name).over(after).alias(f"next_{name}") for name in names)).where("not lent").drop("range", "lent")
-    unpacked = F.pandas_udf(_unpacked, "string")
-    return rows.withColumns({"text": unpacked("text"), "next_text": unpacked("next_text")})
+    return rows.select("*", *(F.lead(name).over(after).alias(f"next_{name}") for name in names)).where("not lent").drop("range", "lent")
