@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from ferry.llm.jaccard_join import jaccard_components
+from ferry.llm.jaccard_join import _meetings, jaccard_components
 
 
 def brute_force(rows, percent=75):
@@ -59,3 +59,11 @@ def test_odd_rows(spark):
     got = sorted(map(tuple, jaccard_components(df, "id", "body").collect()), key=str)
     assert got == [(7, 2, 7), (7, 2, 7), (None, 0, None), (None, 2, None)]
     assert jaccard_components(df.limit(0), "id", "body").collect() == []
+
+
+def test_sets_that_meet_too_seldom_are_not_moved(spark):
+    """Sets of 100 shingles are similar only if they meet in 12 lists or more."""
+    schema = "shingle long, set_id long, size int, component long, members long, reach int, lists long"
+    for lists, met in ((11, 0), (12, 12)):
+        rows = [(shingle, set_id, 100, set_id, 1, 100, lists) for shingle in range(lists) for set_id in (1, 2)]
+        assert _meetings(spark.createDataFrame(rows, schema), 75).count() == met
