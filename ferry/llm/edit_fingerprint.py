@@ -14,7 +14,7 @@ Time is in proportion to the longest text of a batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,11 +33,12 @@ BAND_SAMPLES = 5
 # Further samples that divide the texts of a crowded band.
 FURTHER = 10
 LIKENESS = 0.75
-# The search for the remaining pairs: where the parts of a range start, how many of a text's last ranges
-# it reads, and the pairs it compares at once.
+# The search for the remaining pairs: where the parts of a range start, up to how many digits in its last range
+# a text needs the parts of the fourth last one too, and the pairs compared at once by sketches and by all digits.
 PARTS = [0, 3, 6, 9, 12, 15, 18, 21, 24, 28, 32]
-LAST_RANGES = 4
-PAIRS = 1 << 21
+SHORT_RANGE = 16
+PAIRS = 1 << 16
+COMPARED = 1 << 13
 
 _rng = np.random.Generator(np.random.PCG64(77))
 _PERIOD = 2048
@@ -161,88 +162,143 @@ def _bands(prints: pd.Series) -> pd.Series:
     return pd.Series(found, dtype=object)
 
 
-def _parts(prints: pd.Series, fine: bool) -> pd.Series:
-    """The parts of each fingerprint's last ranges: a key made of the place and the digits there, and a sketch of the range.
+def _parts(prints: pd.Series, fine: bool) -> pd.DataFrame:
+    """The parts of each fingerprint's last ranges, keys made of the place and the digits there, and a sketch of it.
 
     Two different fingerprints with a likeness of 0.75 or more have a part in common: a
     difference in each part would weigh more than a quarter of the whole.  With
     ``fine``, and for texts of up to 8 steps, each digit is a part too.
 
-    The sketch has two bits for each of the first 29 digits and above them the number of digits before the end.
+    The sketch is the length and two bits for each digit of the last range and of the one before.
     """
     length = np.array([len(own.rstrip(".")) for own in prints], np.int64)
     last = (length - 1) // SAMPLES
     rows, keys, sketches = [], [], []
-    for at in (last - nth for nth in range(LAST_RANGES)):
-        own = np.flatnonzero(at >= 0)
-        cut = "".join(one[SAMPLES * k : SAMPLES * (k + 1)].ljust(SAMPLES, ".") for one, k in zip(prints.iloc[own], at[own]))
+    for nth_last in range(4):
+        at = last - nth_last
+        cut = "".join(one[SAMPLES * k : SAMPLES * (k + 1)].ljust(SAMPLES, ".") if k >= 0 else "." * SAMPLES for one, k in zip(prints, at))
         digits = _VALUE[np.frombuffer(cut.encode(), np.uint8)].reshape(-1, SAMPLES)
-        sketch = (digits[:, :29] % 4 << 2 * np.arange(29)).sum(axis=1) if len(own) else np.zeros(0, np.int64)
-        # 0 to 32 in six bits; the topmost is the sign.
-        sketch = sketch | np.minimum(length[own] - SAMPLES * at[own], SAMPLES) << 58
+        if nth_last < 2:
+            sketches.append(np.bitwise_or.reduce(digits % 4 << 2 * np.arange(SAMPLES), axis=1))
+        needed = nth_last < 3 or length - SAMPLES * last <= SHORT_RANGE
         for nth, (start, end) in enumerate(zip(PARTS, PARTS[1:])):
-            whole = (digits[:, start:end] > 0).all(axis=1)
+            own = np.flatnonzero((digits[:, start:end] > 0).all(axis=1) & needed)
             key = (at[own] * 64 + nth) << 24
             for place in range(start, end):
-                key = key + ((digits[:, place] - 1) << 6 * (place - start))
-            rows.append(own[whole])
-            keys.append(key[whole])
-            sketches.append(sketch[whole])
+                key = key + ((digits[own, place] - 1) << 6 * (place - start))
+            rows.append(own)
+            keys.append(key)
         for place in range(SAMPLES):
-            single = (digits[:, place] > 0) & (fine | (length[own] <= 8))
-            rows.append(own[single])
-            keys.append(-1 - ((at[own] * 64 + place) * 64 + digits[:, place])[single])
-            sketches.append(sketch[single])
-    row, key, sketch = (np.concatenate(column) for column in (rows, keys, sketches))
+            own = np.flatnonzero((digits[:, place] > 0) & (fine | (length <= 8)))
+            rows.append(own)
+            keys.append(-1 - ((at[own] * 64 + place) * 64 + digits[own, place]))
+    row, key = np.concatenate(rows), np.concatenate(keys)
     order = np.argsort(row, kind="stable")
-    ends = np.searchsorted(row[order], np.arange(len(prints) + 1))
-    found = [{"part": part, "sketch": own} for part, own in zip(key[order].tolist(), sketch[order].tolist())]
-    return pd.Series([found[start:end] for start, end in zip(ends, ends[1:])], dtype=object)
+    found = np.split(key[order], np.searchsorted(row[order], np.arange(1, len(prints))))
+    return pd.DataFrame({"parts": pd.Series(found[: len(prints)], dtype=object), "length": length, "last": sketches[0], "before": sketches[1]})
 
 
-def _close(part: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    """Whether two ranges with a common part differ in fewer digits than they have parts; always for parts of one digit."""
-    differ = one ^ two
-    differ = np.bitwise_count((differ | differ >> 1) & 0x0155555555555555)
-    longer = np.maximum(one >> 58 & 63, two >> 58 & 63)
-    return (part < 0) | (differ < np.searchsorted(PARTS, longer, side="right") - 1)
+def _weight(length: np.ndarray) -> np.ndarray:
+    """The weight of the first digits of a fingerprint, as ``likeness`` counts them."""
+    last = np.maximum(length - 1, 0) // SAMPLES
+    return np.where(last == 0, length, 2.0 ** (last - 1) * (SAMPLES + length - SAMPLES * last))
 
 
-def _met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of different components with a common part and close ranges, from rows in the order of part and component."""
+def _may_be_alike(rows: pd.DataFrame, threshold: float) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that tells whether the sketches of two of the rows leave room for a likeness of ``threshold``."""
+    length, last, before = (rows[name].to_numpy() for name in ("length", "last", "before"))
+    weight, at = _weight(length), (length - 1) // SAMPLES
+    held = ~np.where(length % SAMPLES, np.int64(-1) << 2 * (length % SAMPLES), 0) & 0x5555555555555555  # the digits that the last range has
+
+    def tell(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        a, b = np.where(length[a] < length[b], a, b), np.where(length[a] < length[b], b, a)
+        room = (1 - threshold + 1e-9) * weight[b] - (weight[b] - weight[a])
+        same = at[a] == at[b]
+        differ = last[a] ^ np.where(same, last[b], before[b])
+        room -= 2.0 ** np.maximum(at[a] - 1, 0) * np.where(at[b] - at[a] < 2, np.bitwise_count((differ | differ >> 1) & held[a]), 0)
+        differ = before[a] ^ before[b]
+        room -= 2.0 ** np.maximum(at[a] - 2, 0) * np.where(same, np.bitwise_count((differ | differ >> 1) & 0x5555555555555555), 0)
+        return room >= 0
+
+    def tell_most_by_length(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        one, two, least = weight[a], weight[b], threshold - 1e-9
+        found = (one >= least * two) & (two >= least * one)
+        left = np.flatnonzero(found)
+        found[left] = tell(a[left], b[left])
+        return found
+
+    return tell_most_by_length
+
+
+def _whole_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows again, which are in the order of their parts, with all rows of a part together."""
     waiting: list[pd.DataFrame] = []
     for batch in batches:
         parts = batch["part"].to_numpy()
         start = int(np.searchsorted(parts, parts[-1])) if len(parts) else 0
         if start or waiting and len(parts) and waiting[-1]["part"].iloc[-1] != parts[0]:
-            yield from _pairs(pd.concat([*waiting, batch.iloc[:start]]))
+            yield pd.concat([*waiting, batch.iloc[:start]], ignore_index=True)
             waiting = []
         waiting.append(batch.iloc[start:])
     if waiting:
-        yield from _pairs(pd.concat(waiting))
+        yield pd.concat(waiting, ignore_index=True)
 
 
-def _pairs(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    part, component, ids, sketch = (rows[name].to_numpy() for name in ("part", "component", "id", "sketch"))
+def _pairs(rows: pd.DataFrame, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows in the same part and different components that may be alike."""
+    part, component = rows["part"].to_numpy(), rows["component"].to_numpy()
     changed = part[1:] != part[:-1]
     ends = np.append(np.flatnonzero(changed) + 1, len(part))
     stop = ends[np.searchsorted(ends, np.arange(len(part)), side="right")] if len(part) else ends[:0]
     ends = np.append(np.flatnonzero(changed | (component[1:] != component[:-1])) + 1, len(part))
     begin = ends[np.searchsorted(ends, np.arange(len(part)), side="right")] if len(part) else ends[:0]
     before = np.append(0, np.cumsum(stop - begin))
+    may_be_alike = _may_be_alike(rows, threshold)
     at = 0
     while at < len(part):
         to = max(at + 1, int(np.searchsorted(before, before[at] + PAIRS, side="right")) - 1)
         size = (stop - begin)[at:to]
         a = np.repeat(np.arange(at, to), size)
         b = np.arange(before[at], before[to]) + np.repeat(begin[at:to] - before[at:to], size)
-        close = _close(part[a], sketch[a], sketch[b])
-        a, b = ids[a[close]], ids[b[close]]
-        if len(a):
-            yield pd.DataFrame({"id": np.maximum(a, b), "leader": np.minimum(a, b)}).drop_duplicates()
+        close = may_be_alike(a, b)
+        yield a[close], b[close]
         at = to
 
 
+def _met(batches: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
+    """The rows that may be alike to another one of their part: at most all, however many pairs they make."""
+    for rows in _whole_parts(batches):
+        met = np.zeros(len(rows), bool)
+        for a, b in _pairs(rows, threshold):
+            met[a] = met[b] = True
+        yield rows[met]
+
+
+def _links(batches: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
+    """Links between the components of rows that are alike and share a part, no more than it takes to join them."""
+    for rows in _whole_parts(batches):
+        width = int(rows["fingerprint"].str.len().max()) if len(rows) else 0
+        digits = np.frombuffer("".join(rows["fingerprint"].str.ljust(width, ".")).encode(), np.uint8).reshape(len(rows), width)
+        weight = 2.0 ** np.maximum(np.arange(width) // SAMPLES - 1, 0)
+        components, own = np.unique(rows["component"].to_numpy(), return_inverse=True)
+        joined = np.arange(len(components))  # the smallest component that each one is linked with so far
+        for a, b in _pairs(rows, threshold):
+            for start in range(0, len(a), COMPARED):
+                one, two = a[start : start + COMPARED], b[start : start + COMPARED]
+                apart = joined[own[one]] != joined[own[two]]
+                one, two = one[apart], two[apart]
+                x, y = digits[one], digits[two]
+                some = (x != ord(".")) | (y != ord("."))
+                alike = ((x == y) & some) @ weight >= threshold * (some @ weight)
+                found = []
+                for c, d in np.unique(np.stack([own[one[alike]], own[two[alike]]], axis=1), axis=0):
+                    if joined[c] != joined[d]:
+                        found.append((components[c], components[d]))
+                        joined[joined == max(joined[c], joined[d])] = min(joined[c], joined[d])
+                if found:
+                    yield pd.DataFrame(found, columns=["a", "b"])
+
+
 def near_copies(prints: DataFrame, threshold: float = LIKENESS) -> DataFrame:
     """``(node, component)`` of the near copies in ``prints(id, fingerprint)``.
 
@@ -256,6 +312,8 @@ def near_copies(prints: DataFrame, threshold: float = LIKENESS) -> DataFrame:
     That joins most near copies, but a text may be like another one and not like a
     leader.  So texts of different components are compared too if they share a part
     of a late range, as all pairs do that are alike enough; no pair is left out.
+    The texts of a part are compared where they meet, so what moves grows with the
+    texts and not with their pairs.
     A ``threshold`` below 0.75 takes much longer, and one below 0.125 is refused.
 
     Ids in no pair are left out, and so are rows without an id or text.  An id that
@@ -286,12 +344,15 @@ def near_copies(prints: DataFrame, threshold: float = LIKENESS) -> DataFrame:
             opening = max(8, 4 * opening)
         digits = min(FURTHER, 3 * digits + 3)
     components = saved(connected_components(links), "components")
-    parts = F.pandas_udf(lambda prints: _parts(prints, threshold < LIKENESS), "array<struct<part: long, sketch: long>>")("fingerprint")
+    parts = F.pandas_udf(lambda prints: _parts(prints, threshold < LIKENESS), "parts array<long>, length long, last long, before long")("fingerprint")
     known = firsts.join(components.withColumnRenamed("node", "id"), "id", "left")
-    sharing = known.select("id", F.coalesce("component", "id").alias("component"), F.inline(parts))
+    sketched = known.select("id", F.coalesce("component", "id").alias("component"), parts.alias("own"))
+    sharing = sketched.select("id", "component", "own.length", "own.last", "own.before", F.explode("own.parts").alias("part"))
     sharing = sharing.repartition("part").sortWithinPartitions("part", "component")
-    matched = _matched(sharing.mapInPandas(_met, firsts.select("id", F.col("id").alias("leader")).schema), firsts, threshold)
-    return connected_components(components.union(matched).toDF("a", "b"))
+    met = sharing.mapInPandas(lambda batches: _met(batches, threshold), sharing.schema)
+    whole = met.join(firsts, "id").repartition("part").sortWithinPartitions("part", "component")
+    links = whole.mapInPandas(lambda batches: _links(batches, threshold), "a long, b long")
+    return connected_components(components.toDF("a", "b").union(links))
 
 
 def _matched(pairs: DataFrame, firsts: DataFrame, threshold: float) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import random
 
-from ferry.llm.edit_fingerprint import fingerprint, fingerprints, likeness, near_copies
+import pandas as pd
+
+from ferry.llm.edit_fingerprint import _links, _met, _parts, fingerprint, fingerprints, likeness, near_copies
 
 
 def some_text(rng, n):
@@ -100,6 +102,21 @@ def test_no_pair_at_the_threshold_is_left_out(spark):
     assert found == {i: i % 100 for i in range(140) if i % 100 < 40} | {200: 200, 201: 200, 202: 200}
 
 
+def test_rows_of_a_crowded_part_grow_with_its_texts_only():
+    """Texts with a common opening, half of them copies of one another with small changes."""
+    rng = random.Random(10)
+    digits = lambda n: "".join(rng.choices("0123456789abcdefghijklmnopqrstuvwxyz", k=n))
+    opening, body = digits(64), digits(64)
+    prints = pd.Series([opening + body[:-4] + digits(4) + "." for _ in range(200)] + [opening + digits(64) + "." for _ in range(200)])
+    rows = _parts(prints, False).assign(id=range(400), component=range(400), fingerprint=prints).explode("parts").rename(columns={"parts": "part"})
+    rows = rows.astype({"part": "int64"}).sort_values(["part", "component"])
+    met = pd.concat(_met(iter([rows]), 0.75))
+    assert set(met["id"]) >= set(range(200)) and not met.duplicated(["part", "id"]).any()
+    links = pd.concat(_links(iter([met]), 0.75))
+    assert set(links["a"]) | set(links["b"]) == set(range(200))
+    assert len(links) < 200 * met["part"].nunique()
+
+
 def test_lower_thresholds_leave_no_pair_out(spark):
     rng = random.Random(9)
     found = fingerprints([some_text(rng, 3) for _ in range(60)])
