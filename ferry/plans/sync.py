Replays of many run dates (sync_many_run_dates_parallel): read the due days once

Symptom: Every run date read the whole source table again, so three weeks of runs read each table 21 times.
Evidence: Spark's event log, eight tables with 1.79 million rows: 37.7 million rows read, 62 CPU seconds in the inserts.
Fix: The first run still reads the history. The days of all later runs are read from the source together and copied with their day, and each run takes its own day from the copy, which is deleted at the end.
Effect: at 1 GB of input CPU 1503 -> 1230 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 14.99 -> 4.50 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2587 -> 1999 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 89.64 -> 26.97 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1615 -> 1425 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 14.85 -> 4.53 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -55,9 +55,9 @@ from ferry.schemas import (
     STATUS_MISSING_SOURCE,
     STATUS_SOURCE_ERROR,
 )
-from ferry.session import read_or_empty, shared_dir
+from ferry.session import delete_new_folder, read_or_empty, shared_dir
 from ferry.sinks.ledger import Ledger
-from ferry.sinks.warehouse import INITIAL_BATCH, SchemaMismatch, Warehouse
+from ferry.sinks.warehouse import BATCH_COLUMN, INITIAL_BATCH, SchemaMismatch, Warehouse
 from ferry.sources.base import Source, SourceReadError, SourceUnavailable, clean_error
 
 
@@ -114,6 +114,19 @@ class LoadPlan:
     taken_by: str | None = None
 
 
+@dataclass
+class DaysAhead:
+    """Days of one source table that several runs are to load, from ``first_day`` up to ``run_date``.
+
+    They are read from the source together, when the first of them is due, and kept in ``folder``.
+    """
+
+    first_day: dt.date
+    run_date: dt.date
+    folder: str
+    rows: DataFrame | None = None
+
+
 def new_run_id(run_date: DateLike) -> str:
     return f"r{as_date(run_date):%Y%m%d}_{uuid.uuid4().hex[:10]}"
 
@@ -156,6 +169,7 @@ class Sync:
         self.ledger = ledger
         self.options = options or SyncOptions()
         self._ledger_lock = threading.Lock()
+        self._ahead: dict[str, DaysAhead] = {}
 
     # -- planning ---------------------------------------------------------------------
 
@@ -202,18 +216,12 @@ class Sync:
             error = f"target {plan.target_table} holds the rows of {plan.taken_by}"
             return _row(run_id, run_date, plan, STATUS_LOAD_FAILED, error=error)
         try:
-            split_col = opts.split_columns.get(plan.source_table, opts.split_column)
             probe = self.source.table(plan.source_table)
             where = window_condition(probe, plan, opts)
             if opts.late_key:
                 highest = probe.agg(F.max(opts.late_key)).first()[0]
                 where = self._with_late_rows(probe, plan, where, highest)
-            rows = self.source.scan(
-                plan.source_table,
-                where=where,
-                split_column=split_col,
-                num_splits=opts.num_splits if split_col else 1,
-            )
+            rows = self._due_rows(probe, plan, where)
         except KeyError as exc:
             return _row(run_id, run_date, plan, STATUS_LOAD_FAILED, error=f"no time column {exc}")
         except SourceReadError as exc:
@@ -270,6 +278,41 @@ class Sync:
                 self.ledger.note_key(run_id, plan.source_table, highest)
         return _row(run_id, run_date, plan, STATUS_LOADED, rows=count)
 
+    def _due_rows(self, probe: DataFrame, plan: LoadPlan, where: Column) -> DataFrame:
+        """The rows that ``plan`` loads, from the source or from the days that were read ahead."""
+        ahead = self._ahead.get(plan.source_table)
+        if ahead and plan.mode == MODE_INCREMENTAL and ahead.first_day <= plan.first_day:
+            if ahead.rows is None:
+                self._read_ahead(probe, plan.source_table, ahead)
+            if ahead.rows is not None:
+                days = F.col(BATCH_COLUMN).between(F.lit(plan.first_day), F.lit(plan.last_day))
+                return ahead.rows.where(days & where).drop(BATCH_COLUMN)
+        return self._scan(plan.source_table, where)
+
+    def _scan(self, name: str, where: Column) -> DataFrame:
+        split_col = self.options.split_columns.get(name, self.options.split_column)
+        return self.source.scan(
+            name,
+            where=where,
+            split_column=split_col,
+            num_splits=self.options.num_splits if split_col else 1,
+        )
+
+    def _read_ahead(self, probe: DataFrame, name: str, ahead: DaysAhead) -> None:
+        """Copy the days to their folder, each row with its day, by which a run skips most rows of other days.
+
+        If that fails, every run reads the source itself and has its own outcome.
+        """
+        time_col = self.options.time_col
+        window = half_open_window(time_col, ahead.first_day, ahead.run_date, probe.schema[time_col].dataType)
+        try:
+            # No source column has the batch column's name, or the target could not have been created.
+            rows = self._scan(name, window).withColumn(BATCH_COLUMN, F.col(time_col).cast("date"))
+            rows.write.parquet(ahead.folder)
+            ahead.rows = self.spark.read.schema(rows.schema).parquet(ahead.folder)
+        except Exception:
+            del self._ahead[name]
+
     def _with_late_rows(self, probe: DataFrame, plan: LoadPlan, where: Column, highest: int | None) -> Column:
         """Add the rows above the highest key of the last load, and leave out those inserted after ``highest`` was read."""
         key = F.col(self.options.late_key)
@@ -342,13 +385,23 @@ class Sync:
 
         Tables are loaded at the same time, ``parallel_tables`` of them, while each
         table's own runs follow each other.  All runs of a date share their id.
+
+        The source is read once for a table's first run and once for all later ones,
+        unless late rows or the old loader's windows are asked for.
         """
         ordered = list(dict.fromkeys(names))
         _reject_colliding(ordered, self.options)
         runs = [(day, new_run_id(day)) for day in sorted(map(as_date, run_dates))]
 
         def replay(name: str) -> list[dict]:
-            return [row.asDict() for day, run_id in runs for row in self.sync_table(name, day, run_id).collect()]
+            folder = f"{self.warehouse.root}/_ahead/{uuid.uuid4().hex}"
+            if len(runs) > 2 and self.options.effective_catch_up and not self.options.late_key:
+                self._ahead[name] = DaysAhead(runs[0][0], runs[-1][0], folder)
+            try:
+                return [row.asDict() for day, run_id in runs for row in self.sync_table(name, day, run_id).collect()]
+            finally:
+                self._ahead.pop(name, None)
+                delete_new_folder(self.spark, folder)
 
         with ThreadPoolExecutor(max_workers=max(1, min(self.options.parallel_tables, len(ordered)))) as pool:
             rows = [row for done in pool.map(replay, ordered) for row in done]

@@ -73,6 +73,12 @@ def write_new_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def delete_new_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself has made in this run; nothing happens if it was never written."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+
+
 def read_small_files(spark: SparkSession, folder: str) -> dict[str, str]:
     """The text of each file in ``folder`` by name; none if there is no such folder."""
     jvm = spark.sparkContext._jvm

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import types as T
@@ -7,6 +8,7 @@ from ferry.operators.ledger import run_alerts
 from ferry.plans.sync import Sync, SyncOptions, TargetCollision
 from ferry.sinks.ledger import Ledger
 from ferry.sinks.warehouse import SchemaMismatch, Warehouse
+from ferry.sources.base import SourceReadError
 from ferry.sources.parquet import ParquetSource
 
 SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("ctime", T.TimestampNTZType())])
@@ -173,3 +175,44 @@ def test_adopted_columns_are_null_in_earlier_rows(spark, shop):
     with pytest.raises(SchemaMismatch):  # id is gone
         sync.warehouse.adopt_columns("ods_a", T.StructType([*wider[1:], T.StructField("more", T.LongType())]))
     assert sync.warehouse.columns("ods_a").names == ["id", "ctime", "flag"]
+
+
+def replayed(rows, dates):
+    """What each run of a replay loads: all before the first date, then the day before each other one."""
+    counts = [len(before(rows, d)) for d in dates]
+    return [counts[0], *(b - a for a, b in zip(counts, counts[1:]))]
+
+
+def test_a_replay_reads_the_source_twice(spark, shop, monkeypatch):
+    rows, src, root = shop
+    scan, scanned = src.scan, []
+    monkeypatch.setattr(src, "scan", lambda name, **how: scanned.append(name) or scan(name, **how))
+    sync = make_sync(spark, src, root)
+    dates = range(5, 11)
+    found = sync.sync_run_dates(["t_a", "t_b", "t_gone"], [f"2024-01-{d:02d}" for d in dates]).collect()
+    assert sorted(scanned) == ["t_a", "t_a", "t_b", "t_b"]
+    for name, held in (("t_a", rows), ("t_b", rows + rows[:10])):
+        own = [r for r in sync.ledger.read().where(f"source_table = '{name}'").orderBy("run_date").collect()]
+        assert [r["rows_loaded"] for r in own] == replayed(held, dates)
+        assert sorted(tuple(r) for r in sync.warehouse.read(name.replace("t_", "ods_")).collect()) == before(held, 10)
+    assert [r["status"] for r in found if r["source_table"] == "t_gone"] == ["source_error"] * len(dates)
+    assert not os.listdir(f"{root}/wh/_ahead")
+
+
+@pytest.mark.parametrize("failing, first", [(1, 6), (2, 5)])
+def test_a_replay_goes_on_after_a_failed_read(spark, shop, monkeypatch, failing, first):
+    rows, src, root = shop
+    scan, scanned = src.scan, []
+
+    def fails_once(name, **how):
+        scanned.append(name)
+        if len(scanned) == failing:
+            raise SourceReadError("made up for the test")
+        return scan(name, **how)
+
+    monkeypatch.setattr(src, "scan", fails_once)
+    sync = make_sync(spark, src, root)
+    sync.sync_run_dates(["t_a"], [f"2024-01-{d:02d}" for d in range(5, 9)])
+    loaded = [r["rows_loaded"] for r in sync.ledger.read().where("status = 'loaded'").orderBy("run_date").collect()]
+    assert loaded == replayed(rows, range(first, 9))
+    assert sorted(tuple(r) for r in sync.warehouse.read("ods_a").collect()) == before(rows, 8)
