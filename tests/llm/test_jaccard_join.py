@@ -67,3 +67,22 @@ def test_sets_that_meet_too_seldom_are_not_moved(spark):
     for lists, met in ((11, 0), (12, 12)):
         rows = [(shingle, set_id, 100, set_id, 1, 100, lists) for shingle in range(lists) for set_id in (1, 2)]
         assert _meetings(spark.createDataFrame(rows, schema), 75).count() == met
+
+
+def test_meetings_equal_all_pairs_of_a_list(spark):
+    """Blocks of several sets leave out no member that may be similar, and members are looked at last."""
+    rng = random.Random(5)
+    sets = [(n, rng.randrange(20, 60), n % 4, 10, rng.randrange(20, 60), rng.randrange(1, 16)) for n in range(40)]
+    rows = [(shingle, *own) for shingle in range(3) for own in sets]
+    met = _meetings(spark.createDataFrame(rows, "shingle long, set_id long, size int, component long, members long, reach int, lists long"), 75)
+    found = sorted((r["set_id"], other["set_id"]) for r in met.collect() for other in r["held"])
+    pairs = []
+    for one, size, component, _, reach, lists in sets:
+        for two, other_size, other_component, _, other_reach, other_lists in sets:
+            least = -(-75 * (size + other_size) // 175) - -(-75 * max(size, other_size) // 100)
+            near = min(size, other_size) * 100 >= max(size, other_size) * 75 and min(reach, other_reach) * 175 >= (size + other_size) * 75
+            if component < other_component and near and min(lists, other_lists) > least:
+                pairs += [(one, two)] * 3
+    assert found == sorted(pairs) and pairs
+    join = next(line for line in met._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line)
+    assert join.index("members") < join.index("lambda")
