@@ -280,6 +280,7 @@ def _links(batches: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.Dat
         width = int(rows["fingerprint"].str.len().max()) if len(rows) else 0
         digits = np.frombuffer("".join(rows["fingerprint"].str.ljust(width, ".")).encode(), np.uint8).reshape(len(rows), width)
         weight = 2.0 ** np.maximum(np.arange(width) // SAMPLES - 1, 0)
+        whole, held = weight.sum(), _weight(rows["length"].to_numpy())
         components, own = np.unique(rows["component"].to_numpy(), return_inverse=True)
         joined = np.arange(len(components))  # the smallest component that each one is linked with so far
         for a, b in _pairs(rows, threshold):
@@ -287,9 +288,9 @@ def _links(batches: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.Dat
                 one, two = a[start : start + COMPARED], b[start : start + COMPARED]
                 apart = joined[own[one]] != joined[own[two]]
                 one, two = one[apart], two[apart]
-                x, y = digits[one], digits[two]
-                some = (x != ord(".")) | (y != ord("."))
-                alike = ((x == y) & some) @ weight >= threshold * (some @ weight)
+                # After the end of the longer one all digits are equal and don't count.
+                some = np.maximum(held[one], held[two])
+                alike = (digits[one] == digits[two]) @ weight - (whole - some) >= threshold * some
                 found = []
                 for c, d in np.unique(np.stack([own[one[alike]], own[two[alike]]], axis=1), axis=0):
                     if joined[c] != joined[d]:

@@ -142,3 +142,15 @@ def test_next_texts_keep_every_character(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: (r.text, r.next_text) for r in with_next_text(rows).collect()}
     assert got == dict(enumerate(zip(texts, texts[1:] + texts[:1])))
+
+
+def test_links_follow_likeness_for_texts_of_any_length():
+    """Two texts made up for the test share a part; they are linked just if they are alike enough."""
+    rng, linked = random.Random(11), []
+    for _ in range(300):
+        text = "".join(rng.choices("abcdefgh", k=rng.randrange(20, 400)))
+        pair = fingerprints([text, text[: rng.randrange(len(text) // 2, len(text))] + "".join(rng.choices("abc", k=rng.randrange(20)))])
+        rows = _parts(pd.Series(pair), False).assign(fingerprint=pair, component=[1, 2], part=0)
+        linked.append(sum(map(len, _links(iter([rows]), 0.75))))
+        assert linked[-1] == (likeness(*pair) >= 0.75)
+    assert 0 < sum(linked) < 300
